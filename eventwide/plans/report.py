@@ -40,11 +40,19 @@ def report_rows(
 ) -> DataFrame:
     """The report rows of one event, optionally only for some dates."""
     plan = report_plan(event_name, spec, columns)
-    rows = log
-    if dates is not None:
-        wanted = sorted({d if isinstance(d, str) else d.isoformat() for d in dates})
-        rows = rows.where(F.col("event_date").isin([F.lit(d).cast("date") for d in wanted]))
-    flat = flatten_event(rows, event_name, spec, columns)
+    return report_from_flat(flatten_event(only_dates(log, dates), event_name, spec, columns), plan)
+
+
+def only_dates(df: DataFrame, dates: Iterable[date | str] | None) -> DataFrame:
+    """Rows of the given dates (all rows when ``dates`` is None); prunes date partitions."""
+    if dates is None:
+        return df
+    wanted = sorted({d if isinstance(d, str) else d.isoformat() for d in dates})
+    return df.where(F.col("event_date").isin([F.lit(d).cast("date") for d in wanted]))
+
+
+def report_from_flat(flat: DataFrame, plan: ReportPlan) -> DataFrame:
+    """Report rows from wide rows of one event (such as a raw table's rows)."""
     needed = list(dict.fromkeys([*USER_DAY, "ts", *plan.inputs]))
     filled = fill_first_value(flat.select(*needed), plan.fill_columns, USER_DAY, "ts")
     return aggregate_report(filled, plan).select(*plan.output_columns)

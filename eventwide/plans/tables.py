@@ -46,7 +46,12 @@ class TableStore:
         return self.spark.catalog.tableExists(table)
 
     def read(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
-        """Read a table back, with its columns in ``columns`` order when given."""
+        """Read a table back, with its columns in ``columns`` order when given.
+
+        The table's cached file listing is refreshed first: a streaming sink writes through
+        the micro-batch's own session, which this session's cache does not see.
+        """
+        self.spark.catalog.refreshTable(table)
         df = self.spark.table(table)
         return df.select(*columns) if columns else df
 
