@@ -26,6 +26,7 @@ from eventwide.session import quote_identifier
 from eventwide.spec import LoaderSpec, Measure, spark_type
 
 _FUNCTION_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_.]*$")
+_ALIAS = re.compile(r"\s+as\s+(`[^`]+`|\w+)\s*$", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -47,12 +48,25 @@ class ReportPlan:
         return (*self.dimensions, self.times_column, *(m.name for m in self.measures))
 
 
+def base_column_names(spec: LoaderSpec) -> tuple[str, ...]:
+    """Names of the leading and context columns of a wide row.
+
+    A leading entry is a SQL expression: its name is its alias (``... AS name``), or the
+    expression itself when it is a plain column name.
+    """
+    names = []
+    for e in spec.leading_columns:
+        m = _ALIAS.search(e)
+        names.append(m.group(1).strip("`") if m else e.strip().strip("`"))
+    return (*names, *spec.context_columns)
+
+
 def report_shape(
     event_name: str, param_names: Sequence[str], spec: LoaderSpec
 ) -> tuple[tuple[str, ...], tuple[str, ...], tuple[str, ...]]:
     """(input columns, filled columns, dimensions) of an event's report; never raises."""
     report = spec.report(event_name)
-    filled, remaining = fill_by_prefix(list(param_names), spec.fill_columns)
+    filled, remaining = fill_by_prefix(list(param_names), spec.fill_columns, base_column_names(spec))
     dropped = {snake_case(k) for k in spec.non_dimension_params}
     if report:
         dropped |= {snake_case(k) for k in report.pop}

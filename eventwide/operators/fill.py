@@ -68,12 +68,15 @@ def fill_first_value(
     return joined.select(*[right[c] if c in columns else F.col(c) for c in df.columns])
 
 
-def fill_by_prefix(columns: Sequence[str], prefixes: Sequence[str]) -> tuple[list[str], list[str]]:
+def fill_by_prefix(
+    columns: Sequence[str], prefixes: Sequence[str], base_columns: Sequence[str] | None = None
+) -> tuple[list[str], list[str]]:
     """Which columns a list of fill prefixes selects.
 
-    For each prefix in order, every column starting with it is filled, once; a prefix that
-    matches no column names a column of its own (a base field such as ``country``). Returns
-    (filled columns in fill order, remaining columns in their order).
+    For each prefix in order, every parameter column starting with it is filled, once; a
+    prefix that matches no parameter column names a base column (such as ``country``). When
+    ``base_columns`` is given, a prefix that is not one of them fills nothing. Returns
+    (filled columns in fill order, remaining parameter columns in their order).
     """
     filled: list[str] = []
     remaining = list(columns)
@@ -82,6 +85,6 @@ def fill_by_prefix(columns: Sequence[str], prefixes: Sequence[str]) -> tuple[lis
         if matches:
             filled.extend(m for m in matches if m not in filled)
             remaining = [c for c in remaining if c not in matches]
-        elif prefix not in filled:
+        elif prefix not in filled and (base_columns is None or prefix in base_columns):
             filled.append(prefix)
     return filled, remaining

@@ -6,18 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+
+def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t, True) for n, t in fields])
+
+
 # The event log as delivered: one row per event occurrence, every event type in one table.
-EVENT_LOG_DDL = (
-    "event_name string, event_date date, ts timestamp_ntz, event_timestamp bigint, "
-    "user_pseudo_id string, platform string, "
-    "app_info struct<id:string,version:string>, "
-    "geo struct<country:string,city:string>, "
-    "device struct<mobile_brand_name:string,mobile_model_name:string,language:string>, "
-    "event_params array<struct<key:string,value:struct<string_value:string,"
-    "int_value:bigint,double_value:double>>>, "
-    "received_at timestamp_ntz"
+EVENT_LOG_SCHEMA = _struct(
+    ("event_name", T.StringType()),
+    ("event_date", T.DateType()),
+    ("ts", T.TimestampNTZType()),
+    ("event_timestamp", T.LongType()),
+    ("user_pseudo_id", T.StringType()),
+    ("platform", T.StringType()),
+    ("app_info", _struct(("id", T.StringType()), ("version", T.StringType()))),
+    ("geo", _struct(("country", T.StringType()), ("city", T.StringType()))),
+    (
+        "device",
+        _struct(
+            ("mobile_brand_name", T.StringType()),
+            ("mobile_model_name", T.StringType()),
+            ("language", T.StringType()),
+        ),
+    ),
+    (
+        "event_params",
+        T.ArrayType(
+            _struct(
+                ("key", T.StringType()),
+                (
+                    "value",
+                    _struct(
+                        ("string_value", T.StringType()),
+                        ("int_value", T.LongType()),
+                        ("double_value", T.DoubleType()),
+                    ),
+                ),
+            ),
+            True,
+        ),
+    ),
+    ("received_at", T.TimestampNTZType()),
 )
-EVENT_LOG_SCHEMA: T.StructType = T._parse_datatype_string(EVENT_LOG_DDL)
+EVENT_LOG_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_LOG_SCHEMA.fields)
 
 
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:
