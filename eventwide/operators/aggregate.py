@@ -17,7 +17,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventwide.functions.params import snake_case
@@ -124,3 +124,85 @@ def aggregate_report(filled: DataFrame, plan: ReportPlan) -> DataFrame:
         F.count("user_pseudo_id").alias(plan.times_column),
         *[measure_column(m) for m in plan.measures],
     )
+
+
+_MERGEABLE = {"sum", "count", "min", "max", "avg", "mean"}
+
+
+def _merge_plan(plan: ReportPlan, flat: DataFrame) -> list[tuple[Measure, str]] | None:
+    """How each measure merges from per-group partial results; None when one cannot.
+
+    Mergeable: sum, count, min, max and avg (avg over integral or floating inputs), plain or
+    distinct (distinct inputs are kept as grouping columns of the partial step). Partial sums,
+    minima and maxima merge with the same function; partial counts merge by summing.
+    """
+    types = dict(flat.dtypes)
+    out = []
+    for m in plan.measures:
+        fn = m.function.lower()
+        if fn not in _MERGEABLE or m.column not in types:
+            return None
+        input_type = spark_type(m.dtype) if m.dtype else types[m.column]
+        if fn in ("avg", "mean") and (m.distinct or input_type.startswith("decimal")):
+            return None
+        out.append((m, "avg" if fn == "mean" else fn))
+    return out
+
+
+def aggregate_report_by_user_day(flat: DataFrame, plan: ReportPlan, keys: Sequence[str], order: str) -> DataFrame | None:
+    """Filled and aggregated report rows, with every shuffle on partial aggregates.
+
+    1. Group rows by user-day, the report's dimensions and the filled columns' own values
+       (plus distinct-measure inputs), combining on the map side: the count, partial measures
+       and the earliest ``order`` of the group. All buffers are fixed-width, so this is a
+       hash aggregation.
+    2. Over each user-day's groups, the filled value of each column: the value of the group
+       with the earliest ``order`` among those where it is non-NULL, the smallest on ties.
+       Each group holds one value, and its earliest ``order`` is that of its earliest row,
+       so this equals the earliest known value over the user-day's rows.
+    3. Group by the report's dimensions, merging the partial measures.
+
+    The result equals filling every row and then aggregating, but rows are never shuffled:
+    only one row per group. Returns None when a measure does not merge.
+    """
+    merges = _merge_plan(plan, flat)
+    if merges is None:
+        return None
+    fills = [c for c in plan.fill_columns if c in flat.columns]
+    grain = list(dict.fromkeys([*keys, *plan.dimensions, *fills]))
+    distinct_cols: dict[str, Column] = {}
+    partial: list[Column] = [F.count("user_pseudo_id").alias("__times"), F.min(order).alias("__first")]
+    final: list[Column] = [F.sum("__times").alias(plan.times_column)]
+    for i, (m, fn) in enumerate(merges):
+        arg = F.col(m.column).cast(spark_type(m.dtype)) if m.dtype else F.col(m.column)
+        if m.distinct:
+            name = f"__d{i}"
+            distinct_cols[name] = arg
+            if fn == "count":
+                final.append(F.count_distinct(name).alias(m.name))
+            elif fn == "sum":
+                final.append(F.sum_distinct(name).alias(m.name))
+            else:
+                final.append(F.call_function(fn, F.col(name)).alias(m.name))
+            continue
+        if fn == "avg":
+            partial += [F.sum(arg).alias(f"__s{i}"), F.count(arg).alias(f"__c{i}")]
+            total = F.sum(f"__c{i}")
+            final.append(F.when(total > 0, F.sum(f"__s{i}").cast("double") / total).alias(m.name))
+        elif fn == "count":
+            partial.append(F.count(arg).alias(f"__m{i}"))
+            final.append(F.sum(f"__m{i}").cast("bigint").alias(m.name))
+        else:
+            partial.append(F.call_function(fn, arg).alias(f"__m{i}"))
+            final.append(F.call_function(fn, F.col(f"__m{i}")).alias(m.name))
+    staged = flat.select("*", *[c.alias(n) for n, c in distinct_cols.items()])
+    groups = staged.groupBy(*grain, *distinct_cols).agg(*partial)
+    if fills:
+        user_day = Window.partitionBy(*keys)
+        earliest = {
+            f: F.min(F.when(F.col(f).isNotNull(), F.struct(F.col("__first").alias("o"), F.col(f).alias("v"))))
+            .over(user_day)["v"]
+            for f in fills
+        }
+        groups = groups.select(*[earliest[c].alias(c) if c in earliest else F.col(c) for c in groups.columns])
+    return groups.groupBy(*plan.dimensions).agg(*final).select(*plan.output_columns)

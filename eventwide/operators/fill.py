@@ -34,8 +34,14 @@ def earliest_known(value: Column, order: Column) -> Column:
 def first_values(
     df: DataFrame, columns: Sequence[str], keys: Sequence[str] = USER_DAY, order: str = "ts"
 ) -> DataFrame:
-    """One row per group of ``keys`` with the earliest known value of each column."""
-    return df.groupBy(*keys).agg(*[earliest_known(F.col(c), F.col(order)).alias(c) for c in columns])
+    """One row per group of ``keys`` with the earliest known value of each column.
+
+    Rows are first reduced to one per group and combination of values with its earliest
+    ``order`` (a hash aggregation with fixed-width buffers); the earliest known values are
+    then taken over that reduced set.
+    """
+    pairs = df.groupBy(*keys, *columns).agg(F.min(order).alias("__first"))
+    return pairs.groupBy(*keys).agg(*[earliest_known(F.col(c), F.col("__first")).alias(c) for c in columns])
 
 
 def null_safe_join(

@@ -251,7 +251,11 @@ def top_user_days(log: DataFrame, n: int = 20) -> DataFrame:
 
 
 def user_day_first_attributes(log: DataFrame) -> DataFrame:
-    """Per event type and user-day: its rows and first known integer group and country."""
+    """Per event type and user-day: its rows and first known integer group and country.
+
+    Rows are reduced per user-day and (group, country) pair first, with counts and earliest
+    ``ts``; the first known values come from that reduced set.
+    """
     rows = log.select(
         *USER_DAY_OF_EVENT[:2],
         _app_id(log),
@@ -261,10 +265,13 @@ def user_day_first_attributes(log: DataFrame) -> DataFrame:
         extract_param("group_id", "int_value").alias("group_id"),
         F.col("geo.country").alias("country"),
     )
-    return rows.groupBy(*USER_DAY_OF_EVENT).agg(
-        F.count("*").alias("rows"),
-        earliest_known(F.col("group_id"), F.col("ts")).alias("first_group_id"),
-        earliest_known(F.col("country"), F.col("ts")).alias("first_country"),
+    pairs = rows.groupBy(*USER_DAY_OF_EVENT, "group_id", "country").agg(
+        F.count("*").alias("n"), F.min("ts").alias("first_ts")
+    )
+    return pairs.groupBy(*USER_DAY_OF_EVENT).agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        earliest_known(F.col("group_id"), F.col("first_ts")).alias("first_group_id"),
+        earliest_known(F.col("country"), F.col("first_ts")).alias("first_country"),
     )
 
 

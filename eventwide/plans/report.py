@@ -19,7 +19,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventwide.operators.aggregate import ReportPlan, aggregate_report, plan_report
+from eventwide.operators.aggregate import (
+    ReportPlan,
+    aggregate_report,
+    aggregate_report_by_user_day,
+    plan_report,
+)
 from eventwide.operators.fill import fill_first_value
 from eventwide.operators.flatten import flatten_event
 from eventwide.operators.manifest import ParamColumn
@@ -52,9 +57,18 @@ def only_dates(df: DataFrame, dates: Iterable[date | str] | None) -> DataFrame:
 
 
 def report_from_flat(flat: DataFrame, plan: ReportPlan) -> DataFrame:
-    """Report rows from wide rows of one event (such as a raw table's rows)."""
+    """Report rows from wide rows of one event (such as a raw table's rows).
+
+    When every measure merges from partial results, rows are first reduced per user-day and
+    dimension (``aggregate_report_by_user_day``); otherwise each row is filled (aggregate +
+    join) and then aggregated.
+    """
     needed = list(dict.fromkeys([*USER_DAY, "ts", *plan.inputs]))
-    filled = fill_first_value(flat.select(*needed), plan.fill_columns, USER_DAY, "ts")
+    rows = flat.select(*needed)
+    merged = aggregate_report_by_user_day(rows, plan, USER_DAY, "ts")
+    if merged is not None:
+        return merged
+    filled = fill_first_value(rows, plan.fill_columns, USER_DAY, "ts")
     return aggregate_report(filled, plan).select(*plan.output_columns)
 
 

@@ -23,10 +23,14 @@ def test_flattening_has_no_exchange(spark, small_dir):
     assert "Exchange" not in plan_text(flat)
 
 
-def test_reports_use_no_python_udf_and_partial_aggregation(spark, small_dir):
+def test_reports_shuffle_only_partial_aggregates(spark, small_dir):
     inp = Inputs(spark, small_dir)
     rows = report_rows(inp.log, "purchase", inp.spec, inp.columns("purchase"))
-    text = rows._jdf.queryExecution().executedPlan().toString()
+    rows.collect()
+    text = plan_text(rows)
     assert "EvalPython" not in text and "PythonUDF" not in text
-    optimized = rows._jdf.queryExecution().optimizedPlan().toString()
-    assert "Window" not in optimized
+    assert "SortAggregate" not in text
+    lines = [line.strip(" +-:*") for line in text.splitlines()]
+    deepest = max(i for i, line in enumerate(lines) if line.startswith("Exchange"))
+    below = next(line for line in lines[deepest + 1 :] if line and not line.startswith("AQE"))
+    assert below.startswith("HashAggregate")
