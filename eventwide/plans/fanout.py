@@ -11,6 +11,7 @@ Every plan is built, and so checked for clashing column names, before anything i
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,7 @@ def fan_out_events(
     spec: LoaderSpec,
     manifest: Mapping[str, Sequence[ParamColumn]],
     drift: DataFrame,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Build every catalogued event's raw table (unless excluded) and report (if it has one).
 
@@ -60,9 +62,15 @@ def fan_out_events(
             work.append(("report", event, report_rows(staged, event, spec, cols), REPORT_CLUSTER, ()))
 
     drift.write.mode("errorifexists").saveAsTable(store.name("audit", "drift"))
-    written = []
-    for layer, event, rows, cluster, tiebreak in work:
+
+    def write(item: tuple[str, str, DataFrame, Sequence[str], Sequence[str]]) -> tuple[str, str, int]:
+        layer, event, rows, cluster, tiebreak = item
         table = store.name(layer, event)
         create_table(rows, table, cluster, tiebreak)
-        written.append((event, layer, store.read(table).count()))
+        return event, layer, store.read(table).count()
+
+    # Tables are independent: their jobs run concurrently, so small events do not leave the
+    # cluster idle while one large table is written.
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        written = list(pool.map(write, work))
     return log.sparkSession.createDataFrame(written, "event_name string, layer string, rows bigint")

@@ -73,11 +73,21 @@ def new_raw_rows(
     null_safe: bool = False,
     same_date_identity: bool = False,
 ) -> DataFrame:
-    """The delivery's wide rows of one event that the table does not hold yet."""
+    """The delivery's wide rows of one event that the table does not hold yet.
+
+    A stored row can only match a delivered row with the same ``event_timestamp``, so the
+    stored side is first limited to the delivery's timestamp range (plus NULL timestamps
+    when NULL matches NULL). Row groups outside the range are skipped from their Parquet
+    statistics; the result is the same as matching against the whole table.
+    """
     incoming = raw_rows(delivery, event_name, spec, columns)
     keys = list(IDENTITY) + (["event_date"] if same_date_identity else [])
     stored = store.read(table).select(*keys)
-    return anti_join_new_events(incoming, stored, keys, null_safe)
+    bounds = incoming.agg(F.min("event_timestamp").alias("lo"), F.max("event_timestamp").alias("hi")).first()
+    in_range = F.col("event_timestamp").between(bounds.lo, bounds.hi) if bounds.lo is not None else F.lit(False)
+    if null_safe:
+        in_range = in_range | F.col("event_timestamp").isNull()
+    return anti_join_new_events(incoming, stored.where(in_range), keys, null_safe)
 
 
 def load_raw_incremental(
