@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventwide.jobs.inputs import Inputs
 from eventwide.jobs.raw import inserted_rows
 from eventwide.operators.manifest import audit_param_drift
+from eventwide.plans.daily import incremental_run
 from eventwide.plans.fanout import fan_out_events as fan_out_op
 from eventwide.plans.report import build_report, refresh_report, report_plan, report_rows
 from eventwide.plans.tables import TableStore, drop_dates
@@ -142,6 +143,10 @@ def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.coalesce("reported", F.lit(0)).cast("bigint").alias("reported"),
             )
         )
+    if not parts:
+        return spark.createDataFrame(
+            [], "event_name string, event_date date, logged bigint, reported bigint, matches boolean"
+        )
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
@@ -154,3 +159,12 @@ def fan_out_events(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.fresh(spark, "fan-out")
     drift = audit_param_drift(inp.catalog, inp.spec)
     return fan_out_op(store, inp.log, inp.spec, inp.manifest, drift)
+
+
+def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every table from the log, then merge the later delivery into all raw tables and
+    refresh all reports; rows per table before and after the merge."""
+    inp = Inputs(spark, data_dir)
+    store = TableStore.fresh(spark, "daily")
+    fan_out_op(store, inp.log, inp.spec, inp.manifest, audit_param_drift(inp.catalog, inp.spec))
+    return incremental_run(store, inp.log, inp.batch, inp.spec, inp.manifest)
