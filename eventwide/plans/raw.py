@@ -1,7 +1,7 @@
 """Raw layer jobs: build an event's wide table, and load later deliveries into it.
 
-build: scan -> event filter (pushed to Parquet) -> one projection -> range shuffle by date and
-clustering columns -> sorted files per date.
+build: scan -> event filter (pushed to Parquet) -> one projection -> rebalance by date (large
+dates split, small ones merged) -> files sorted by the clustering columns.
 
 load: the delivery's rows of the event, flattened the same way -> anti-join with the
 table's identity columns -> append. Existing rows are never changed. With
@@ -24,8 +24,7 @@ from eventwide.operators.manifest import ParamColumn
 from eventwide.plans.tables import TableStore, append_by_name, create_table
 from eventwide.spec import IDENTITY, RAW_CLUSTER, LoaderSpec
 
-# Within a clustering key, rows are range-split by time, so a hot device's day spreads over
-# several write tasks.
+# Last sort key within a file: rows of one clustering key are written in time order.
 RAW_TIEBREAK = ("event_timestamp",)
 
 

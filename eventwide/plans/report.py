@@ -5,7 +5,7 @@ or not yet hold a late delivery). Per event:
 
 scan -> event filter -> projection of the needed columns -> first-value fill per user-day
 (partial aggregate + equi-join) -> partial aggregate -> shuffle by dimensions -> final
-aggregate -> range shuffle by date and clustering columns -> write.
+aggregate -> rebalance by date -> files sorted by the clustering columns -> write.
 
 Days are independent: the date is in both the user-day and the grouping. A refresh
 therefore recomputes whole dates from the log's rows of those dates and replaces them.

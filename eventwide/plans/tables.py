@@ -57,15 +57,18 @@ class TableStore:
 
 
 def clustered(df: DataFrame, cluster_by: Sequence[str], tiebreak: Sequence[str] = ()) -> DataFrame:
-    """Order rows by date, then by the clustering columns that exist, for writing.
-
-    A global sort range-partitions the rows, so one date spreads over several tasks instead
-    of one, and each task writes few, sorted files per date. ``tiebreak`` columns after the
-    clustering columns let the range bounds split a single hot clustering key.
+    """Group rows by date into evenly sized tasks, each sorted by the clustering columns.
+
+    The ``rebalance`` hint shuffles rows by date and lets adaptive execution split a large
+    date into several tasks (at map-output granularity, so even one hot user's rows spread)
+    and merge small ones, to about ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` each.
+    Unlike a global sort it needs no sampling pass over the input. Each task then sorts its
+    rows by date, the clustering columns that exist and ``tiebreak``, and writes one sorted
+    file per date it holds.
     """
     present = [c for c in cluster_by if c in df.columns]
     extra = [c for c in tiebreak if c in df.columns and c not in present]
-    return df.orderBy(PARTITION, *present, *extra)
+    return df.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *present, *extra)
 
 
 def create_table(
