@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventwide.operators.manifest import ParamColumn, collect_manifest, column_manifest
 from eventwide.sources.catalog import read_param_catalog
-from eventwide.sources.event_log import read_event_log
+from eventwide.sources.event_log import check_schema, file_schema, read_event_log, require_schema
 from eventwide.sources.settings import read_measures_table, read_settings_table, spec_from_tables
 from eventwide.spec import LoaderSpec
 
@@ -60,6 +60,11 @@ class Inputs:
     def manifest(self) -> dict[str, list[ParamColumn]]:
         return collect_manifest(self.manifest_frame)
 
+    def require_valid_logs(self, names: tuple[str, ...] = ("event_log", "event_batch")) -> None:
+        """Stop before any write when a log's files differ from the declared schema."""
+        found = {name: file_schema(self.spark, self.path(name)) for name in names}
+        require_schema(check_schema(self.spark, found))
+
     def columns(self, event_name: str) -> list[ParamColumn]:
         """The parameter columns of a catalogued event; raises for an uncatalogued one."""
         if event_name not in self.manifest:

@@ -20,6 +20,7 @@ from eventwide.spec import IDENTITY
 def build_raw_event(spark: SparkSession, data_dir: str, event_name: str) -> DataFrame:
     """Build one event's raw table from the log and return its rows."""
     inp = Inputs(spark, data_dir)
+    inp.require_valid_logs(("event_log",))
     cols = inp.columns(event_name)
     names = raw_rows(inp.log, event_name, inp.spec, cols).columns
     store = TableStore.fresh(spark, f"raw-{event_name}")
@@ -32,6 +33,7 @@ def load_raw_event(
 ) -> DataFrame:
     """Build one event's raw table from the log, then merge the later delivery ``runs`` times."""
     inp = Inputs(spark, data_dir)
+    inp.require_valid_logs()
     cols = inp.columns(event_name)
     names = raw_rows(inp.log, event_name, inp.spec, cols).columns
     store = TableStore.fresh(spark, f"raw-{event_name}")
@@ -109,6 +111,7 @@ def load_raw_ad_show(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_raw_all_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default load for every catalogued, non-excluded event: rows before, inserted, after."""
     inp = Inputs(spark, data_dir)
+    inp.require_valid_logs()
     store = TableStore.fresh(spark, "raw-all")
     out = []
     for event in inp.catalogued_events:

@@ -156,6 +156,7 @@ def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def fan_out_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and report tables for every catalogued event, plus the drift list."""
     inp = Inputs(spark, data_dir)
+    inp.require_valid_logs(("event_log",))
     store = TableStore.fresh(spark, "fan-out")
     drift = audit_param_drift(inp.catalog, inp.spec)
     return fan_out_op(store, inp.log, inp.spec, inp.manifest, drift)
@@ -165,6 +166,7 @@ def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every table from the log, then merge the later delivery into all raw tables and
     refresh all reports; rows per table before and after the merge."""
     inp = Inputs(spark, data_dir)
+    inp.require_valid_logs()
     store = TableStore.fresh(spark, "daily")
     fan_out_op(store, inp.log, inp.spec, inp.manifest, audit_param_drift(inp.catalog, inp.spec))
     return incremental_run(store, inp.log, inp.batch, inp.spec, inp.manifest)

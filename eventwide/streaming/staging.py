@@ -11,15 +11,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on whatever file system ``path`` names."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(conf).exists(hpath)
+    """Whether a file or folder exists, on whatever file system ``path`` names.
+
+    Resolving a reader over a missing path fails at analysis, before any job runs.
+    """
+    try:
+        spark.read.text(path)
+    except AnalysisException:
+        return False
+    return True
 
 
 def stage_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:

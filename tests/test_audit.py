@@ -97,3 +97,27 @@ def test_catalog_csv_keeps_file_order(spark, tmp_path):
     cat = read_param_catalog_csv(spark, str(path))
     latest = cat.groupBy("key").agg(F.max_by("value_type", "line_no").alias("slot")).collect()
     assert {r.key: r.slot for r in latest} == {"level": "int_value", "g": "int_value"}
+
+
+def test_schema_mismatch_stops_the_run(spark):
+    import pytest
+    from pyspark.sql import types as T
+
+    from eventwide.sources.event_log import EVENT_LOG_SCHEMA, SchemaMismatch, check_schema, require_schema
+
+    fields = [
+        T.StructField("event_timestamp", T.StringType()) if f.name == "event_timestamp" else f
+        for f in EVENT_LOG_SCHEMA.fields
+        if f.name != "received_at"
+    ]
+    wrong = T.StructType(fields + [T.StructField("extra", T.IntegerType())])
+    report = check_schema(spark, {"event_log": wrong})
+    bad = sorted((r.path, r.expected_type, r.found_type) for r in report.where(~F.col("ok")).collect())
+    assert bad == [
+        ("event_timestamp", "bigint", "string"),
+        ("extra", None, "int"),
+        ("received_at", "timestamp_ntz", None),
+    ]
+    with pytest.raises(SchemaMismatch):
+        require_schema(report)
+    require_schema(check_schema(spark, {"event_log": EVENT_LOG_SCHEMA}))
