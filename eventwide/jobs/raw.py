@@ -6,12 +6,15 @@ table it wrote, read back by name with its columns in table order.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventwide.jobs.inputs import Inputs
 from eventwide.operators.joins import anti_join_new_events as anti_join_op
 from eventwide.operators.joins import identity_of_log, match_on_columns as match_op, with_identity
+from eventwide.plans.fanout import stage_by_event
 from eventwide.plans.raw import build_raw_table, load_raw_incremental, raw_rows
 from eventwide.plans.tables import TableStore
 from eventwide.spec import IDENTITY
@@ -109,18 +112,26 @@ def load_raw_ad_show(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_raw_all_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default load for every catalogued, non-excluded event: rows before, inserted, after."""
+    """The default load for every catalogued, non-excluded event: rows before, inserted, after.
+
+    The log and the delivery are each read once and staged by event; events then build and
+    load their tables concurrently, each reading only its own staged rows.
+    """
     inp = Inputs(spark, data_dir)
     inp.require_valid_logs()
     store = TableStore.fresh(spark, "raw-all")
-    out = []
-    for event in inp.catalogued_events:
-        if event in inp.spec.excluded_events:
-            continue
+    events = [e for e in inp.catalogued_events if e not in inp.spec.excluded_events]
+    log = stage_by_event(store, inp.log, events, "staged_log")
+    batch = stage_by_event(store, inp.batch, events, "staged_batch")
+
+    def run(event: str) -> tuple[str, int, int, int]:
         cols = inp.columns(event)
-        table = build_raw_table(store, inp.log, event, inp.spec, cols)
-        result = load_raw_incremental(store, table, inp.batch, event, inp.spec, cols, count=True)
-        out.append((event, result.rows_before, result.rows_inserted, result.rows_after))
+        table = build_raw_table(store, log, event, inp.spec, cols)
+        result = load_raw_incremental(store, table, batch, event, inp.spec, cols, count=True)
+        return event, result.rows_before, result.rows_inserted, result.rows_after
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        out = list(pool.map(run, events))
     return spark.createDataFrame(
         out, "event_name string, rows_before bigint, rows_inserted bigint, rows_after bigint"
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from eventwide.jobs.raw import inserted_rows
 from eventwide.operators.manifest import audit_param_drift
 from eventwide.plans.daily import incremental_run
 from eventwide.plans.fanout import fan_out_events as fan_out_op
+from eventwide.plans.fanout import stage_by_event
 from eventwide.plans.report import build_report, refresh_report, report_plan, report_rows
 from eventwide.plans.tables import TableStore, drop_dates
 
@@ -87,17 +90,23 @@ def refresh_report_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh every report for the dates the later delivery touches; rows per date before/after."""
+    """Refresh every report for the dates the later delivery touches; rows per date before/after.
+
+    The log and the delivery are staged by event once; reports are refreshed concurrently.
+    """
     inp = Inputs(spark, data_dir)
     store = TableStore.fresh(spark, "refresh-all")
-    out = []
-    for event in inp.spec.report_events:
+    events = [e for e in inp.spec.report_events if e in inp.manifest]
+    log = stage_by_event(store, inp.log, events, "staged_log")
+    batch = stage_by_event(store, inp.batch, events, "staged_batch")
+
+    def run(event: str) -> list[tuple[str, str, int, int]]:
         cols = inp.columns(event)
-        table = build_report(store, inp.log, event, inp.spec, cols)
-        fresh = inserted_rows(inp.log, inp.batch, [event]).checkpoint(eager=True)
+        table = build_report(store, log, event, inp.spec, cols)
+        fresh = inserted_rows(log, batch, [event]).checkpoint(eager=True)
         dates = sorted(r.event_date.isoformat() for r in fresh.select("event_date").distinct().collect())
         if not dates:
-            continue
+            return []
 
         def per_date() -> dict[str, int]:
             counts = (
@@ -110,47 +119,54 @@ def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
             return {r.event_date.isoformat(): r["count"] for r in counts}
 
         before = per_date()
-        refresh_report(store, table, inp.log.unionByName(fresh), event, inp.spec, cols, dates)
+        refresh_report(store, table, log.unionByName(fresh), event, inp.spec, cols, dates)
         after = per_date()
-        out.extend((event, d, before.get(d, 0), after.get(d, 0)) for d in dates)
+        return [(event, d, before.get(d, 0), after.get(d, 0)) for d in dates]
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        out = [row for rows in pool.map(run, events) for row in rows]
     return spark.createDataFrame(out, "event_name string, event_date string, rows_before bigint, rows_after bigint").select(
         "event_name", F.col("event_date").cast("date").alias("event_date"), "rows_before", "rows_after"
     )
 
 
 def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per report event and date: events with a user in the log against the report's count."""
+    """Per report event and date: events with a user in the log against the report's count.
+
+    The log is staged by event once; each report reads its own event's rows, and the logged
+    counts come from one aggregation over the log.
+    """
     inp = Inputs(spark, data_dir)
-    parts = []
-    for event in inp.spec.report_events:
+    events = [e for e in inp.spec.report_events if e in inp.manifest]
+    if not events:
+        return spark.createDataFrame(
+            [], "event_name string, event_date date, logged bigint, reported bigint, matches boolean"
+        )
+    store = TableStore.fresh(spark, "reconcile")
+    log = stage_by_event(store, inp.log, events, "staged_log")
+    reported = None
+    for event in events:
         cols = inp.columns(event)
         plan = report_plan(event, inp.spec, cols)
-        reported = (
-            report_rows(inp.log, event, inp.spec, cols)
+        part = (
+            report_rows(log, event, inp.spec, cols)
             .groupBy("event_date")
             .agg(F.sum(plan.times_column).alias("reported"))
+            .select(F.lit(event).alias("event_name"), "event_date", "reported")
         )
-        logged = (
-            inp.log.where(F.col("event_name") == F.lit(event))
-            .groupBy("event_date")
-            .agg(F.count("user_pseudo_id").alias("logged"))
-        )
-        parts.append(
-            logged.join(reported, "event_date", "left").select(
-                F.lit(event).alias("event_name"),
-                "event_date",
-                "logged",
-                F.coalesce("reported", F.lit(0)).cast("bigint").alias("reported"),
-            )
-        )
-    if not parts:
-        return spark.createDataFrame(
-            [], "event_name string, event_date date, logged bigint, reported bigint, matches boolean"
-        )
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result.withColumn("matches", F.col("logged") == F.col("reported"))
+        reported = part if reported is None else reported.unionByName(part)
+    logged = (
+        inp.log.where(F.col("event_name").isin(events))
+        .groupBy("event_name", "event_date")
+        .agg(F.count("user_pseudo_id").alias("logged"))
+    )
+    return logged.join(reported, ["event_name", "event_date"], "left").select(
+        "event_name",
+        "event_date",
+        "logged",
+        F.coalesce("reported", F.lit(0)).cast("bigint").alias("reported"),
+        (F.col("logged") == F.coalesce("reported", F.lit(0))).alias("matches"),
+    )
 
 
 def fan_out_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,5 +184,8 @@ def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     inp.require_valid_logs()
     store = TableStore.fresh(spark, "daily")
-    fan_out_op(store, inp.log, inp.spec, inp.manifest, audit_param_drift(inp.catalog, inp.spec))
-    return incremental_run(store, inp.log, inp.batch, inp.spec, inp.manifest)
+    events = sorted(inp.manifest)
+    log = stage_by_event(store, inp.log, events, "staged_log")
+    batch = stage_by_event(store, inp.batch, events, "staged_batch")
+    fan_out_op(store, log, inp.spec, inp.manifest, audit_param_drift(inp.catalog, inp.spec), staged=True)
+    return incremental_run(store, log, batch, inp.spec, inp.manifest)

@@ -24,9 +24,15 @@ from eventwide.sources.event_log import EVENT_LOG_SCHEMA
 from eventwide.spec import REPORT_CLUSTER, LoaderSpec
 
 
-def stage_by_event(store: TableStore, log: DataFrame, events: Sequence[str]) -> DataFrame:
-    """Write the log's rows of ``events`` once, partitioned by event name; read them back."""
-    path = f"{store.location}/staged_log"
+def stage_by_event(
+    store: TableStore, log: DataFrame, events: Sequence[str], name: str = "staged_log"
+) -> DataFrame:
+    """Write the log's rows of ``events`` once, partitioned by event name; read them back.
+
+    Later filters on one event read only that event's folder, so jobs over many events
+    scan the source once instead of once per event.
+    """
+    path = f"{store.location}/{name}"
     (
         log.where(F.col("event_name").isin(list(events)))
         .repartition("event_name", "event_date")
@@ -44,15 +50,17 @@ def fan_out_events(
     manifest: Mapping[str, Sequence[ParamColumn]],
     drift: DataFrame,
     parallelism: int = 4,
+    staged: bool = False,
 ) -> DataFrame:
     """Build every catalogued event's raw table (unless excluded) and report (if it has one).
 
     Writes the drift list as the table ``drift``. Returns (event_name, layer, rows): rows
     written per table, all of the event's rows for ``raw`` and its groups for ``report``.
-    Events missing from ``manifest`` get nothing, even when the log holds them.
+    Events missing from ``manifest`` get nothing, even when the log holds them. With
+    ``staged=True`` the log is already staged by event (see ``stage_by_event``).
     """
     events = sorted(manifest)
-    staged = stage_by_event(store, log, events)
+    staged = log if staged else stage_by_event(store, log, events)
     work: list[tuple[str, str, DataFrame, Sequence[str], Sequence[str]]] = []
     for event in events:
         cols = manifest[event]

@@ -17,6 +17,7 @@ No per-user state is kept in the streaming engine; the tables are the state.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventwide.operators.joins import with_identity
 from eventwide.operators.manifest import ParamColumn
-from eventwide.plans.raw import RAW_CLUSTER, RAW_TIEBREAK, load_raw_incremental, raw_rows
+from eventwide.plans.raw import RAW_CLUSTER, load_raw_incremental, raw_rows
 from eventwide.plans.report import report_from_flat, report_plan
 from eventwide.plans.tables import TableStore, create_table, replace_dates
 from eventwide.sources.event_log import EVENT_LOG_SCHEMA
@@ -94,12 +95,14 @@ class RawLoadSink:
         manifest: Mapping[str, Sequence[ParamColumn]],
         events: Sequence[str],
         report_events: Sequence[str] = (),
+        parallelism: int = 4,
     ):
         self.store = store
         self.spec = spec
         self.manifest = manifest
         self.events = list(events)
         self.report_events = list(report_events)
+        self.parallelism = max(1, parallelism)
         self.tables = {e: ensure_raw_table(store, e, spec, manifest[e]) for e in self.events}
         self.reports = {e: ensure_report_table(store, e, spec, manifest[e]) for e in self.report_events}
 
@@ -117,14 +120,21 @@ class RawLoadSink:
                 if self.report_events
                 else set()
             )
-            for event in self.events:
+
+            def load(event: str) -> None:
                 load_raw_incremental(
                     self.store, self.tables[event], rows, event, self.spec, self.manifest[event], null_safe=True
                 )
-            for event in self.report_events:
+
+            def refresh(event: str) -> None:
                 dates = sorted(d for e, d in touched if e == event)
                 if dates:
                     self.refresh(event, dates)
+
+            # Events write separate tables, so their jobs run concurrently.
+            with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
+                list(pool.map(load, self.events))
+                list(pool.map(refresh, self.report_events))
         finally:
             rows.unpersist()
 
