@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventwide.jobs.inputs import Inputs
 from eventwide.operators.joins import anti_join_new_events as anti_join_op
 from eventwide.operators.joins import identity_of_log, match_on_columns as match_op, with_identity
+from eventwide.operators.flatten import exclude_events
 from eventwide.plans.fanout import stage_by_event
 from eventwide.plans.raw import build_raw_table, load_raw_incremental, raw_rows
 from eventwide.plans.tables import TableStore
@@ -121,8 +122,8 @@ def load_raw_all_events(spark: SparkSession, data_dir: str) -> DataFrame:
     inp.require_valid_logs()
     store = TableStore.fresh(spark, "raw-all")
     events = [e for e in inp.catalogued_events if e not in inp.spec.excluded_events]
-    log = stage_by_event(store, inp.log, events, "staged_log")
-    batch = stage_by_event(store, inp.batch, events, "staged_batch")
+    log = stage_by_event(store, exclude_events(inp.log, inp.spec.excluded_events), events, "staged_log")
+    batch = stage_by_event(store, exclude_events(inp.batch, inp.spec.excluded_events), events, "staged_batch")
 
     def run(event: str) -> tuple[str, int, int, int]:
         cols = inp.columns(event)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventwide.jobs.inputs import Inputs
 from eventwide.jobs.raw import inserted_rows
 from eventwide.operators.manifest import audit_param_drift
+from eventwide.operators.flatten import select_report_events
 from eventwide.plans.daily import incremental_run
 from eventwide.plans.fanout import fan_out_events as fan_out_op
 from eventwide.plans.fanout import stage_by_event
@@ -156,7 +157,7 @@ def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         reported = part if reported is None else reported.unionByName(part)
     logged = (
-        inp.log.where(F.col("event_name").isin(events))
+        select_report_events(inp.log, inp.spec)
         .groupBy("event_name", "event_date")
         .agg(F.count("user_pseudo_id").alias("logged"))
     )

@@ -47,11 +47,6 @@ def context_columns(paths: Sequence[str]) -> list[Column]:
     return [F.col(p).alias(leaf_name(p)) for p in paths]
 
 
-def param_columns(columns: Sequence[ParamColumn]) -> list[Column]:
-    """One typed column per manifest entry, in manifest order."""
-    return [param_column(c.key, c.value_type, c.column_type, c.column_name) for c in columns]
-
-
 def with_matches(log: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
     """Add, per distinct key, a column holding that key's bag entries.
 

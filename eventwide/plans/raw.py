@@ -117,8 +117,3 @@ def load_raw_incremental(
     inserted = staged.count()
     append_by_name(staged, table, RAW_CLUSTER, RAW_TIEBREAK)
     return LoadResult(table, before, inserted)
-
-
-def table_counts(store: TableStore, table: str) -> DataFrame:
-    """Rows of a table per date."""
-    return store.read(table).groupBy("event_date").agg(F.count("*").alias("rows"))

@@ -121,3 +121,14 @@ def test_schema_mismatch_stops_the_run(spark):
     with pytest.raises(SchemaMismatch):
         require_schema(report)
     require_schema(check_schema(spark, {"event_log": EVENT_LOG_SCHEMA}))
+
+
+def test_event_filters_compare_names_exactly(spark):
+    from eventwide.operators.flatten import exclude_events, filter_event, select_report_events
+    from eventwide.spec import ReportSpec
+
+    rows = log(spark, [event("a"), event("A"), event("b"), event("c")])
+    assert [r.event_name for r in filter_event(rows, "a").collect()] == ["a"]
+    assert sorted(r.event_name for r in exclude_events(rows, ["a", "b"]).collect()) == ["A", "c"]
+    spec = LoaderSpec(reports=(ReportSpec("b"), ReportSpec("c")))
+    assert sorted(r.event_name for r in select_report_events(rows, spec).collect()) == ["b", "c"]
