@@ -71,6 +71,29 @@ def read_slot(found: Column, key: str, slot: str) -> Column:
     ).otherwise(F.get(found, 0)["value"][slot])
 
 
+def selected_params(keys: list[str], params: Column | None = None) -> Column:
+    """The bag as a map from key to value, holding only ``keys``; built once per row.
+
+    Looking keys up in it reads the bag once, however many columns are selected. A selected
+    key present more than once fails the job (checked before the map is built, whatever the
+    session's duplicate-key policy); repeats of other keys are ignored.
+    """
+    bag = F.col(PARAMS) if params is None else params
+    wanted = sorted(set(keys))
+    chosen = F.filter(bag, lambda p: p["key"].isin(wanted))
+    names = F.transform(chosen, lambda p: p["key"])
+    return F.when(
+        F.size(chosen) != F.size(F.array_distinct(names)),
+        F.raise_error(
+            F.format_string(
+                "a selected parameter occurs more than once in one event: %s (event_timestamp %s)",
+                F.concat_ws(",", names),
+                F.col("event_timestamp"),
+            )
+        ),
+    ).otherwise(F.map_from_entries(chosen))
+
+
 def strict_cast(value: Column, source_type: str, target_type: str, label: str) -> Column:
     """Cast ``value`` to ``target_type``, failing the job on a non-NULL value that cannot be cast.
 
@@ -100,14 +123,17 @@ def cast_fails(value: Column, source_type: str, target_type: str) -> Column:
 
 
 def param_column(
-    key: str, slot: str, target_type: str, name: str, found: Column | None = None
+    key: str, slot: str, target_type: str, name: str, selected: Column | None = None
 ) -> Column:
     """One typed parameter column: the slot of the key's entry, strictly cast, named ``name``.
 
-    ``found`` may carry the key's matched entries computed earlier in the plan.
+    ``selected`` may carry the row's map of selected parameters (``selected_params``); without
+    it the key is looked up in the bag directly.
     """
-    entries = matching_entries(key) if found is None else found
-    return strict_cast(read_slot(entries, key, slot), SLOT_TYPES[slot], target_type, key).alias(name)
+    if slot not in SLOT_TYPES:
+        raise ValueError(f"unknown slot {slot!r}; expected one of {sorted(SLOT_TYPES)}")
+    value = extract_param(key, slot) if selected is None else selected[key][slot]
+    return strict_cast(value, SLOT_TYPES[slot], target_type, key).alias(name)
 
 
 def bag_keys(params: Column | None = None) -> Column:

@@ -2,9 +2,9 @@
 
 The wide row is: the leading columns (SQL expressions over the log, usually plain names),
 one column per manifest entry (a key's slot, strictly cast), then the context columns
-(nested fields named by their leaf). It is one ``select`` after the event filter, so it
+(nested fields named by their leaf). It is a projection after the event filter, so it
 keeps the row count, needs no shuffle, and the filter and the column pruning reach the
-Parquet scan.
+Parquet scan. The bag is read once per row: its selected entries become a map.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventwide.functions.params import matching_entries, param_column
+from eventwide.functions.params import param_column, selected_params
 from eventwide.operators.manifest import ParamColumn
 from eventwide.spec import LoaderSpec, leaf_name
 
@@ -47,29 +47,18 @@ def context_columns(paths: Sequence[str]) -> list[Column]:
     return [F.col(p).alias(leaf_name(p)) for p in paths]
 
 
-def with_matches(log: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
-    """Add, per distinct key, a column holding that key's bag entries.
-
-    Each later read of a key (duplicate check, slot, a second slot of the same key) then
-    uses the stored array instead of filtering the bag again.
-    """
-    names: dict[str, str] = {}
-    for key in keys:
-        names.setdefault(key, f"__match_{len(names)}")
-    if not names:
-        return log, {}
-    staged = log.select("*", *[matching_entries(k).alias(n) for k, n in names.items()])
-    return staged, {k: F.col(n) for k, n in names.items()}
-
-
 def flatten_rows(log: DataFrame, spec: LoaderSpec, columns: Sequence[ParamColumn]) -> DataFrame:
     """Leading, parameter and context columns of every row of ``log`` (no event filter).
 
-    Raises when two output columns share a name, before anything runs.
+    The row's selected parameters are gathered into a map once; each column looks its key up
+    there. Raises when two output columns share a name, before anything runs.
     """
-    staged, found = with_matches(log, [c.key for c in columns])
+    selected = "__selected_params"
+    staged = log
+    if columns:
+        staged = log.select("*", selected_params([c.key for c in columns]).alias(selected))
     params = [
-        param_column(c.key, c.value_type, c.column_type, c.column_name, found[c.key]) for c in columns
+        param_column(c.key, c.value_type, c.column_type, c.column_name, F.col(selected)) for c in columns
     ]
     wide = staged.select(*leading_columns(spec), *params, *context_columns(spec.context_paths))
     names = wide.columns

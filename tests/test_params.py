@@ -55,3 +55,17 @@ def test_bad_cast_fails_and_good_cast_converts(spark):
 def test_integer_as_text_and_quote_in_key(spark):
     rows = log(spark, [event(params=[param("it's", i=5)])])
     assert rows.select(param_column("it's", "int_value", "string", "c")).first().c == "5"
+
+
+def test_flatten_fails_on_a_repeated_selected_key_only(spark):
+    from eventwide.operators.flatten import flatten_rows
+    from eventwide.operators.manifest import ParamColumn
+    from eventwide.spec import LoaderSpec
+
+    spec = LoaderSpec(leading_columns=("event_timestamp",))
+    cols = [ParamColumn(0, "g", "int_value", "g", "bigint"), ParamColumn(1, "s", "string_value", "s", "string")]
+    fine = log(spark, [event(params=[param("g", i=1), param("x", i=1), param("x", i=2), param("s", s="a")]), event(params=None)])
+    assert [(r.g, r.s) for r in flatten_rows(fine, spec, cols).collect()] == [(1, "a"), (None, None)]
+    twice = log(spark, [event(params=[param("g", i=1), param("g", i=1)])])
+    with pytest.raises(PySparkException, match="more than once"):
+        flatten_rows(twice, spec, cols).collect()
