@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventwide.operators.bounded import collect_bounded
 from eventwide.operators.manifest import ParamColumn, collect_manifest, column_manifest
 from eventwide.sources.catalog import read_param_catalog
 from eventwide.sources.event_log import check_schema, file_schema, read_event_log, require_schema
@@ -73,7 +74,7 @@ class Inputs:
 
     @cached_property
     def catalogued_events(self) -> list[str]:
-        return sorted(r.event_name for r in self.catalog.select("event_name").distinct().collect())
+        return sorted(r.event_name for r in collect_bounded(self.catalog.select("event_name").distinct(), "catalogued events"))
 
     def manifest_rows(self) -> DataFrame:
         """The collected manifest as a small DataFrame (its size is known on the driver)."""

@@ -1,0 +1,30 @@
+"""Bringing small tables to the driver or to every executor, only with a checked bound.
+
+Settings, catalogs, manifests and date lists are small by nature, but their size comes
+from data, so it is checked, never assumed: ``collect_bounded`` refuses more rows than its
+limit, and ``broadcast_if_bounded`` broadcasts a side only when a count shows it fits and
+otherwise leaves the join strategy to the planner.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+# Upper bounds for configuration-sized tables (settings, catalog, manifest, dates).
+CONFIG_ROWS = 100_000
+BROADCAST_ROWS = 1_000_000
+
+
+def collect_bounded(df: DataFrame, what: str, limit: int = CONFIG_ROWS) -> list[Row]:
+    """All rows of ``df``; raises when there are more than ``limit``."""
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"{what} has more than {limit} rows; it must be a small table")
+    return rows
+
+
+def broadcast_if_bounded(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``limit`` rows, else unchanged."""
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventwide.functions.params import snake_case_col
+from eventwide.operators.bounded import collect_bounded
 from eventwide.spec import LoaderSpec
 
 MANIFEST_COLUMNS = ("event_name", "position", "key", "value_type", "column_name", "column_type")
@@ -165,7 +166,7 @@ def collect_manifest(manifest: DataFrame) -> dict[str, list[ParamColumn]]:
     of the data. Raises when two columns of one event still share a name.
     """
     out: dict[str, list[ParamColumn]] = {}
-    for r in sorted(manifest.collect(), key=lambda r: (r.event_name, r.position)):
+    for r in sorted(collect_bounded(manifest, "column manifest"), key=lambda r: (r.event_name, r.position)):
         out.setdefault(r.event_name, []).append(
             ParamColumn(r.position, r.key, r.value_type, r.column_name, r.column_type)
         )

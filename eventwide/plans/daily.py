@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventwide.operators.bounded import collect_bounded
 from eventwide.operators.joins import anti_join_new_events, identity_of_log, with_identity
 from eventwide.operators.manifest import ParamColumn
 from eventwide.plans.raw import load_raw_incremental
@@ -53,7 +54,7 @@ def incremental_run(
         table = store.name("report", event)
         before = store.read(table).count()
         fresh = new_log_rows(log, delivery, event).checkpoint(eager=True)
-        dates = sorted(r.event_date.isoformat() for r in fresh.select("event_date").distinct().collect())
+        dates = sorted(r.event_date.isoformat() for r in collect_bounded(fresh.select("event_date").distinct(), "refreshed dates"))
         refresh_report(store, table, log.unionByName(fresh), event, spec, manifest[event], dates)
         return event, "report", before, store.read(table).count()
 

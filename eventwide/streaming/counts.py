@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventwide.functions.params import bag_keys
+from eventwide.operators.bounded import collect_bounded
 from eventwide.operators.fill import null_safe_join
 from eventwide.plans.tables import TableStore, create_table, replace_dates
 from eventwide.streaming.staging import stage_once
@@ -65,7 +66,8 @@ class DailyCountsSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.store.spark
         incoming = user_grain(batch)
-        dates = sorted(r.event_date.isoformat() for r in incoming.select("event_date").distinct().collect())
+        batch_dates = collect_bounded(incoming.select("event_date").distinct(), "batch dates")
+        dates = sorted(r.event_date.isoformat() for r in batch_dates)
         if not dates:
             return
 
