@@ -17,5 +17,3 @@ Modules:
 - ``streaming``: the same loads and refreshes driven by Structured Streaming.
 - ``jobs``: one function per runnable job, taking ``(spark, data_dir)``.
 """
-
-__all__ = ["spec"]

@@ -5,12 +5,14 @@ is non-NULL; when several rows share that ``ts``, the smallest value wins, so th
 does not depend on row order. A group with no non-NULL value gets NULL. Later non-NULL values
 are overwritten too.
 
-This is computed as an aggregation plus a join rather than as a window: the aggregation
-(``min`` over ``struct(ts, value)``) combines partially on the map side, so a hot group -
-one device sending a tenth of all rows, or every consent-less row of an app and day - is
-reduced before any shuffle; and the join of rows with the one-row-per-group result is a
-plain equi-join that adaptive query execution can split when one key is skewed. A window
-would have to hold every row of a group in one task.
+This is computed as aggregations plus a join rather than as a window. Rows are reduced to
+one per group and distinct value with its earliest ``ts`` (a hash aggregation that combines
+on the map side, so a hot group - one device sending a tenth of all rows, or every
+consent-less row of an app and day - is reduced before any shuffle); the earliest known
+value is then taken over that reduced set; and the join of rows with the one-row-per-group
+result is a plain equi-join that adaptive query execution can split when one key is skewed.
+A window would have to hold every row of a group in one task. Reports avoid even the join
+when their measures merge from partial results (``aggregate.aggregate_report_by_user_day``).
 
 NULL keys are matched NULL-safely, so all NULL users of an app, platform and day form one
 group.
