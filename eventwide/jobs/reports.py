@@ -14,7 +14,7 @@ from eventwide.operators.flatten import select_report_events
 from eventwide.operators.manifest import audit_param_drift
 from eventwide.plans.daily import incremental_run
 from eventwide.plans.fanout import fan_out_events as fan_out_op
-from eventwide.plans.fanout import stage_by_event
+from eventwide.plans.fanout import check_plans, stage_by_event
 from eventwide.plans.report import build_report, refresh_report, report_plan, report_rows
 from eventwide.plans.tables import TableStore, drop_dates
 
@@ -185,6 +185,7 @@ def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh all reports; rows per table before and after the merge."""
     inp = Inputs(spark, data_dir)
     inp.require_valid_logs()
+    check_plans(inp.log, inp.spec, inp.manifest)
     store = TableStore.fresh(spark, "daily")
     events = sorted(inp.manifest)
     log = stage_by_event(store, inp.log, events, "staged_log")

@@ -43,6 +43,17 @@ def stage_by_event(
     return log.sparkSession.read.schema(EVENT_LOG_SCHEMA).parquet(path)
 
 
+def check_plans(log: DataFrame, spec: LoaderSpec, manifest: Mapping[str, Sequence[ParamColumn]]) -> None:
+    """Build every raw and report plan without running it, so a clash of column names or a
+    measure named like a dimension raises before anything is written."""
+    for event in sorted(manifest):
+        cols = manifest[event]
+        if event not in spec.excluded_events:
+            raw_rows(log, event, spec, cols)
+        if spec.report(event) is not None:
+            report_rows(log, event, spec, cols)
+
+
 def fan_out_events(
     store: TableStore,
     log: DataFrame,
@@ -60,6 +71,7 @@ def fan_out_events(
     ``staged=True`` the log is already staged by event (see ``stage_by_event``).
     """
     events = sorted(manifest)
+    check_plans(log, spec, manifest)
     staged = log if staged else stage_by_event(store, log, events)
     work: list[tuple[str, str, DataFrame, Sequence[str], Sequence[str]]] = []
     for event in events:

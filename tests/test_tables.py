@@ -77,3 +77,24 @@ def test_refresh_leaves_other_dates_unchanged(spark, cols):
     refresh_report(store, table, log(spark, [keyed(day=2, country="DE")]), "e", SPEC, cols, ["2026-09-02"])
     got = sorted((r.event_date.day, r.country) for r in store.read(table).collect())
     assert got == [(1, "US"), (2, "DE")]
+
+
+def test_fan_out_fails_before_writing_on_a_measure_named_like_a_dimension(spark, cols):
+    import os
+
+    from eventwide.plans.fanout import fan_out_events
+    from eventwide.spec import Measure
+
+    spec = LoaderSpec(
+        allowed_params=SPEC.allowed_params,
+        context_paths=SPEC.context_paths,
+        fill_columns=SPEC.fill_columns,
+        measure_only_columns=SPEC.measure_only_columns,
+        reports=(ReportSpec("e", measures=(Measure("group_id", "country", "max"),)),),
+    )
+    store = TableStore.fresh(spark)
+    rows = log(spark, [keyed()])
+    with pytest.raises(ValueError, match="sharing a name"):
+        fan_out_events(store, rows, spec, {"e": cols}, rows.select("event_name"))
+    assert not os.path.exists(f"{store.location.removeprefix('file:')}/staged_log")
+    assert spark.catalog.listTables(store.database) == []
