@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventwide.operators.bounded import broadcast_if_bounded
 from eventwide.spec import IDENTITY
 
 _COMPARATORS = {
@@ -73,17 +74,27 @@ def match_on_columns(
     comparator: str = "=",
     combine: str = "and",
     how: str = "left_semi",
+    theta_limit: int = 1_000_000,
 ) -> DataFrame:
     """Rows of ``source`` that some ``target`` row matches (``left_semi``) or none does.
 
     Each source row appears at most once, however many target rows match; source columns
-    are kept unchanged. With ``combine='or'`` or a non-equality comparator the join cannot
-    be hashed, so keep one side small.
+    are kept unchanged. Equality (plain or NULL-safe) combined with ``and`` is a hashed or
+    sort-merge join. Any other condition cannot be hashed: the target is then broadcast
+    when a count shows it has at most ``theta_limit`` rows, and refused otherwise.
     """
     if how not in ("left_semi", "left_anti"):
         raise ValueError("how must be 'left_semi' or 'left_anti'")
     keyed = target.select(*[F.col(c).alias(f"__t_{i}") for i, c in enumerate(columns)])
     renamed = keyed.toDF(*columns)
+    if comparator not in ("=", "==", "<=>") or combine != "and":
+        small = broadcast_if_bounded(renamed, theta_limit)
+        if small is renamed:
+            raise ValueError(
+                f"matching with {comparator!r} and {combine!r} needs a target of at most "
+                f"{theta_limit} rows"
+            )
+        renamed = small
     cond = match_condition(renamed, source, columns, comparator, combine)
     return source.join(renamed, cond, how)
 

@@ -145,3 +145,13 @@ def test_bounded_helpers_refuse_or_fall_back_on_large_tables(spark):
         collect_bounded(df, "ten rows", limit=9)
     joined = spark.range(100).join(broadcast_if_bounded(df, limit=5), "id")
     assert joined.count() == 10
+
+
+def test_theta_matching_refuses_a_large_target(spark):
+    import pytest
+
+    source = spark.range(5).withColumnRenamed("id", "a")
+    target = spark.range(50).withColumnRenamed("id", "a")
+    assert match_on_columns(source, target, ["a"], comparator="<", theta_limit=100).count() == 4
+    with pytest.raises(ValueError, match="at most 10 rows"):
+        match_on_columns(source, target, ["a"], comparator="<", theta_limit=10)
