@@ -6,8 +6,8 @@ checkpoint folder before the tables change (see ``staging``), so a restart that
 batch ``n`` neither loses nor double-counts rows. No late row is dropped: there is no
 watermark, and a late row's date is simply merged again.
 
-Daily counts keep one stored row per (date, event, app, platform, user) with its row and
-event counts, so exact distinct users can be recounted for every date a batch touches.
+Daily counts keep every (date, event, app, platform, user) key seen so far, append-only, so
+exact distinct users grow by the keys a batch adds; row and event counts are additive.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventwide.functions.params import bag_keys
 from eventwide.operators.bounded import collect_bounded
 from eventwide.operators.fill import null_safe_join
-from eventwide.plans.tables import TableStore, create_table, replace_dates
+from eventwide.plans.tables import TableStore, append_by_name, create_table, replace_dates
 from eventwide.streaming.staging import stage_once
 
 GRAIN = ("event_date", "event_name", "id", "platform", "user_pseudo_id")
@@ -47,41 +47,86 @@ def day_counts(grain: DataFrame) -> DataFrame:
 
 
 class DailyCountsSink:
-    """``foreachBatch`` sink maintaining the ``counts_daily`` table (and its per-user grain)."""
+    """``foreachBatch`` sink maintaining the ``counts_daily`` table.
+
+    Exact distinct users need every (date, event, app, platform, user) seen so far; they are
+    kept append-only in ``counts_user_keys``. Per micro-batch:
+
+    1. the batch's per-user counts are staged;
+    2. its keys that are not stored yet are staged (anti-join with the stored keys of the
+       batch's dates only);
+    3. the new counts of the touched dates - stored counts plus the batch's rows and events
+       plus its new users - are staged;
+    4. the new keys are appended (again only those not stored) and the touched dates of
+       ``counts_daily`` are replaced.
+
+    Writes are proportional to the batch, not to the days it touches; a rerun after any stop
+    reuses what was staged and ends with the same tables.
+    """
 
     def __init__(self, store: TableStore, checkpoint: str):
         self.store = store
         self.staging = f"{checkpoint}/staging"
-        self.grain_table = store.name("counts", "user_grain")
+        self.keys_table = store.name("counts", "user_keys")
         self.counts_table = store.name("counts", "daily")
         spark = store.spark
-        empty = user_grain(spark.createDataFrame([], "event_date date, event_name string, "
-                                                 "app_info struct<id:string,version:string>, "
-                                                 "platform string, user_pseudo_id string"))
-        if not store.exists(self.grain_table):
-            create_table(empty, self.grain_table, ("event_name", "id", "platform"))
+        empty = user_grain(
+            spark.createDataFrame(
+                [],
+                "event_date date, event_name string, app_info struct<id:string,version:string>, "
+                "platform string, user_pseudo_id string",
+            )
+        )
+        if not store.exists(self.keys_table):
+            create_table(empty.select(*GRAIN), self.keys_table, ("event_name", "id", "platform", "user_pseudo_id"))
         if not store.exists(self.counts_table):
             create_table(day_counts(empty), self.counts_table, ("event_name", "id", "platform"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.store.spark
-        incoming = user_grain(batch)
-        batch_dates = collect_bounded(incoming.select("event_date").distinct(), "batch dates")
+        folder = f"{self.staging}/batch={batch_id}"
+        grain = stage_once(spark, f"{folder}/grain", lambda: user_grain(batch))
+        batch_dates = collect_bounded(grain.select("event_date").distinct(), "batch dates")
         dates = sorted(r.event_date.isoformat() for r in batch_dates)
         if not dates:
             return
+        on_dates = F.col("event_date").isin([F.lit(d).cast("date") for d in dates])
 
-        def merged_grain() -> DataFrame:
-            stored = self.store.read(self.grain_table)
-            stored = stored.where(F.col("event_date").isin([F.lit(d).cast("date") for d in dates]))
-            both = stored.select(*GRAIN, "rows", "events").unionByName(incoming)
-            return both.groupBy(*GRAIN).agg(
-                F.sum("rows").cast("bigint").alias("rows"), F.sum("events").cast("bigint").alias("events")
+        def unseen_keys() -> DataFrame:
+            incoming = grain.where(F.col("user_pseudo_id").isNotNull()).select(*GRAIN)
+            stored = self.store.read(self.keys_table).where(on_dates).select(*GRAIN)
+            return null_safe_join(incoming, stored, list(GRAIN), "left_anti")[0]
+
+        new_keys = stage_once(spark, f"{folder}/keys", unseen_keys)
+
+        def merged_counts() -> DataFrame:
+            stored = self.store.read(self.counts_table).where(on_dates).select(*DAY, "rows", "events", "users")
+            rows = grain.groupBy(*DAY).agg(
+                F.sum("rows").alias("rows"), F.sum("events").alias("events"), F.lit(0).cast("bigint").alias("users")
+            )
+            users = new_keys.groupBy(*DAY).agg(
+                F.lit(0).cast("bigint").alias("rows"),
+                F.lit(0).cast("bigint").alias("events"),
+                F.count("*").alias("users"),
+            )
+            return (
+                stored.unionByName(rows)
+                .unionByName(users)
+                .groupBy(*DAY)
+                .agg(
+                    F.sum("rows").cast("bigint").alias("rows"),
+                    F.sum("events").cast("bigint").alias("events"),
+                    F.sum("users").cast("bigint").alias("users"),
+                )
             )
 
-        grain = stage_once(spark, f"{self.staging}/grain/batch={batch_id}", merged_grain)
-        counts = stage_once(spark, f"{self.staging}/daily/batch={batch_id}", lambda: day_counts(grain))
-        replace_dates(grain, self.grain_table, dates, ("event_name", "id", "platform"))
+        counts = stage_once(spark, f"{folder}/daily", merged_counts)
+        stored_keys = self.store.read(self.keys_table).where(on_dates).select(*GRAIN)
+        append_by_name(
+            null_safe_join(new_keys, stored_keys, list(GRAIN), "left_anti")[0],
+            self.keys_table,
+            ("event_name", "id", "platform", "user_pseudo_id"),
+        )
         replace_dates(counts, self.counts_table, dates, ("event_name", "id", "platform"))
 
 

@@ -88,3 +88,16 @@ def test_rerun_of_a_micro_batch_changes_nothing(spark):
     sink(batch, 0)
     sink(batch, 0)
     assert [(r.rows, r.events, r.users) for r in store.read(sink.counts_table).collect()] == [(3, 2, 1)]
+
+
+def test_rerun_after_a_stop_between_clearing_and_inserting_restores_the_counts(spark):
+    from eventwide.plans.tables import drop_dates
+
+    store = TableStore.fresh(spark)
+    sink = DailyCountsSink(store, f"{store.location}/checkpoint")
+    first, second = log(spark, first_delivery()), log(spark, second_delivery())
+    sink(first, 0)
+    sink(second, 1)
+    drop_dates(spark, sink.counts_table, ["2026-09-01"])
+    sink(second, 1)
+    assert [(r.rows, r.events, r.users) for r in store.read(sink.counts_table).collect()] == [(6, 4, 2)]
