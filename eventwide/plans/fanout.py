@@ -20,7 +20,7 @@ from eventwide.operators.manifest import ParamColumn
 from eventwide.plans.raw import RAW_CLUSTER, RAW_TIEBREAK, raw_rows
 from eventwide.plans.report import report_rows
 from eventwide.plans.tables import TableStore, create_table
-from eventwide.sources.event_log import EVENT_LOG_SCHEMA
+from eventwide.sources.event_log import read_event_log
 from eventwide.spec import REPORT_CLUSTER, LoaderSpec
 
 
@@ -40,7 +40,7 @@ def stage_by_event(
         .partitionBy("event_name")
         .parquet(path)
     )
-    return log.sparkSession.read.schema(EVENT_LOG_SCHEMA).parquet(path)
+    return read_event_log(log.sparkSession, path)
 
 
 def check_plans(log: DataFrame, spec: LoaderSpec, manifest: Mapping[str, Sequence[ParamColumn]]) -> None:

@@ -57,7 +57,9 @@ def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     Declaring the schema keeps every job's types fixed whatever the files carry, lets Spark
     skip schema inference, and prunes unused nested fields at the scan.
     """
-    return spark.read.schema(EVENT_LOG_SCHEMA).parquet(path)
+    rows = spark.read.schema(EVENT_LOG_SCHEMA).parquet(path)
+    # A date-partitioned export puts its partition column last; keep the declared order.
+    return rows.select(*EVENT_LOG_SCHEMA.fieldNames())
 
 
 def schema_paths(schema: T.StructType) -> list[tuple[str, str]]:

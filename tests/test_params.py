@@ -69,3 +69,14 @@ def test_flatten_fails_on_a_repeated_selected_key_only(spark):
     twice = log(spark, [event(params=[param("g", i=1), param("g", i=1)])])
     with pytest.raises(PySparkException, match="more than once"):
         flatten_rows(twice, spec, cols).collect()
+
+
+def test_event_log_reader_handles_a_date_partitioned_folder(spark, tmp_path):
+    from eventwide.sources.event_log import EVENT_LOG_SCHEMA, read_event_log
+
+    rows = log(spark, [event(day=1), event(day=2), event(day=2, params=None)])
+    rows.write.partitionBy("event_date").parquet(str(tmp_path / "export"))
+    back = read_event_log(spark, str(tmp_path / "export"))
+    assert back.schema == EVENT_LOG_SCHEMA
+    assert sorted(r.event_date.day for r in back.collect()) == [1, 2, 2]
+    assert back.where("event_date = DATE'2026-09-02'").count() == 2
