@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventwide.llm import bpe, jaccard
+from eventwide.llm import bpe, jaccard, langid, ngrams
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _fold(parts: int) -> Column:
+    """A document's fold out of ``parts``, from its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
 def default_tokenizer() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -23,6 +29,32 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.round_trip_digests(_table(spark, folder, "documents"), default_tokenizer())
 
 
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document by a model learned from six sevenths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _fold(7) == 2
+    model = ngrams.fit_backoff_model(docs.where(~held_out))
+    return ngrams.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document by a model learned from two thirds of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = _fold(3) == 1
+    model = langid.fit_language_model(docs.where(~held_out))
+    return langid.with_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates: 5-word shingles, Jaccard similarity 0.8 or more."""
     return jaccard.near_duplicate_groups(_table(spark, folder, "documents"))
