@@ -287,3 +287,9 @@ def _with_groups(signatures: DataFrame, groups: DataFrame) -> DataFrame:
     return labelled.join(lowest, "label", "left").select(
         "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id")
     )
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without those that a document with a smaller doc_id stands for."""
+    groups = near_duplicate_groups(docs).where("component_id <> doc_id").select("doc_id").distinct()
+    return docs.join(broadcast_when_small(written(groups, "near_duplicates")), "doc_id", "left_anti").select(docs.columns)

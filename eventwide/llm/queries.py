@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventwide.llm import bpe, jaccard, langid, ngrams
+from eventwide.llm import bpe, decontaminate, jaccard, langid, licences, nearest, ngrams, sharding, urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +58,39 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates: 5-word shingles, Jaccard similarity 0.8 or more."""
     return jaccard.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents into 24 shards of equal row counts, equal texts together."""
+    return sharding.assign_shards(_table(spark, folder, "documents"), 24).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    docs = _table(spark, folder, "documents")
+    return licences.find_licences(docs, licences.build_index(docs))
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return urls.judge_pages(_table(spark, folder, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, exactly or nearly, with the place."""
+    return decontaminate.find_benchmark_passages(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+    )
