@@ -15,18 +15,20 @@ from pyspark.sql import functions as F
 from eventwide.llm.staging import written
 
 ROUNDS = 4
-# A numbering's buckets for each key: by text, then by document, so one text spans a few buckets.
+# A numbering's buckets for each key: by text, and more of them for the rows of texts with many copies.
 _TEXT_BUCKETS, _DOCUMENT_BUCKETS = 64, 8
 
 
 def numbered(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Number the rows of each ``key`` from 0 without gaps, rows of equal texts close together.
+    """Number the rows of each ``key`` from 0 without gaps, equal texts one after another.
 
-    ``df`` has ``text_id`` and ``doc_id``. Each bucket is numbered by itself, then moved up by the
-    rows of the buckets before it.
+    ``df`` has ``text_id``, ``doc_id`` and ``many``: whether the text has so many copies that they are
+    spread over several buckets; these come last. Each bucket is numbered by itself, then moved up by
+    the rows of the buckets before it.
     """
     bucket = F.expr(
-        f"cast(pmod(text_id, {_TEXT_BUCKETS}) * {_DOCUMENT_BUCKETS} + pmod(xxhash64(doc_id), {_DOCUMENT_BUCKETS}) as int)"
+        f"cast(if(many, 1 + pmod(xxhash64(doc_id), {_DOCUMENT_BUCKETS}), 0) * {_TEXT_BUCKETS}"
+        f" + pmod(text_id, {_TEXT_BUCKETS}) as int)"
     )
     df = df.withColumn("bucket", bucket)
     before = Window.partitionBy(key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -35,19 +37,26 @@ def numbered(df: DataFrame, key: str, name: str) -> DataFrame:
         .select(key, "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     )
     within = F.row_number().over(Window.partitionBy(key, "bucket").orderBy("text_id", "doc_id")) - 1
-    # At most as many rows as buckets: 512 for each key.
+    # At most as many rows as buckets: 576 for each key.
     return df.withColumn("within", within).join(F.broadcast(starts), [key, "bucket"]).withColumn(
         name, F.col("start") + F.col("within")
     ).drop("bucket", "within", "start")
 
 
+def _with_text_facts(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``facts``, which has a row for each text, so that a text with many copies is split."""
+    parts = F.explode(F.sequence(F.lit(0), F.lit(_DOCUMENT_BUCKETS - 1)))
+    part = F.expr(f"cast(pmod(xxhash64(doc_id), {_DOCUMENT_BUCKETS}) as int)")
+    return rows.withColumn("part", part).join(facts.withColumn("part", parts), ["text_id", "part"], how).drop("part")
+
+
 def _propagated(linked: DataFrame, room: int, shards: int) -> DataFrame:
     """One round: each linked document moves to its neighbours' main shard, within the quotas."""
     in_shard = linked.groupBy("text_id", "shard").agg(F.count("*").alias("n"))
     main = in_shard.groupBy("text_id").agg(
         F.max_by("shard", F.struct("n", F.xxhash64("text_id", "shard"))).alias("wanted")
     )
-    asked = linked.join(main, "text_id")
+    asked = _with_text_facts(linked, main)
     staying = F.col("wanted") == F.col("shard")
     quotas = asked.groupBy("wanted").agg(
         F.sum(F.when(staying, 1).otherwise(0)).alias("stay"), F.sum(F.when(staying, 0).otherwise(1)).alias("come")
@@ -58,7 +67,7 @@ def _propagated(linked: DataFrame, room: int, shards: int) -> DataFrame:
     moved = F.when(chance < F.col("share"), F.col("wanted")).otherwise(F.col("shard"))
     # One row per shard is broadcast.
     return written(
-        asked.join(F.broadcast(quotas), "wanted").select("doc_id", "size", "text_crc32", "text_id", moved.alias("shard")),
+        asked.join(F.broadcast(quotas), "wanted").select("doc_id", "size", "text_crc32", "text_id", "many", moved.alias("shard")),
         "labels",
     )
 
@@ -83,9 +92,10 @@ def assign_shards(docs: DataFrame, shards: int = 24, rounds: int = ROUNDS) -> Da
     )
     total = rows.count()
     room = total // shards
-    copies = rows.groupBy("text_id").agg(F.count("*").alias("copies")).where("copies > 1").select("text_id")
+    copies = rows.groupBy("text_id").agg(F.count("*").alias("copies")).where("copies > 1")
+    copies = copies.select("text_id", (F.col("copies") > room // _DOCUMENT_BUCKETS).alias("many"))
     copies = written(copies, "copies")
-    linked = rows.join(copies, "text_id", "left_semi").withColumn(
+    linked = _with_text_facts(rows, copies).withColumn(
         "shard", F.expr(f"cast(pmod(xxhash64(doc_id), {shards}) as int)")
     )
     for _ in range(rounds):
@@ -95,7 +105,9 @@ def assign_shards(docs: DataFrame, shards: int = 24, rounds: int = ROUNDS) -> Da
     kept = linked.where("fits").select("doc_id", "size", "text_crc32", "shard", "slot")
     taken = {r.shard: r.n for r in kept.groupBy("shard").agg(F.count("*").alias("n")).collect()}
     # The others fill what is left of each shard, in the order of their numbers.
-    others = rows.join(copies, "text_id", "left_anti").union(linked.where("not fits").select(rows.columns))
+    single = _with_text_facts(rows, copies, "left_anti").withColumn("many", F.lit(False))
+    columns = [*rows.columns, "many"]
+    others = single.select(columns).union(linked.where("not fits").select(columns))
     others = numbered(others.withColumn("all", F.lit(0)), "all", "number")
     shard, slot, start = F.lit(None).cast("int"), F.lit(None).cast("bigint"), 0
     for s in range(shards):
