@@ -58,13 +58,14 @@ def _propagated(linked: DataFrame, room: int, shards: int) -> DataFrame:
     )
     asked = _with_text_facts(linked, main)
     staying = F.col("wanted") == F.col("shard")
+    # Texts with many copies take what the others leave: those of their rows that don't fit move on.
     quotas = asked.groupBy("wanted").agg(
-        F.sum(F.when(staying, 1).otherwise(0)).alias("stay"), F.sum(F.when(staying, 0).otherwise(1)).alias("come")
+        F.count_if(staying & ~F.col("many")).alias("stay"), F.count_if(~staying & ~F.col("many")).alias("come")
     )
     quotas = quotas.select("wanted", (F.greatest(F.lit(0), room - F.col("stay")) / F.greatest(F.lit(1), F.col("come"))).alias("share"))
     # Equal texts move together or not at all; which do is a matter of chance, the same in every run.
     chance = F.expr("pmod(xxhash64(text_id, wanted), 1000000) / 1000000")
-    moved = F.when(chance < F.col("share"), F.col("wanted")).otherwise(F.col("shard"))
+    moved = F.when(F.col("many") | (chance < F.col("share")), F.col("wanted")).otherwise(F.col("shard"))
     # One row per shard is broadcast.
     return written(
         asked.join(F.broadcast(quotas), "wanted").select("doc_id", "size", "text_crc32", "text_id", "many", moved.alias("shard")),
