@@ -30,7 +30,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts that are left as tokens."""
-    return bpe.encode_texts(docs, default_tokenizer()).select("doc_id", "lang", "source", "token_ids")
+    return bpe.encode_texts(docs, default_tokenizer(), keep_text=False)
 
 
 STAGES = [

@@ -38,8 +38,10 @@ RECENT = (
     "\\U0001E6F0-\\U0001E6F4\\U0001E6FE-\\U0001E6FF\\U0002B73A-\\U0002B73F\\U0002B81E\\U0002CEA2-\\U0002CEAD"
     "\\U000323B0-\\U00033479\\U0003D000-\\U0003FC3F"
 )
-# Encoded pieces that one Python process remembers.
-REMEMBERED = 400_000
+# Encoded pieces, and checked pairs of tokens, that one Python process remembers.
+REMEMBERED = 200_000
+# A pair of ids is kept as one number: the left one above this many bits.
+_PAIR = 20
 
 
 def _byte_letters() -> dict[str, int]:
@@ -78,17 +80,17 @@ class BytePairCodec:
                     self._shorter[i] = by_text[key[:end]]
                     break
         # Each merge: the pair, when it happens, what it makes. A token's halves come from its merge.
-        self._merged: dict[tuple[int, int], int] = {}
+        self._merged: dict[int, int] = {}
         self._rank = [-1] * size
         self._halves = [(i, i) for i in range(size)]
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             made = ids[left + right]
-            self._merged[ids[left], ids[right]] = rank
+            self._merged[ids[left] << _PAIR | ids[right]] = rank
             if self._rank[made] < 0:
                 self._rank[made] = rank
                 self._halves[made] = (ids[left], ids[right])
-        self._compatible: dict[tuple[int, int], bool] = {}
+        self._compatible: dict[int, bool] = {}
         self._usual = regex.compile(PIECES).findall
         self._has_recent = regex.compile(f"[{RECENT}]").search
         exact = PIECES.replace(r"[^\s\p{L}\p{N}]", r"[[^\s\p{L}\p{N}]||[RECENT]]")
@@ -103,7 +105,7 @@ class BytePairCodec:
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether the two tokens stay as they are when their texts are merged as one."""
-        key = (left, right)
+        key = left << _PAIR | right
         known = self._compatible.get(key)
         if known is None:
             if len(self._compatible) > REMEMBERED:
@@ -119,7 +121,7 @@ class BytePairCodec:
         """
         left_until = right_until = len(self._merged)
         while True:
-            across = self._merged.get((left, right))
+            across = self._merged.get(left << _PAIR | right)
             if across is not None and across < left_until and across <= right_until:
                 # The pair at the border exists from now until one of its tokens is merged further.
                 return False
@@ -132,7 +134,9 @@ class BytePairCodec:
                 right_until, right = b, self._halves[right][0]
 
     def _pieces(self, text: str) -> list[str]:
-        return (self._usual if text.isascii() or not self._has_recent(text) else self._exact)(text)
+        # The first recent letter is U+0558.
+        usual = text.isascii() or max(text) < "\u0558" or not self._has_recent(text)
+        return (self._usual if usual else self._exact)(text)
 
     def encode_piece(self, piece: str) -> list[int]:
         """The tokens of one piece."""
@@ -205,16 +209,17 @@ def _shipped(docs: DataFrame, tokenizer: str) -> str:
     return tokenizer.rstrip("/").rpartition("/")[2]
 
 
-def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: str, keep_text: bool = True) -> DataFrame:
     """``docs`` with its ``text`` column encoded: adds ``token_ids`` (array of int).
 
     ``tokenizer`` is the path of a ``tokenizer.json``. A null or empty text has no tokens. A column
-    named ``token_ids`` is replaced; all others stay.
+    named ``token_ids`` is replaced; all others stay, but for ``text`` if ``keep_text`` is false.
     """
     name = _shipped(docs, tokenizer)
     docs = docs.drop("token_ids")
-    schema = StructType([*docs.schema.fields, StructField("token_ids", ArrayType(IntegerType()))])
     at = docs.columns.index("text")
+    kept = [i for i in range(len(docs.columns)) if keep_text or i != at]
+    schema = StructType([*(docs.schema.fields[i] for i in kept), StructField("token_ids", ArrayType(IntegerType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _codec(name).encode
@@ -223,7 +228,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
                 part = batch.slice(start, 512)
                 ids = [encode(t.as_py() or "") for t in part.column(at)]
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, _lists(ids)], names=[*part.schema.names, "token_ids"]
+                    [*(part.column(i) for i in kept), _lists(ids)], names=schema.fieldNames()
                 )
 
     return docs.mapInArrow(run, schema)
