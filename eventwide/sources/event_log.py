@@ -113,8 +113,12 @@ def check_schema(
 
 
 def file_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The schema stored in Parquet files, as Spark reads it without a declared schema."""
-    return spark.read.parquet(path).schema
+    """The schema stored in the Parquet files of a path, merged over all of them.
+
+    A column that only some files have, such as a renamed one, is part of it; types that don't fit
+    together raise an error.
+    """
+    return spark.read.option("mergeSchema", "true").parquet(path).schema
 
 
 class SchemaMismatch(ValueError):
@@ -123,7 +127,7 @@ class SchemaMismatch(ValueError):
 
 def require_schema(report: DataFrame) -> None:
     """Stop the run when any row of a ``check_schema`` report is not ok."""
-    bad = report.where(~F.col("ok")).limit(20).collect()
+    bad = report.where(~F.col("ok")).collect()
     if bad:
         details = ", ".join(f"{r.table_name}.{r.path}: {r.found_type} != {r.expected_type}" for r in bad)
         raise SchemaMismatch(f"input schema differs from the declared one: {details}")

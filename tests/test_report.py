@@ -74,3 +74,16 @@ def test_measures_and_fill_together(spark):
     cat = [("e", "n", "string_value"), ("e", "group_id", "string_value")]
     got = sorted((r.group_id or "", r.country, r.e_times, r.n_sum, r.users) for r in run(spark, rows, spec, cat).collect())
     assert got == [("", "DE", 1, 1, 1), ("g1", "FR", 2, 12, 1)]
+
+
+def test_one_file_with_a_renamed_column_stops_a_report(spark, small_dir, tmp_path):
+    from eventwide.jobs.reports import build_report_purchase
+    from eventwide.sources.event_log import SchemaMismatch
+
+    for name in ("param_catalog", "loader_spec", "report_measures"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    log = spark.read.parquet(f"{small_dir}/event_log.parquet")
+    log.write.parquet(f"{tmp_path}/event_log.parquet")
+    log.limit(5).withColumnRenamed("user_pseudo_id", "user_id").write.mode("append").parquet(f"{tmp_path}/event_log.parquet")
+    with pytest.raises(SchemaMismatch, match="user_id"):
+        build_report_purchase(spark, str(tmp_path))
