@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from eventwide.jobs.inputs import Inputs
 from eventwide.jobs.raw import inserted_rows
-from eventwide.operators.bounded import collect_bounded
 from eventwide.operators.flatten import select_report_events
 from eventwide.operators.manifest import audit_param_drift
 from eventwide.plans.daily import incremental_run
@@ -68,7 +67,7 @@ def _refresh(
     table = build_report(store, inp.log, event_name, inp.spec, cols)
     fresh = inserted_rows(inp.log, inp.batch, [event_name]).checkpoint(eager=True)
     merged = inp.log.unionByName(fresh)
-    dates = sorted(r.event_date.isoformat() for r in collect_bounded(fresh.select("event_date").distinct(), "refreshed dates"))
+    dates = sorted(r.event_date.isoformat() for r in fresh.select("event_date").distinct().collect())
     refresh_report(store, table, merged, event_name, inp.spec, cols, dates)
     if stop_after_clear:
         drop_dates(inp.spark, table, dates)
@@ -108,18 +107,15 @@ def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         cols = inp.columns(event)
         table = build_report(store, log, event, inp.spec, cols)
         fresh = inserted_rows(log, batch, [event]).checkpoint(eager=True)
-        dates = sorted(r.event_date.isoformat() for r in collect_bounded(fresh.select("event_date").distinct(), "refreshed dates"))
+        dates = sorted(r.event_date.isoformat() for r in fresh.select("event_date").distinct().collect())
         if not dates:
             return []
 
         def per_date() -> dict[str, int]:
-            counts = collect_bounded(
-                store.read(table)
+            counts = (store.read(table)
                 .where(F.col("event_date").isin([F.lit(d).cast("date") for d in dates]))
                 .groupBy("event_date")
-                .count(),
-                "rows per date",
-            )
+                .count()).collect()
             return {r.event_date.isoformat(): r["count"] for r in counts}
 
         before = per_date()

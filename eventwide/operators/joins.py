@@ -5,9 +5,10 @@ identity. Plain equality is the default: NULL equals nothing, so a row with a NU
 column is always added (and added again on every rerun). ``null_safe=True`` compares NULL
 as equal to NULL, which makes reruns add nothing.
 
-Both sides are shuffled on the identity (a sort-merge anti/semi join) unless the stored side
+For equality, both sides are shuffled on the identity (a sort-merge anti/semi join) unless the stored side
 is small enough for adaptive execution to broadcast it; only the identity columns of the
-stored side are read.
+stored side are read. Other comparators need no comparison of all pairs either: what decides
+is the smallest and the largest stored value, overall or up to a place in a sorted column.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventwide.operators.bounded import broadcast_if_bounded
+from eventwide.session import named, shared_dir
 from eventwide.spec import IDENTITY
 
 _COMPARATORS = {
@@ -47,24 +48,77 @@ def with_identity(log: DataFrame) -> DataFrame:
     return log.withColumn("id", F.col("app_info.id"))
 
 
-def match_condition(
-    target: DataFrame,
-    source: DataFrame,
-    columns: Sequence[str],
-    comparator: str = "=",
-    combine: str = "and",
-) -> Column:
-    """``target.c <op> source.c`` for each column, joined by ``and`` or ``or``.
+_EQUAL = ("=", "==", "<=>")
+
+
+def _any_of(parts: Sequence[Column]) -> Column:
+    return F.coalesce(reduce(lambda a, b: F.coalesce(a, F.lit(False)) | F.coalesce(b, F.lit(False)), parts), F.lit(False))
+
 
-    The target is the left operand of every comparison.
+def _meets_bounds(comparator: str, low: Column, high: Column, value: Column) -> Column:
+    """Whether some number of a set with these bounds stands in this relation to ``value``."""
+    compare = _COMPARATORS[comparator]
+    if comparator in ("<", "<="):
+        return compare(low, value)
+    if comparator in (">", ">="):
+        return compare(high, value)
+    return (low != value) | (high != value)
+
+
+def _match_any_column(source: DataFrame, target: DataFrame, columns: Sequence[str], comparator: str) -> DataFrame:
+    """``source`` with ``__matched``: whether the target matches in at least one column."""
+    if comparator not in _EQUAL:
+        parts = []
+        for c in columns:
+            low, high = target.select(F.min(named(c))).scalar(), target.select(F.max(named(c))).scalar()
+            parts.append(_meets_bounds(comparator, low, high, named(c)))
+        return source.withColumn("__matched", _any_of(parts))
+    found = source
+    for i, c in enumerate(columns):
+        values = target.select(named(c).alias(f"__value_{i}")).distinct().withColumn(f"__found_{i}", F.lit(True))
+        found = found.join(values, _COMPARATORS[comparator](values[f"__value_{i}"], found[f"`{c}`"]), "left")
+    return found.withColumn("__matched", _any_of([F.col(f"__found_{i}") for i in range(len(columns))]))
+
+
+def _match_both_columns(source: DataFrame, target: DataFrame, columns: Sequence[str], comparator: str) -> DataFrame:
+    """``source`` with ``__matched``: whether one target row satisfies an inequality in both columns.
+
+    The target is reduced to the smallest and largest second value for each first value. These are
+    sorted by range partitions; running bounds within each partition, and over the partitions' own
+    bounds, then tell for each first value what the target rows before and after it hold.
     """
-    if comparator not in _COMPARATORS:
-        raise ValueError(f"unknown comparator {comparator!r}")
-    if combine not in ("and", "or"):
-        raise ValueError("combine must be 'and' or 'or'")
-    op = _COMPARATORS[comparator]
-    parts = [op(target[c], source[c]) for c in columns]
-    return reduce((lambda a, b: a & b) if combine == "and" else (lambda a, b: a | b), parts)
+    shared_dir(source.sparkSession)
+    first, second = (named(c) for c in columns)
+    bounds = [F.min("low").alias("low"), F.max("high").alias("high")]
+    points = target.select(first.alias("at"), second.alias("low"), second.alias("high")).where("at is not null")
+    none = F.lit(None).cast(points.schema["low"].dataType)
+    asked = source.select(first.alias("at"), none.alias("low"), none.alias("high")).where("at is not null")
+    values = (
+        points.union(asked).groupBy("at").agg(*bounds)
+        .repartitionByRange("at").withColumn("part", F.spark_partition_id())
+        .checkpoint()
+    )
+
+    def running(df: DataFrame, order: str, within: Sequence[str]) -> DataFrame:
+        for side, by in (("before", F.col(order).asc()), ("after", F.col(order).desc())):
+            w = Window.partitionBy(*within).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+            df = df.withColumn(f"low_{side}", F.min("low").over(w)).withColumn(f"high_{side}", F.max("high").over(w))
+        return df
+
+    # One row for each partition, so a single task can order them.
+    parts = running(values.groupBy("part").agg(*bounds), "part", [])
+    parts = parts.select("part", *[F.col(c).alias(f"part_{c}") for c in parts.columns if "_" in c])
+    places = running(values, "at", ["part"]).join(parts, "part")
+    sides = {"<": ["before"], "<=": ["before", "self"], ">": ["after"], ">=": ["after", "self"]}.get(comparator, ["before", "after"])
+
+    def bound(name: str, best) -> Column:
+        known = [F.col(name)] if "self" in sides else []
+        known += [F.col(f"{p}{name}_{side}") for side in sides if side != "self" for p in ("", "part_")]
+        return best(*known)
+
+    places = places.select(F.col("at").alias("__at"), bound("low", F.least).alias("__low"), bound("high", F.greatest).alias("__high"))
+    found = source.join(places, first == F.col("__at"), "left")
+    return found.withColumn("__matched", _any_of([_meets_bounds(comparator, F.col("__low"), F.col("__high"), second)]))
 
 
 def match_on_columns(
@@ -74,29 +128,34 @@ def match_on_columns(
     comparator: str = "=",
     combine: str = "and",
     how: str = "left_semi",
-    theta_limit: int = 1_000_000,
 ) -> DataFrame:
-    """Rows of ``source`` that some ``target`` row matches (``left_semi``) or none does.
+    """Rows of ``source`` that some ``target`` row matches (``left_semi``) or none does (``left_anti``).
+
+    A target row matches if ``target.c <comparator> source.c`` holds for all ``columns`` (``and``) or
+    for at least one (``or``). Each source row appears at most once, however many target rows match;
+    its columns are kept unchanged. A comparison with NULL is never satisfied, except by ``<=>``.
 
-    Each source row appears at most once, however many target rows match; source columns
-    are kept unchanged. Equality (plain or NULL-safe) combined with ``and`` is a hashed or
-    sort-merge join. Any other condition cannot be hashed: the target is then broadcast
-    when a count shows it has at most ``theta_limit`` rows, and refused otherwise.
+    Works at any size of both tables, except for an inequality over three or more columns joined by
+    ``and``: only a comparison of all pairs could answer that, so it raises.
     """
+    if comparator not in _COMPARATORS:
+        raise ValueError(f"unknown comparator {comparator!r}")
+    if combine not in ("and", "or"):
+        raise ValueError("combine must be 'and' or 'or'")
     if how not in ("left_semi", "left_anti"):
         raise ValueError("how must be 'left_semi' or 'left_anti'")
-    keyed = target.select(*[F.col(c).alias(f"__t_{i}") for i, c in enumerate(columns)])
-    renamed = keyed.toDF(*columns)
-    if comparator not in ("=", "==", "<=>") or combine != "and":
-        small = broadcast_if_bounded(renamed, theta_limit)
-        if small is renamed:
-            raise ValueError(
-                f"matching with {comparator!r} and {combine!r} needs a target of at most "
-                f"{theta_limit} rows"
-            )
-        renamed = small
-    cond = match_condition(renamed, source, columns, comparator, combine)
-    return source.join(renamed, cond, how)
+    if comparator in _EQUAL and combine == "and":
+        keyed = target.select(*[named(c).alias(f"__t_{i}") for i, c in enumerate(columns)])
+        parts = [_COMPARATORS[comparator](keyed[f"__t_{i}"], source[f"`{c}`"]) for i, c in enumerate(columns)]
+        return source.join(keyed, reduce(operator.and_, parts), how)
+    if combine == "or" or len(columns) == 1:
+        found = _match_any_column(source, target, columns, comparator)
+    elif len(columns) == 2:
+        found = _match_both_columns(source, target, columns, comparator)
+    else:
+        raise ValueError(f"{comparator!r} joined by 'and' works on at most two columns")
+    wanted = F.col("__matched") if how == "left_semi" else ~F.col("__matched")
+    return found.where(wanted).select(*[named(c) for c in source.columns])
 
 
 def anti_join_new_events(

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventwide.functions.params import PARAMS, bag_keys, extract_param
-from eventwide.operators.bounded import broadcast_if_bounded
 from eventwide.operators.fill import earliest_known, null_safe_join
 from eventwide.spec import IDENTITY, SLOT_TYPES
 
@@ -112,7 +111,7 @@ def unknown_log_keys(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keys the log carries that the catalog does not list for that event, with row counts.
 
     A key twice in one row counts once. Counting happens before the anti-join, which then
-    runs against the catalog's pairs, broadcast when a count shows they are few.
+    runs against the catalog's pairs.
     """
     counts = (
         log.select("event_name", F.explode(bag_keys()).alias("key"))
@@ -120,18 +119,16 @@ def unknown_log_keys(log: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"))
     )
     known = catalog.select("event_name", "key").distinct()
-    return counts.join(broadcast_if_bounded(known), ["event_name", "key"], "left_anti")
+    return counts.join(known, ["event_name", "key"], "left_anti")
 
 
 def lost_param_values(log: DataFrame, manifest: DataFrame) -> DataFrame:
     """Values the wide tables turn into NULL because they arrive in another slot.
 
     ``manifest`` has one row per parameter column with event_name, key, value_type and
-    column_name; it is broadcast when a count shows it is small.
+    column_name.
     """
-    columns = broadcast_if_bounded(
-        manifest.select("event_name", "key", F.col("value_type").alias("read_slot"), "column_name")
-    )
+    columns = manifest.select("event_name", "key", F.col("value_type").alias("read_slot"), "column_name")
     entries = _entries(log).join(columns, ["event_name", "key"])
     read_value = F.coalesce(
         *[F.when(F.col("read_slot") == s, F.col(f"value.{s}").isNull()) for s in SLOT_TYPES],
@@ -158,7 +155,7 @@ def uncatalogued_events(log: DataFrame, catalog: DataFrame) -> DataFrame:
         F.max("event_date").alias("last_date"),
     )
     known = catalog.select("event_name").distinct()
-    return per_event.join(broadcast_if_bounded(known), "event_name", "left_anti")
+    return per_event.join(known, "event_name", "left_anti")
 
 
 def late_arrival_profile(log: DataFrame, late_after_hours: int = 24) -> DataFrame:

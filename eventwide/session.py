@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,3 +38,8 @@ def run_folder(spark: SparkSession, label: str) -> str:
 def quote_identifier(name: str) -> str:
     """Quote a Spark SQL identifier, doubling any backtick inside it."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def named(name: str) -> Column:
+    """The column of exactly this name, whatever characters it has (a dot names no field)."""
+    return F.col(quote_identifier(name))

@@ -10,7 +10,6 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventwide.operators.bounded import collect_bounded
 from eventwide.spec import LoaderSpec, Measure, ReportSpec
 
 SETTINGS_DDL = (
@@ -39,7 +38,7 @@ def spec_from_tables(settings: DataFrame, measures: DataFrame) -> LoaderSpec:
     ``operators.audit.validate_loader_spec``.
     """
     rows = sorted(
-        collect_bounded(settings, "loader settings"),
+        settings.collect(),
         key=lambda r: (r.setting, r.position if r.position is not None else 0, r.entry_id),
     )
     lists: dict[str, list] = defaultdict(list)
@@ -60,7 +59,7 @@ def spec_from_tables(settings: DataFrame, measures: DataFrame) -> LoaderSpec:
             lists[r.setting].append(r.name)
 
     by_event: dict[str, list[Measure]] = defaultdict(list)
-    for m in sorted(collect_bounded(measures, "report measures"), key=lambda r: r.measure_id):
+    for m in sorted(measures.collect(), key=lambda r: r.measure_id):
         by_event[m.event_name].append(
             Measure(
                 column=m.column,

@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventwide.functions.params import bag_keys
-from eventwide.operators.bounded import collect_bounded
 from eventwide.operators.fill import null_safe_join
 from eventwide.plans.tables import TableStore, append_by_name, create_table, replace_dates
-from eventwide.streaming.staging import stage_once
+from eventwide.plans.staging import stage_once
 
 GRAIN = ("event_date", "event_name", "id", "platform", "user_pseudo_id")
 DAY = ("event_date", "event_name", "id", "platform")
@@ -86,7 +85,7 @@ class DailyCountsSink:
         spark = self.store.spark
         folder = f"{self.staging}/batch={batch_id}"
         grain = stage_once(spark, f"{folder}/grain", lambda: user_grain(batch))
-        batch_dates = collect_bounded(grain.select("event_date").distinct(), "batch dates")
+        batch_dates = grain.select("event_date").distinct().collect()
         dates = sorted(r.event_date.isoformat() for r in batch_dates)
         if not dates:
             return

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventwide.operators.bounded import collect_bounded
 from eventwide.operators.joins import with_identity
 from eventwide.operators.manifest import ParamColumn
 from eventwide.plans.raw import RAW_CLUSTER, load_raw_incremental, raw_rows
@@ -113,12 +112,9 @@ class RawLoadSink:
             touched = (
                 {
                     (r.event_name, r.event_date.isoformat())
-                    for r in collect_bounded(
-                        rows.where(F.col("event_name").isin(self.report_events))
+                    for r in (rows.where(F.col("event_name").isin(self.report_events))
                         .select("event_name", "event_date")
-                        .distinct(),
-                        "batch dates",
-                    )
+                        .distinct()).collect()
                 }
                 if self.report_events
                 else set()

@@ -132,26 +132,3 @@ def test_event_filters_compare_names_exactly(spark):
     assert sorted(r.event_name for r in exclude_events(rows, ["a", "b"]).collect()) == ["A", "c"]
     spec = LoaderSpec(reports=(ReportSpec("b"), ReportSpec("c")))
     assert sorted(r.event_name for r in select_report_events(rows, spec).collect()) == ["b", "c"]
-
-
-def test_bounded_helpers_refuse_or_fall_back_on_large_tables(spark):
-    import pytest
-
-    from eventwide.operators.bounded import broadcast_if_bounded, collect_bounded
-
-    df = spark.range(10)
-    assert len(collect_bounded(df, "ten rows", limit=10)) == 10
-    with pytest.raises(ValueError, match="more than 9 rows"):
-        collect_bounded(df, "ten rows", limit=9)
-    joined = spark.range(100).join(broadcast_if_bounded(df, limit=5), "id")
-    assert joined.count() == 10
-
-
-def test_theta_matching_refuses_a_large_target(spark):
-    import pytest
-
-    source = spark.range(5).withColumnRenamed("id", "a")
-    target = spark.range(50).withColumnRenamed("id", "a")
-    assert match_on_columns(source, target, ["a"], comparator="<", theta_limit=100).count() == 4
-    with pytest.raises(ValueError, match="at most 10 rows"):
-        match_on_columns(source, target, ["a"], comparator="<", theta_limit=10)
