@@ -2,6 +2,7 @@
 
 The folder holds ``event_log``, ``event_batch`` (a later delivery of the same export),
 ``param_catalog``, ``loader_spec`` and ``report_measures``, each as ``<name>.parquet``.
+The catalog may be the CSV file ``param_catalog.csv`` instead.
 Settings are read once per run and shape the plans; the logs are only ever read lazily.
 """
 
@@ -12,7 +13,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from eventwide.operators.manifest import ParamColumn, collect_manifest, column_manifest
-from eventwide.sources.catalog import read_param_catalog
+from eventwide.plans.staging import path_exists
+from eventwide.sources.catalog import read_param_catalog, read_param_catalog_csv
 from eventwide.sources.event_log import check_schema, file_schema, read_event_log, require_schema
 from eventwide.sources.settings import read_measures_table, read_settings_table, spec_from_tables
 from eventwide.spec import LoaderSpec
@@ -38,7 +40,9 @@ class Inputs:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return read_param_catalog(self.spark, self.path("param_catalog"))
+        if path_exists(self.spark, self.path("param_catalog")):
+            return read_param_catalog(self.spark, self.path("param_catalog"))
+        return read_param_catalog_csv(self.spark, f"{self.data_dir}/param_catalog.csv")
 
     @cached_property
     def settings(self) -> DataFrame:

@@ -18,6 +18,7 @@ from eventwide.operators.flatten import exclude_events
 from eventwide.plans.fanout import stage_by_event
 from eventwide.plans.raw import build_raw_table, load_raw_incremental, raw_rows
 from eventwide.plans.tables import TableStore
+from eventwide.session import shared_dir
 from eventwide.spec import IDENTITY
 
 
@@ -27,23 +28,26 @@ def build_raw_event(spark: SparkSession, data_dir: str, event_name: str) -> Data
     inp.require_valid_logs(("event_log",))
     cols = inp.columns(event_name)
     names = raw_rows(inp.log, event_name, inp.spec, cols).columns
-    store = TableStore.fresh(spark, f"raw-{event_name}")
+    store = TableStore.fresh(spark, "raw")
     table = build_raw_table(store, inp.log, event_name, inp.spec, cols)
     return store.read(table, names)
 
 
 def load_raw_event(
-    spark: SparkSession, data_dir: str, event_name: str, null_safe: bool = False, runs: int = 1
+    spark: SparkSession, data_dir: str, event_name: str, null_safe: bool = False, runs: int = 1, **options
 ) -> DataFrame:
-    """Build one event's raw table from the log, then merge the later delivery ``runs`` times."""
+    """Build one event's raw table from the log, then merge the later delivery ``runs`` times.
+
+    ``options`` go to ``load_raw_incremental``.
+    """
     inp = Inputs(spark, data_dir)
     inp.require_valid_logs()
     cols = inp.columns(event_name)
     names = raw_rows(inp.log, event_name, inp.spec, cols).columns
-    store = TableStore.fresh(spark, f"raw-{event_name}")
+    store = TableStore.fresh(spark, "raw")
     table = build_raw_table(store, inp.log, event_name, inp.spec, cols)
     for _ in range(runs):
-        load_raw_incremental(store, table, inp.batch, event_name, inp.spec, cols, null_safe=null_safe)
+        load_raw_incremental(store, table, inp.batch, event_name, inp.spec, cols, null_safe, **options)
     return store.read(table, names)
 
 
@@ -99,7 +103,15 @@ def load_raw_purchase_null_safe(spark: SparkSession, data_dir: str) -> DataFrame
 
 def load_raw_rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The NULL-safe purchase load run twice with the same delivery; the rerun adds nothing."""
-    return load_raw_event(spark, data_dir, "purchase", null_safe=True, runs=2)
+    return load_raw_event(spark, data_dir, "purchase", null_safe=True, runs=2, delivery_id="event_batch")
+
+
+def load_raw_pruned_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert-only merge into the purchase table that reads only the stored dates of the delivery.
+
+    An event counts as stored only if it is stored under the same date.
+    """
+    return load_raw_event(spark, data_dir, "purchase", same_date_identity=True)
 
 
 def load_raw_screen_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +164,26 @@ def match_on_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated.select(*inp.batch.columns)
 
 
+def match_any_comparator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many delivered rows the log matches by user and time, for each comparator and joining word."""
+    inp = Inputs(spark, data_dir)
+    columns = ["user_pseudo_id", "event_timestamp"]
+    shared_dir(spark)
+    # Only the compared columns matter, so repeats are counted and compared once.
+    batch = inp.batch.groupBy(*columns).agg(F.count("*").alias("rows")).checkpoint(eager=True)
+    log = inp.log.select(*columns)
+    total = batch.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n")).first().n
+
+    def run(case: tuple[str, str]) -> tuple[str, str, int, int]:
+        found = match_op(batch, log, columns, *case).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n")).first().n
+        return *case, found, total - found
+
+    cases = [(comp, word) for comp in ("=", "<>", "<", "<=", ">", ">=") for word in ("and", "or")]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        out = list(pool.map(run, cases))
+    return spark.createDataFrame(out, "comp string, join_str string, matched bigint, unmatched bigint")
+
+
 def inserted_rows(log: DataFrame, batch: DataFrame, events: list[str]) -> DataFrame:
     """The delivery's rows of ``events`` that the default load would insert (nested form)."""
     incoming = with_identity(batch.where(F.col("event_name").isin(events)))

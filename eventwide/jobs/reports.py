@@ -14,7 +14,7 @@ from eventwide.operators.manifest import audit_param_drift
 from eventwide.plans.daily import incremental_run
 from eventwide.plans.fanout import fan_out_events as fan_out_op
 from eventwide.plans.fanout import check_plans, stage_by_event
-from eventwide.plans.report import build_report, refresh_report, report_plan, report_rows
+from eventwide.plans.report import build_report, only_dates, refresh_report, report_plan, report_rows
 from eventwide.plans.tables import TableStore, drop_dates
 
 
@@ -24,7 +24,7 @@ def build_report_event(spark: SparkSession, data_dir: str, event_name: str) -> D
     inp.require_valid_logs(("event_log",))
     cols = inp.columns(event_name)
     plan = report_plan(event_name, inp.spec, cols)
-    store = TableStore.fresh(spark, f"report-{event_name}")
+    store = TableStore.fresh(spark, "report")
     table = build_report(store, inp.log, event_name, inp.spec, cols)
     return store.read(table, plan.output_columns)
 
@@ -98,6 +98,7 @@ def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     The log and the delivery are staged by event once; reports are refreshed concurrently.
     """
     inp = Inputs(spark, data_dir)
+    inp.require_valid_logs()
     store = TableStore.fresh(spark, "refresh-all")
     events = [e for e in inp.spec.report_events if e in inp.manifest]
     log = stage_by_event(store, inp.log, events, "staged_log")
@@ -112,11 +113,8 @@ def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
             return []
 
         def per_date() -> dict[str, int]:
-            counts = (store.read(table)
-                .where(F.col("event_date").isin([F.lit(d).cast("date") for d in dates]))
-                .groupBy("event_date")
-                .count()).collect()
-            return {r.event_date.isoformat(): r["count"] for r in counts}
+            counts = only_dates(store.read(table), dates).groupBy("event_date").count()
+            return {r.event_date.isoformat(): r["count"] for r in counts.collect()}
 
         before = per_date()
         refresh_report(store, table, log.unionByName(fresh), event, inp.spec, cols, dates)
@@ -134,16 +132,17 @@ def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report event and date: events with a user in the log against the report's count.
 
     The log is staged by event once; each report reads its own event's rows, and the logged
-    counts come from one aggregation over the log.
+    counts come from one aggregation over all of them.
     """
     inp = Inputs(spark, data_dir)
+    inp.require_valid_logs(("event_log",))
     events = [e for e in inp.spec.report_events if e in inp.manifest]
     if not events:
         return spark.createDataFrame(
             [], "event_name string, event_date date, logged bigint, reported bigint, matches boolean"
         )
     store = TableStore.fresh(spark, "reconcile")
-    log = stage_by_event(store, inp.log, events, "staged_log")
+    log = stage_by_event(store, inp.log, inp.spec.report_events, "staged_log")
     reported = None
     for event in events:
         cols = inp.columns(event)
@@ -156,7 +155,7 @@ def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         reported = part if reported is None else reported.unionByName(part)
     logged = (
-        select_report_events(inp.log, inp.spec)
+        select_report_events(log, inp.spec)
         .groupBy("event_name", "event_date")
         .agg(F.count("user_pseudo_id").alias("logged"))
     )

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventwide.functions.params import snake_case
-from eventwide.operators.fill import fill_by_prefix
-from eventwide.session import quote_identifier
+from eventwide.operators.fill import fill_by_prefix, null_safe_join
+from eventwide.session import named, quote_identifier
 from eventwide.spec import LoaderSpec, Measure, spark_type
 
 _FUNCTION_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_.]*$")
@@ -97,14 +97,17 @@ def plan_report(event_name: str, param_names: Sequence[str], spec: LoaderSpec) -
     return plan
 
 
+def measure_input(m: Measure) -> Column:
+    """The column a measure reads, cast to its type if it names one."""
+    return named(m.column).cast(spark_type(m.dtype)) if m.dtype else named(m.column)
+
+
 def measure_column(m: Measure) -> Column:
     """``aggfunc([DISTINCT] cast(column as dtype)) AS name`` for one measure."""
     fn = m.function
     if not _FUNCTION_NAME.match(fn):
         raise ValueError(f"not an aggregate function name: {fn!r}")
-    arg = F.col(m.column)
-    if m.dtype:
-        arg = arg.cast(spark_type(m.dtype))
+    arg = measure_input(m)
     if not m.distinct:
         return F.call_function(fn, arg).alias(m.name)
     lowered = fn.lower()
@@ -120,12 +123,13 @@ def measure_column(m: Measure) -> Column:
 
 def aggregate_report(filled: DataFrame, plan: ReportPlan) -> DataFrame:
     """Group filled rows by the plan's dimensions and compute the count and measures."""
-    return filled.groupBy(*plan.dimensions).agg(
+    return filled.groupBy(*[named(c) for c in plan.dimensions]).agg(
         F.count("user_pseudo_id").alias(plan.times_column),
         *[measure_column(m) for m in plan.measures],
     )
 
 
+_NUMBERS = {"tinyint", "smallint", "int", "bigint", "float", "double"}
 _MERGEABLE = {"sum", "count", "min", "max", "avg", "mean"}
 
 
@@ -134,7 +138,8 @@ def _merge_plan(plan: ReportPlan, flat: DataFrame) -> list[tuple[Measure, str]]
 
     Mergeable: sum, count, min, max and avg (avg over integral or floating inputs), plain or
     distinct (distinct inputs are kept as grouping columns of the partial step). Partial sums,
-    minima and maxima merge with the same function; partial counts merge by summing.
+    minima and maxima merge with the same function; partial counts merge by summing. A sum or mean
+    over a filled column multiplies its value by the rows that have it, so it needs a plain number.
     """
     types = dict(flat.dtypes)
     out = []
@@ -145,22 +150,53 @@ def _merge_plan(plan: ReportPlan, flat: DataFrame) -> list[tuple[Measure, str]]
         input_type = spark_type(m.dtype) if m.dtype else types[m.column]
         if fn in ("avg", "mean") and (m.distinct or input_type.startswith("decimal")):
             return None
+        if fn in ("sum", "avg", "mean") and m.column in plan.fill_columns and input_type not in _NUMBERS:
+            return None
         out.append((m, "avg" if fn == "mean" else fn))
     return out
 
 
+def _of_filled(m: Measure, fn: str) -> Column:
+    """A measure over a filled column, from groups that each stand for ``__rows`` rows of one value."""
+    arg = measure_input(m)
+    if m.distinct:
+        return {"count": F.count_distinct, "sum": F.sum_distinct, "min": F.min, "max": F.max}[fn](arg)
+    known = F.sum(F.when(arg.isNotNull(), F.col("__rows")).otherwise(0))
+    if fn == "count":
+        return known
+    if fn == "sum":
+        return F.sum(arg * F.col("__rows"))
+    if fn == "avg":
+        return F.when(known > 0, F.sum(arg * F.col("__rows")).cast("double") / known)
+    return F.call_function(fn, arg)
+
+
+def _first_values(flat: DataFrame, fills: Sequence[str], keys: Sequence[str], order: str) -> DataFrame:
+    """One row per user-day with the earliest known value of each filled column (smallest on ties).
+
+    A hash aggregation first leaves one row per combination of filled values, so the window over a
+    user-day sees only those, however many rows or measured values the user-day has.
+    """
+    found = flat.groupBy(*[named(c) for c in (*keys, *fills)]).agg(F.min(order).alias("__first"))
+    user_day = Window.partitionBy(*[named(c) for c in keys])
+    known = [F.when(named(c).isNotNull(), F.struct(F.col("__first").alias("o"), named(c).alias("v"))) for c in fills]
+    return found.select(
+        *[named(c) for c in keys],
+        *[F.min(k).over(user_day)["v"].alias(c) for c, k in zip(fills, known)],
+        F.row_number().over(user_day.orderBy("__first")).alias("__n"),
+    ).where("__n = 1").drop("__n")
+
+
 def aggregate_report_by_user_day(flat: DataFrame, plan: ReportPlan, keys: Sequence[str], order: str) -> DataFrame | None:
     """Filled and aggregated report rows, with every shuffle on partial aggregates.
 
-    1. Group rows by user-day, the report's dimensions and the filled columns' own values
-       (plus distinct-measure inputs), combining on the map side: the count, partial measures
-       and the earliest ``order`` of the group. All buffers are fixed-width, so this is a
-       hash aggregation.
-    2. Over each user-day's groups, the filled value of each column: the value of the group
-       with the earliest ``order`` among those where it is non-NULL, the smallest on ties.
-       Each group holds one value, and its earliest ``order`` is that of its earliest row,
-       so this equals the earliest known value over the user-day's rows.
-    3. Group by the report's dimensions, merging the partial measures.
+    1. Group rows by user-day and the report's other dimensions (plus distinct-measure
+       inputs), combining on the map side: row counts and partial
+       measures. All buffers are fixed-width, so this is a hash aggregation.
+    2. Join each user-day's filled values (``_first_values``) to its groups. Adaptive execution
+       can split the join where one user-day has very many groups.
+    3. Group by the report's dimensions, merging the partial measures. Measures over filled
+       columns are computed here, from the filled value and the number of rows it stands for.
 
     The result equals filling every row and then aggregating, but rows are never shuffled:
     only one row per group. Returns None when a measure does not merge.
@@ -169,23 +205,24 @@ def aggregate_report_by_user_day(flat: DataFrame, plan: ReportPlan, keys: Sequen
     if merges is None:
         return None
     fills = [c for c in plan.fill_columns if c in flat.columns]
-    grain = list(dict.fromkeys([*keys, *plan.dimensions, *fills]))
-    distinct_cols: dict[str, Column] = {}
-    partial: list[Column] = [F.count("user_pseudo_id").alias("__times"), F.min(order).alias("__first")]
+    grain = [named(c) for c in dict.fromkeys([*keys, *plan.dimensions]) if c not in fills]
+    distinct_cols: list[Column] = []
+    partial: list[Column] = [F.count("user_pseudo_id").alias("__times"), F.count("*").alias("__rows")]
     final: list[Column] = [F.sum("__times").alias(plan.times_column)]
     for i, (m, fn) in enumerate(merges):
-        arg = F.col(m.column).cast(spark_type(m.dtype)) if m.dtype else F.col(m.column)
-        if m.distinct:
+        arg = measure_input(m)
+        if m.column in fills:
+            final.append(_of_filled(m, fn).alias(m.name))
+        elif m.distinct:
             name = f"__d{i}"
-            distinct_cols[name] = arg
+            distinct_cols.append(arg.alias(name))
             if fn == "count":
                 final.append(F.count_distinct(name).alias(m.name))
             elif fn == "sum":
                 final.append(F.sum_distinct(name).alias(m.name))
             else:
                 final.append(F.call_function(fn, F.col(name)).alias(m.name))
-            continue
-        if fn == "avg":
+        elif fn == "avg":
             partial += [F.sum(arg).alias(f"__s{i}"), F.count(arg).alias(f"__c{i}")]
             total = F.sum(f"__c{i}")
             final.append(F.when(total > 0, F.sum(f"__s{i}").cast("double") / total).alias(m.name))
@@ -195,14 +232,7 @@ def aggregate_report_by_user_day(flat: DataFrame, plan: ReportPlan, keys: Sequen
         else:
             partial.append(F.call_function(fn, arg).alias(f"__m{i}"))
             final.append(F.call_function(fn, F.col(f"__m{i}")).alias(m.name))
-    staged = flat.select("*", *[c.alias(n) for n, c in distinct_cols.items()])
-    groups = staged.groupBy(*grain, *distinct_cols).agg(*partial)
+    groups = flat.groupBy(*grain, *distinct_cols).agg(*partial)
     if fills:
-        user_day = Window.partitionBy(*keys)
-        earliest = {
-            f: F.min(F.when(F.col(f).isNotNull(), F.struct(F.col("__first").alias("o"), F.col(f).alias("v"))))
-            .over(user_day)["v"]
-            for f in fills
-        }
-        groups = groups.select(*[earliest[c].alias(c) if c in earliest else F.col(c) for c in groups.columns])
-    return groups.groupBy(*plan.dimensions).agg(*final).select(*plan.output_columns)
+        groups, _ = null_safe_join(groups, _first_values(flat, fills, keys, order), keys)
+    return groups.groupBy(*[named(c) for c in plan.dimensions]).agg(*final)

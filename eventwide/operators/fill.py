@@ -25,6 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventwide.session import named
 from eventwide.spec import USER_DAY
 
 
@@ -42,8 +43,8 @@ def first_values(
     ``order`` (a hash aggregation with fixed-width buffers); the earliest known values are
     then taken over that reduced set.
     """
-    pairs = df.groupBy(*keys, *columns).agg(F.min(order).alias("__first"))
-    return pairs.groupBy(*keys).agg(*[earliest_known(F.col(c), F.col("__first")).alias(c) for c in columns])
+    pairs = df.groupBy(*[named(c) for c in (*keys, *columns)]).agg(F.min(order).alias("__first"))
+    return pairs.groupBy(*keys).agg(*[earliest_known(named(c), F.col("__first")).alias(c) for c in columns])
 
 
 def null_safe_join(
@@ -55,7 +56,7 @@ def null_safe_join(
     """
     renamed = right.select(
         *[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)],
-        *[c for c in right.columns if c not in keys],
+        *[named(c) for c in right.columns if c not in keys],
     )
     cond = [left[k].eqNullSafe(renamed[f"__key_{i}"]) for i, k in enumerate(keys)]
     return left.join(renamed, cond, how), renamed
@@ -72,8 +73,8 @@ def fill_first_value(
     if not columns:
         return df
     fills = first_values(df, columns, keys, order)
-    joined, right = null_safe_join(df.drop(*columns), fills, keys)
-    return joined.select(*[right[c] if c in columns else F.col(c) for c in df.columns])
+    joined, _ = null_safe_join(df.drop(*columns), fills, keys)
+    return joined.select(*[named(c) for c in df.columns])
 
 
 def fill_by_prefix(

@@ -29,13 +29,14 @@ def stage_by_event(
 ) -> DataFrame:
     """Write the log's rows of ``events`` once, partitioned by event name; read them back.
 
+    Rows are grouped by event and date; adaptive execution splits large groups over several tasks.
     Later filters on one event read only that event's folder, so jobs over many events
     scan the source once instead of once per event.
     """
     path = f"{store.location}/{name}"
     (
         log.where(F.col("event_name").isin(list(events)))
-        .repartition("event_name", "event_date")
+        .hint("rebalance", "event_name", "event_date")
         .write.mode("errorifexists")
         .partitionBy("event_name")
         .parquet(path)

@@ -1,13 +1,13 @@
 """Raw layer jobs: build an event's wide table, and load later deliveries into it.
 
-build: scan -> event filter (pushed to Parquet) -> one projection -> rebalance by date (large
-dates split, small ones merged) -> files sorted by the clustering columns.
+build: scan -> event filter (pushed to Parquet) -> one projection -> ranges of date and clustering
+columns -> sorted files.
 
 load: the delivery's rows of the event, flattened the same way -> anti-join with the
 table's identity columns -> append. Existing rows are never changed. With
-``same_date_identity=True`` the date joins the match keys, which lets Spark prune the
-table's partitions to the delivery's dates (valid when an event's date follows from its
-timestamp, which the identity holds).
+``same_date_identity=True`` the date joins the match keys, and only the stored dates that the
+delivery has are read. The result is the same when an event's date follows from its timestamp;
+an event stored under another date only is inserted again.
 """
 
 from __future__ import annotations
@@ -15,13 +15,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventwide.operators.flatten import flatten_event
 from eventwide.operators.joins import anti_join_new_events
 from eventwide.operators.manifest import ParamColumn
-from eventwide.plans.tables import TableStore, append_by_name, create_table
+from eventwide.plans.staging import path_exists, stage_once
+from eventwide.plans.tables import TableStore, append_by_name, create_table, table_suffix
 from eventwide.spec import IDENTITY, RAW_CLUSTER, LoaderSpec
 
 # Last sort key within a file: rows of one clustering key are written in time order.
@@ -30,9 +31,12 @@ RAW_TIEBREAK = ("event_timestamp",)
 
 @dataclass(frozen=True)
 class LoadResult:
+    """Rows before and inserted, and the dates (ISO) that gained rows."""
+
     table: str
     rows_before: int
     rows_inserted: int
+    dates: tuple[str, ...] = ()
 
     @property
     def rows_after(self) -> int:
@@ -62,6 +66,13 @@ def build_raw_table(
     return table
 
 
+def _on_dates_of(rows: DataFrame) -> Column:
+    """Condition on ``event_date``: one of the dates that ``rows`` has. It prunes partitions."""
+    dates = [r.event_date for r in rows.select("event_date").distinct().collect()]
+    known = F.col("event_date").isin([d for d in dates if d is not None])
+    return known | F.col("event_date").isNull() if None in dates else known
+
+
 def new_raw_rows(
     store: TableStore,
     table: str,
@@ -86,6 +97,8 @@ def new_raw_rows(
     in_range = F.col("event_timestamp").between(bounds.lo, bounds.hi) if bounds.lo is not None else F.lit(False)
     if null_safe:
         in_range = in_range | F.col("event_timestamp").isNull()
+    if same_date_identity:
+        in_range = in_range & _on_dates_of(incoming)
     return anti_join_new_events(incoming, stored.where(in_range), keys, null_safe)
 
 
@@ -99,21 +112,37 @@ def load_raw_incremental(
     null_safe: bool = False,
     same_date_identity: bool = False,
     count: bool = False,
+    delivery_id: str | None = None,
 ) -> LoadResult | None:
     """Insert-only merge of a delivery into an event's raw table.
 
     A delivered row is appended when no stored row has its identity; repeats within the
     delivery are all appended. With ``count=True`` the inserted rows are staged once, so
     they can be counted and appended without computing them twice.
+
+    ``delivery_id`` names the delivery, so that a load that stopped halfway can be run again: its new
+    rows are kept below the store's folder, and a rerun appends those copies that the table lacks.
+    This needs ``null_safe``, as only then no older row can equal a new one.
     """
+    if delivery_id is not None and not null_safe:
+        raise ValueError("a delivery_id needs null_safe=True")
     if event_name in spec.excluded_events:
         raise ValueError(f"event {event_name!r} is excluded from the raw layer")
     fresh = new_raw_rows(store, table, delivery, event_name, spec, columns, null_safe, same_date_identity)
+    if delivery_id is not None:
+        path = f"{store.location}/loads/{table_suffix(event_name)}/{table_suffix(delivery_id)}"
+        again = path_exists(store.spark, f"{path}/_SUCCESS")
+        incoming = fresh
+        fresh = stage_once(store.spark, path, lambda: incoming)
+        if again:
+            stored = store.read(table, fresh.columns)
+            fresh = fresh.exceptAll(stored.where(_on_dates_of(fresh))).checkpoint(eager=True)
     if not count:
         append_by_name(fresh, table, RAW_CLUSTER, RAW_TIEBREAK)
         return None
     before = store.read(table).count()
     staged = fresh.checkpoint(eager=True)
-    inserted = staged.count()
+    per_date = staged.groupBy("event_date").count().collect()
     append_by_name(staged, table, RAW_CLUSTER, RAW_TIEBREAK)
-    return LoadResult(table, before, inserted)
+    dates = sorted(r.event_date.isoformat() for r in per_date if r.event_date is not None)
+    return LoadResult(table, before, sum(r["count"] for r in per_date), tuple(dates))

@@ -5,7 +5,7 @@ or not yet hold a late delivery). Per event:
 
 scan -> event filter -> projection of the needed columns -> first-value fill per user-day
 (partial aggregate + equi-join) -> partial aggregate -> shuffle by dimensions -> final
-aggregate -> rebalance by date -> files sorted by the clustering columns -> write.
+aggregate -> ranges of date and clustering columns -> files sorted by the clustering columns -> write.
 
 Days are independent: the date is in both the user-day and the grouping. A refresh
 therefore recomputes whole dates from the log's rows of those dates and replaces them.
@@ -29,6 +29,7 @@ from eventwide.operators.fill import fill_first_value
 from eventwide.operators.flatten import flatten_event
 from eventwide.operators.manifest import ParamColumn
 from eventwide.plans.tables import TableStore, create_table, replace_dates
+from eventwide.session import named
 from eventwide.spec import REPORT_CLUSTER, USER_DAY, LoaderSpec
 
 
@@ -64,12 +65,12 @@ def report_from_flat(flat: DataFrame, plan: ReportPlan) -> DataFrame:
     join) and then aggregated.
     """
     needed = list(dict.fromkeys([*USER_DAY, "ts", *plan.inputs]))
-    rows = flat.select(*needed)
+    rows = flat.select(*[named(c) for c in needed])
     merged = aggregate_report_by_user_day(rows, plan, USER_DAY, "ts")
     if merged is not None:
         return merged
     filled = fill_first_value(rows, plan.fill_columns, USER_DAY, "ts")
-    return aggregate_report(filled, plan).select(*plan.output_columns)
+    return aggregate_report(filled, plan)
 
 
 def build_report(
@@ -85,6 +86,28 @@ def build_report(
     return table
 
 
+def build_report_from_raw(
+    store: TableStore, event_name: str, spec: LoaderSpec, columns: Sequence[ParamColumn]
+) -> str:
+    """Create the report table of one event from its raw table, which holds all of its rows."""
+    table = store.name("report", event_name)
+    stored = store.read(store.name("raw", event_name))
+    create_table(report_from_flat(stored, report_plan(event_name, spec, columns)), table, REPORT_CLUSTER)
+    return table
+
+
+def refresh_report_from_raw(
+    store: TableStore, event_name: str, spec: LoaderSpec, columns: Sequence[ParamColumn], dates: Iterable[date | str]
+) -> None:
+    """Replace the given dates of a report with rows recomputed from the event's raw table."""
+    dates = list(dates)
+    if not dates:
+        return
+    stored = only_dates(store.read(store.name("raw", event_name)), dates)
+    fresh = report_from_flat(stored, report_plan(event_name, spec, columns)).checkpoint(eager=True)
+    replace_dates(fresh, store.name("report", event_name), dates, REPORT_CLUSTER)
+
+
 def refresh_report(
     store: TableStore,
     table: str,

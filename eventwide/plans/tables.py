@@ -8,28 +8,45 @@ are ordered within each date by the table's clustering columns.
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventwide.session import quote_identifier, run_folder
+from eventwide.session import named, quote_identifier, run_folder
 
 PARTITION = "event_date"
 
 
+def table_suffix(event_name: str) -> str:
+    """The event's part of a table name: different for different events, and always a valid name.
+
+    Table names ignore case and allow letters, digits and underscores only. An event name with
+    anything else gets a digest of it at the end.
+    """
+    if re.fullmatch(r"[a-z0-9_]+", event_name):
+        return event_name
+    plain = re.sub(r"[^a-z0-9_]", "_", event_name.lower())
+    return f"{plain}_{hashlib.sha256(event_name.encode()).hexdigest()[:12]}"
+
+
 class TableStore:
-    """A database of date-partitioned tables, located in one folder."""
+    """A database of date-partitioned tables, located in one folder.
 
-    def __init__(self, spark: SparkSession, database: str, location: str):
+    An existing database keeps its folder; a new one without ``location`` lies in the warehouse.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
-        self.location = location
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quote_identifier(database)} "
-            f"LOCATION '{location.replace(chr(39), chr(92) + chr(39))}'"
-        )
+        create = f"CREATE DATABASE IF NOT EXISTS {quote_identifier(database)}"
+        if location is not None:
+            create += f" LOCATION '{location.replace(chr(39), chr(92) + chr(39))}'"
+        spark.sql(create)
+        self.location = spark.catalog.getDatabase(database).locationUri.rstrip("/")
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "tables") -> TableStore:
@@ -40,7 +57,7 @@ class TableStore:
 
     def name(self, layer: str, event_name: str) -> str:
         """Qualified name of an event's table in a layer (``raw``, ``report``, ...)."""
-        return f"{quote_identifier(self.database)}.{quote_identifier(f'{layer}_{event_name}')}"
+        return f"{quote_identifier(self.database)}.{quote_identifier(f'{layer}_{table_suffix(event_name)}')}"
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(table)
@@ -53,22 +70,19 @@ class TableStore:
         """
         self.spark.catalog.refreshTable(table)
         df = self.spark.table(table)
-        return df.select(*columns) if columns else df
+        return df.select(*[named(c) for c in columns]) if columns else df
 
 
 def clustered(df: DataFrame, cluster_by: Sequence[str], tiebreak: Sequence[str] = ()) -> DataFrame:
-    """Group rows by date into evenly sized tasks, each sorted by the clustering columns.
-
-    The ``rebalance`` hint shuffles rows by date and lets adaptive execution split a large
-    date into several tasks (at map-output granularity, so even one hot user's rows spread)
-    and merge small ones, to about ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` each.
-    Unlike a global sort it needs no sampling pass over the input. Each task then sorts its
-    rows by date, the clustering columns that exist and ``tiebreak``, and writes one sorted
-    file per date it holds.
+    """Deal rows into tasks by ranges of date, clustering columns and ``tiebreak``, each sorted by them.
+
+    A large date is spread over several tasks whose files follow each other in clustering order, so
+    a reader that wants one value of a clustering column can skip most of them. With ``tiebreak``,
+    even one clustering value's rows may spread. ``spark.sql.shuffle.partitions`` bounds the number
+    of tasks; adaptive execution merges small ones.
     """
-    present = [c for c in cluster_by if c in df.columns]
-    extra = [c for c in tiebreak if c in df.columns and c not in present]
-    return df.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *present, *extra)
+    order = [named(c) for c in dict.fromkeys([PARTITION, *cluster_by, *tiebreak]) if c in df.columns]
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def create_table(
@@ -96,7 +110,7 @@ def align_to_table(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
         raise ValueError(f"columns not in {table}: {unknown}")
     return df.select(
         *[
-            F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+            named(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
             for f in target.fields
         ]
     )

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventwide.session import named
+
 CATALOG_DDL = "line_no bigint, event_name string, key string, value_type string"
 
 
@@ -18,19 +20,24 @@ def read_param_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_param_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read one catalog CSV file with a header naming ``event_name``; key and slot by position.
+    """Read one catalog CSV file: ``event_name`` by its header; of the others, first the key, then the slot.
 
-    ``line_no`` orders the rows as they stand in the file: it comes from
-    ``monotonically_increasing_id``, which grows with file position within one file. Only its
-    order is meaningful, which is all the jobs use ("the later line wins").
+    ``line_no`` is the record's number, with the header as 1. Text stays as it is, quoted line breaks
+    and empty text included; quotes within quoted text are doubled. One task reads the file from
+    start to end, since a quoted text may have line breaks, so the rows' ids count them in order.
     """
-    raw = spark.read.option("header", True).csv(path)
+    raw = (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .csv(path)
+    )
     others = [c for c in raw.columns if c != "event_name"]
     if "event_name" not in raw.columns or len(others) < 2:
         raise ValueError("catalog CSV needs an event_name column and two more columns")
     return raw.select(
-        F.monotonically_increasing_id().alias("line_no"),
+        (F.monotonically_increasing_id() + 2).alias("line_no"),
         F.col("event_name"),
-        F.col(others[0]).alias("key"),
-        F.col(others[1]).alias("value_type"),
+        named(others[0]).alias("key"),
+        named(others[1]).alias("value_type"),
     )

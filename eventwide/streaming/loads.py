@@ -25,20 +25,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventwide.operators.joins import with_identity
 from eventwide.operators.manifest import ParamColumn
-from eventwide.plans.raw import RAW_CLUSTER, load_raw_incremental, raw_rows
-from eventwide.plans.report import report_from_flat, report_plan
-from eventwide.plans.tables import TableStore, create_table, replace_dates
+from eventwide.plans.deliveries import ensure_raw_table, ensure_report_table
+from eventwide.plans.raw import load_raw_incremental
+from eventwide.plans.report import refresh_report_from_raw
+from eventwide.plans.tables import TableStore
 from eventwide.sources.event_log import EVENT_LOG_SCHEMA
-from eventwide.spec import IDENTITY, REPORT_CLUSTER, LoaderSpec
+from eventwide.spec import IDENTITY, LoaderSpec
 
 
-def read_event_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """The export as a stream: Parquet files landing in ``folder``, oldest first."""
-    return (
-        spark.readStream.schema(EVENT_LOG_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def read_event_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The export as a stream: Parquet files landing in ``folder``, oldest first.
+
+    Without ``files_per_batch``, one micro-batch takes all files that have landed.
+    """
+    source = spark.readStream.schema(EVENT_LOG_SCHEMA)
+    if files_per_batch is not None:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
+    return source.parquet(folder)
 
 
 def earliest_per_identity(rows: DataFrame) -> DataFrame:
@@ -55,32 +58,6 @@ def earliest_per_identity(rows: DataFrame) -> DataFrame:
     )
 
 
-def empty_log(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], EVENT_LOG_SCHEMA)
-
-
-def ensure_raw_table(
-    store: TableStore, event_name: str, spec: LoaderSpec, columns: Sequence[ParamColumn]
-) -> str:
-    """The event's raw table, created empty (with its full schema) when it does not exist."""
-    table = store.name("raw", event_name)
-    if not store.exists(table):
-        create_table(raw_rows(empty_log(store.spark), event_name, spec, columns), table, RAW_CLUSTER)
-    return table
-
-
-def ensure_report_table(
-    store: TableStore, event_name: str, spec: LoaderSpec, columns: Sequence[ParamColumn]
-) -> str:
-    """The event's report table, created empty when it does not exist."""
-    table = store.name("report", event_name)
-    if not store.exists(table):
-        plan = report_plan(event_name, spec, columns)
-        rows = report_from_flat(raw_rows(empty_log(store.spark), event_name, spec, columns), plan)
-        create_table(rows, table, REPORT_CLUSTER)
-    return table
-
-
 class RawLoadSink:
     """``foreachBatch`` sink: load each micro-batch into its events' raw tables, once per identity.
 
@@ -112,9 +89,10 @@ class RawLoadSink:
             touched = (
                 {
                     (r.event_name, r.event_date.isoformat())
-                    for r in (rows.where(F.col("event_name").isin(self.report_events))
-                        .select("event_name", "event_date")
-                        .distinct()).collect()
+                    for r in rows.where(F.col("event_name").isin(self.report_events))
+                    .select("event_name", "event_date")
+                    .distinct()
+                    .collect()
                 }
                 if self.report_events
                 else set()
@@ -127,8 +105,7 @@ class RawLoadSink:
 
             def refresh(event: str) -> None:
                 dates = sorted(d for e, d in touched if e == event)
-                if dates:
-                    self.refresh(event, dates)
+                refresh_report_from_raw(self.store, event, self.spec, self.manifest[event], dates)
 
             # Events write separate tables, so their jobs run concurrently.
             with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
@@ -137,14 +114,6 @@ class RawLoadSink:
         finally:
             rows.unpersist()
 
-    def refresh(self, event: str, dates: Sequence[str]) -> None:
-        """Replace report dates with rows recomputed from all stored rows of those dates."""
-        plan = report_plan(event, self.spec, self.manifest[event])
-        stored = self.store.read(self.tables[event])
-        stored = stored.where(F.col("event_date").isin([F.lit(d).cast("date") for d in dates]))
-        fresh = report_from_flat(stored, plan).checkpoint(eager=True)
-        replace_dates(fresh, self.reports[event], dates, REPORT_CLUSTER)
-
 
 def run_raw_stream(
     source: DataFrame,

@@ -87,3 +87,23 @@ def test_one_file_with_a_renamed_column_stops_a_report(spark, small_dir, tmp_pat
     log.limit(5).withColumnRenamed("user_pseudo_id", "user_id").write.mode("append").parquet(f"{tmp_path}/event_log.parquet")
     with pytest.raises(SchemaMismatch, match="user_id"):
         build_report_purchase(spark, str(tmp_path))
+
+
+def test_measures_read_the_filled_values(spark):
+    measures = (
+        Measure("country", "known", "count"),
+        Measure("country", "countries", "count", True),
+        Measure("n", "n_sum", "sum", False, "int64"),
+        Measure("n", "n_avg", "avg", False, "int64"),
+    )
+    spec = spec_for(
+        fill_columns=("country", "n"),
+        measure_only_columns=("user_pseudo_id", "country", "n"),
+        reports=(ReportSpec("e", measures=measures),),
+    )
+    rows = [
+        event("e", minute=i, user="a", country=c, params=[param("n", s=n)])
+        for i, (c, n) in enumerate([(None, "4"), ("FR", "5"), ("DE", "6")])
+    ]
+    got = run(spark, rows, spec, [("e", "n", "string_value")]).collect()
+    assert [(r.e_times, r.known, r.countries, r.n_sum, r.n_avg) for r in got] == [(3, 3, 1, 12, 4.0)]

@@ -1,10 +1,13 @@
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from eventwide.operators.manifest import collect_manifest, column_manifest
-from eventwide.plans.raw import build_raw_table, load_raw_incremental
+from eventwide.plans.deliveries import load_delivery
+from eventwide.plans.fanout import fan_out_events, stage_by_event
+from eventwide.plans.raw import build_raw_table, load_raw_incremental, new_raw_rows
 from eventwide.plans.report import build_report, refresh_report
-from eventwide.plans.tables import TableStore
+from eventwide.plans.tables import TableStore, append_by_name, drop_dates
 from eventwide.spec import LoaderSpec, ReportSpec
 from tests.rows import catalog, event, log, param
 
@@ -82,7 +85,6 @@ def test_refresh_leaves_other_dates_unchanged(spark, cols):
 def test_fan_out_fails_before_writing_on_a_measure_named_like_a_dimension(spark, cols):
     import os
 
-    from eventwide.plans.fanout import fan_out_events
     from eventwide.spec import Measure
 
     spec = LoaderSpec(
@@ -98,3 +100,81 @@ def test_fan_out_fails_before_writing_on_a_measure_named_like_a_dimension(spark,
         fan_out_events(store, rows, spec, {"e": cols}, rows.select("event_name"))
     assert not os.path.exists(f"{store.location.removeprefix('file:')}/staged_log")
     assert spark.catalog.listTables(store.database) == []
+
+
+def test_a_load_that_stopped_halfway_adds_only_what_is_missing(spark, cols):
+    store = TableStore.fresh(spark)
+    table = build_raw_table(store, log(spark, [keyed(micros=1)]), "e", SPEC, cols)
+    batch = log(spark, [keyed(micros=1), keyed(micros=5), keyed(micros=5)])
+    load = dict(null_safe=True, count=True, delivery_id="day 2")
+    assert load_raw_incremental(store, table, batch, "e", SPEC, cols, **load).rows_inserted == 2
+    # As if the first attempt had stored only one of the two equal rows.
+    stored = store.read(table).dropDuplicates().checkpoint()
+    drop_dates(spark, table, ["2026-09-01"])
+    append_by_name(stored, table)
+    assert load_raw_incremental(store, table, batch, "e", SPEC, cols, **load).rows_inserted == 1
+    assert load_raw_incremental(store, table, batch, "e", SPEC, cols, **load).rows_inserted == 0
+    assert sorted(r.event_timestamp for r in store.read(table).collect()) == [1, 5, 5]
+
+
+def test_a_load_within_dates_reads_only_the_dates_of_the_delivery(spark, cols):
+    store = TableStore.fresh(spark)
+    table = build_raw_table(store, log(spark, [keyed(day=d, micros=d) for d in (1, 2, 3)]), "e", SPEC, cols)
+    batch = log(spark, [keyed(day=2, micros=2), keyed(day=2, micros=9)])
+    fresh = new_raw_rows(store, table, batch, "e", SPEC, cols, same_date_identity=True)
+    assert [r.event_timestamp for r in fresh.collect()] == [9]
+    scans = [x for x in fresh._jdf.queryExecution().executedPlan().toString().splitlines() if "PartitionFilters" in x]
+    assert any("2026-09-02" in x.split("PartitionFilters")[1].split("]")[0] for x in scans)
+
+
+def test_files_of_a_large_date_follow_each_other_in_clustering_order(spark, cols):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store = TableStore.fresh(spark)
+        rows = log(spark, [keyed(user=f"U{i % 50:02}", micros=i) for i in range(400)])
+        table = build_raw_table(store, rows, "e", SPEC, cols)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = store.read(table).groupBy(F.input_file_name().alias("f")).agg(
+        F.min("user_pseudo_id").alias("first"), F.max("user_pseudo_id").alias("last")
+    )
+    spans = sorted((r.first, r.last) for r in files.collect())
+    assert len(spans) > 2
+    assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_any_event_name_and_key_gets_tables_that_can_be_loaded(spark):
+    names = ["level-up", "Open", "open"]
+    spec = LoaderSpec(
+        allowed_params=("ad.unit",),
+        context_paths=("app_info.id", "geo.country"),
+        fill_columns=("country",),
+        measure_only_columns=("user_pseudo_id",),
+        reports=tuple(ReportSpec(n) for n in names),
+    )
+    listed = catalog(spark, [(n, "ad.unit", "string_value") for n in names])
+    manifest = collect_manifest(column_manifest(listed, spec))
+    rows = log(spark, [event(n, params=[param("ad.unit", s=n)]) for n in names])
+    store = TableStore.fresh(spark)
+    made = fan_out_events(store, rows, spec, manifest, rows.select("event_name"))
+    assert sorted(map(tuple, made.collect())) == sorted((n, layer, 1) for n in names for layer in ("raw", "report"))
+    more = log(spark, [event(n, day=2, country="FR", params=[param("ad.unit", s="x")]) for n in names])
+    results = load_delivery(store, more, spec, manifest, names)
+    assert {n: (r.rows_inserted, r.dates) for n, r in results.items()} == {n: (1, ("2026-09-02",)) for n in names}
+    for n in names:
+        got = store.read(store.name("report", n)).collect()
+        assert sorted((r.event_date.day, r["ad.unit"], r.country, r[f"{n}_times"]) for r in got) == [
+            (1, n, "US", 1),
+            (2, "x", "FR", 1),
+        ]
+
+
+def test_a_large_date_is_staged_in_several_files(spark):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    try:
+        rows = log(spark, [event("e", minute=i % 600, user=f"user {i}") for i in range(2000)]).repartition(8)
+        staged = stage_by_event(TableStore.fresh(spark), rows, ["e"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert staged.count() == 2000
+    assert staged.select(F.input_file_name()).distinct().count() > 1
