@@ -45,13 +45,14 @@ def load_daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     inp.require_valid_logs()
     store = TableStore.fresh(spark, "deliveries")
     events = _raw_events(inp)
-    load_delivery(store, inp.log, inp.spec, inp.manifest, events)
+    batch = stage_by_event(store, inp.batch, events, "staged_batch")
+    load_delivery(store, stage_by_event(store, inp.log, events), inp.spec, inp.manifest, events)
     arrived = F.col("received_at").cast("date")
     counts = inp.batch.groupBy(arrived.alias("day"), "event_name").count().where("day is not null").collect()
     delivered = {(r.day, r.event_name): r["count"] for r in counts}
     rows = []
     for day in sorted({r.day for r in counts}):
-        results = load_delivery(store, inp.batch.where(arrived == F.lit(day)), inp.spec, inp.manifest, events)
+        results = load_delivery(store, batch.where(arrived == F.lit(day)), inp.spec, inp.manifest, events)
         for event, r in results.items():
             refreshed = len(r.dates) if inp.spec.report(event) else 0
             rows.append((day, event, delivered.get((day, event), 0), r.rows_inserted, r.rows_after, refreshed))
