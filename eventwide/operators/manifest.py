@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from eventwide.functions.params import snake_case_col
 from eventwide.spec import LoaderSpec
 
-MANIFEST_COLUMNS = ("event_name", "position", "key", "value_type", "column_name", "column_type")
 
 
 @dataclass(frozen=True)

@@ -48,7 +48,6 @@ EVENT_LOG_SCHEMA = _struct(
     ),
     ("received_at", T.TimestampNTZType()),
 )
-EVENT_LOG_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_LOG_SCHEMA.fields)
 
 
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:
