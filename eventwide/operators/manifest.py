@@ -28,7 +28,6 @@ from eventwide.functions.params import snake_case_col
 from eventwide.spec import LoaderSpec
 
 
-
 @dataclass(frozen=True)
 class ParamColumn:
     """One parameter column of an event's wide table."""
