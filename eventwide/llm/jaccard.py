@@ -34,6 +34,8 @@ from eventwide.llm.staging import broadcast_when_small, written
 
 # Shingles of one block; two blocks of sets (8 bytes a shingle) fit a small executor's task.
 BLOCK_SHINGLES = 1_000_000
+# Shingles that more than one in so many rows have get their pivots by aggregation instead of a window.
+FREQUENT = 5_000
 
 
 def _shares(threshold: float) -> tuple[float, float, float]:
@@ -152,16 +154,35 @@ def _links_of_block(threshold: float):
     return run
 
 
+def _with_pivots(rows: DataFrame) -> DataFrame:
+    """``(set_id, pivot, last)``: the smallest and the largest set that has the shingle of each row.
+
+    A window puts all rows of a shingle into one task. Shingles of passages that very many texts
+    share are therefore found first and reduced before the shuffle; there are fewer than ``FREQUENT``.
+    """
+    top = rows.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(shingle, {FREQUENT}, {8 * FREQUENT})").alias("top")).first()
+    frequent = [t["item"] for t in top.top or [] if t["count"] * FREQUENT > top.n]
+    is_frequent = F.col("shingle").isin(frequent)
+    by_shingle = Window.partitionBy("shingle")
+    pivot, last = F.min("set_id"), F.max("set_id")
+    others = rows.where(~is_frequent).select(
+        "set_id", pivot.over(by_shingle).alias("pivot"), last.over(by_shingle).alias("last")
+    )
+    if not frequent:
+        return others
+    shared = rows.where(is_frequent)
+    ends = shared.groupBy("shingle").agg(pivot.alias("pivot"), last.alias("last"))
+    return others.union(shared.join(F.broadcast(ends), "shingle").select("set_id", "pivot", "last"))
+
+
 def _regions(signatures: DataFrame, threshold: float) -> DataFrame:
     """``(pivot, set_id, n_shingles)``: the regions in which each set has to be compared."""
     _, shared, spared = _shares(threshold)
-    by_shingle = Window.partitionBy("shingle")
     by_set = Window.partitionBy("set_id")
     size = signatures.where("lowest is not null").groupBy("set_id").agg(F.max("n_shingles").alias("n_shingles"))
+    rows = signatures.where("lowest is not null").select("set_id", F.explode("lowest").alias("shingle"))
     met = (
-        signatures.where("lowest is not null")
-        .select("set_id", F.explode("lowest").alias("shingle"))
-        .select("set_id", F.min("set_id").over(by_shingle).alias("pivot"), F.max("set_id").over(by_shingle).alias("last"))
+        _with_pivots(rows)
         .where("pivot <> last")
         .groupBy("set_id", "pivot")
         .agg(F.count("*").alias("n"))

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from eventwide.llm import jaccard
 from eventwide.llm.jaccard import near_duplicate_groups
 
 WORDS = [a + b for a in ("ba", "ke", "li", "mo", "nu", "re") for b in ("d", "st", "rn", "ll", "x")]
@@ -45,8 +46,9 @@ def corpus(seed):
     return list(zip(ids, texts))
 
 
-@pytest.mark.parametrize("seed, block", [(1, 1_000_000), (2, 1_000_000), (3, 3_000)])
-def test_groups_equal_those_of_all_pairs(spark, seed, block):
+@pytest.mark.parametrize("seed, block, frequent", [(1, 1_000_000, 1), (2, 1_000_000, 200), (3, 3_000, 5_000)])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, seed, block, frequent):
+    monkeypatch.setattr(jaccard, "FREQUENT", frequent)
     rows = corpus(seed)
     docs = spark.createDataFrame(
         [(i, t, "x", None) for i, t in rows], "doc_id long, text string, set_id string, component_id long"
