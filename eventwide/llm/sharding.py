@@ -17,18 +17,22 @@ from eventwide.llm.staging import written
 ROUNDS = 4
 # A numbering's buckets for each key: by text, and more of them for the rows of texts with many copies.
 _TEXT_BUCKETS, _DOCUMENT_BUCKETS = 64, 8
+# Rows of one bucket; where a key has more, it gets more buckets.
+BUCKET_ROWS = 1_000_000
 
 
-def numbered(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Number the rows of each ``key`` from 0 without gaps, equal texts one after another.
+def numbered(df: DataFrame, key: str, name: str, rows: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Number the rows of each ``key`` (about ``rows`` each) from 0 without gaps, equal texts together.
 
     ``df`` has ``text_id``, ``doc_id`` and ``many``: whether the text has so many copies that they are
     spread over several buckets; these come last. Each bucket is numbered by itself, then moved up by
     the rows of the buckets before it.
     """
+    more = -(-rows // bucket_rows)
+    of_text, of_document = max(_TEXT_BUCKETS, more), max(_DOCUMENT_BUCKETS, more)
     bucket = F.expr(
-        f"cast(if(many, 1 + pmod(xxhash64(doc_id), {_DOCUMENT_BUCKETS}), 0) * {_TEXT_BUCKETS}"
-        f" + pmod(text_id, {_TEXT_BUCKETS}) as int)"
+        f"if(many, {of_text} + pmod(xxhash64(doc_id), {of_document}) * {_TEXT_BUCKETS}"
+        f" + pmod(text_id, {_TEXT_BUCKETS}), pmod(text_id, {of_text}))"
     )
     df = df.withColumn("bucket", bucket)
     before = Window.partitionBy(key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -37,7 +41,7 @@ def numbered(df: DataFrame, key: str, name: str) -> DataFrame:
         .select(key, "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     )
     within = F.row_number().over(Window.partitionBy(key, "bucket").orderBy("text_id", "doc_id")) - 1
-    # At most as many rows as buckets: 576 for each key.
+    # At most as many rows as buckets: a few hundred for each key, or one for every 15,000 rows.
     return df.withColumn("within", within).join(F.broadcast(starts), [key, "bucket"]).withColumn(
         name, F.col("start") + F.col("within")
     ).drop("bucket", "within", "start")
@@ -73,7 +77,9 @@ def _propagated(linked: DataFrame, room: int, shards: int) -> DataFrame:
     )
 
 
-def assign_shards(docs: DataFrame, shards: int = 24, rounds: int = ROUNDS) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int = 24, rounds: int = ROUNDS, bucket_rows: int = BUCKET_ROWS
+) -> DataFrame:
     """Put every row of ``docs(doc_id, text)`` into one of ``shards`` shards.
 
     Row counts differ by one at most. Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 8),
@@ -102,14 +108,14 @@ def assign_shards(docs: DataFrame, shards: int = 24, rounds: int = ROUNDS) -> Da
     for _ in range(rounds):
         linked = _propagated(linked, room, shards)
     size_of = F.lit(room) + F.when(F.col("shard") < total % shards, 1).otherwise(0)
-    linked = written(numbered(linked, "shard", "slot").withColumn("fits", F.col("slot") < size_of), "linked")
+    linked = written(numbered(linked, "shard", "slot", room, bucket_rows).withColumn("fits", F.col("slot") < size_of), "linked")
     kept = linked.where("fits").select("doc_id", "size", "text_crc32", "shard", "slot")
     taken = {r.shard: r.n for r in kept.groupBy("shard").agg(F.count("*").alias("n")).collect()}
     # The others fill what is left of each shard, in the order of their numbers.
     single = _with_text_facts(rows, copies, "left_anti").withColumn("many", F.lit(False))
     columns = [*rows.columns, "many"]
     others = single.select(columns).union(linked.where("not fits").select(columns))
-    others = numbered(others.withColumn("all", F.lit(0)), "all", "number")
+    others = numbered(others.withColumn("all", F.lit(0)), "all", "number", total, bucket_rows)
     shard, slot, start = F.lit(None).cast("int"), F.lit(None).cast("bigint"), 0
     for s in range(shards):
         used = taken.get(s, 0)

@@ -9,11 +9,11 @@ from eventwide.llm.sharding import assign_shards
 SCHEMA = "doc_id long, text string, shard string"
 
 
-@pytest.mark.parametrize("copies", [30, 400])
-def test_even_shards_and_whole_groups(spark, copies):
+@pytest.mark.parametrize("copies, bucket_rows", [(30, 1_000_000), (400, 1_000_000), (400, 5)])
+def test_even_shards_and_whole_groups(spark, copies, bucket_rows):
     rows = [(i, f"text {i // 3 if i < 150 else i}", "x") for i in range(700)]
     rows += [(1000 + i, "hot", "x") for i in range(copies)] + [(9000, None, "x"), (9001, "", "x"), (7, "text 2", "x")]
-    got = assign_shards(spark.createDataFrame(rows, SCHEMA), 10).collect()
+    got = assign_shards(spark.createDataFrame(rows, SCHEMA), 10, bucket_rows=bucket_rows).collect()
     assert len(got) == len(rows)
     slots, of_text = defaultdict(list), defaultdict(set)
     texts = {i: t or "" for i, t, _ in rows}
