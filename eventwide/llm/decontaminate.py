@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventwide.llm.staging import broadcast_when_small, written
+from eventwide.llm.staging import BROADCAST_ROWS, broadcast_when_small, written
 
 WIDTH = 5
 BLOCKS = 16
@@ -90,9 +90,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: fl
         "places",
     )
     by_doc = places.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "n_words")).alias("places"))
+    # The number of places, not of documents, bounds what is sent to the executors.
+    by_doc = F.broadcast(by_doc) if places.count() <= BROADCAST_ROWS else by_doc
     windows = written(
         docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-        .join(broadcast_when_small(by_doc, 200_000), "doc_id")
+        .join(by_doc, "doc_id")
         .select("doc_id", word_array(F.col("text")).alias("all"), F.explode("places").alias("place"))
         .select("doc_id", "place.*", F.expr("slice(all, place.first_word + 1, place.n_words)").alias("words"))
         .withColumn("window", F.xxhash64("words")),
