@@ -160,3 +160,30 @@ def replace_dates(
     drop_dates(spark, table, dates)
     rows = df.where(F.col(PARTITION).isin([F.lit(d).cast("date") for d in dates]))
     append_by_name(rows, table, cluster_by)
+
+
+def overwrite_dates(
+    df: DataFrame,
+    table: str,
+    dates: Iterable[date | str],
+    cluster_by: Sequence[str] = (),
+    tiebreak: Sequence[str] = (),
+) -> None:
+    """Put ``df``'s rows in place of the given dates' rows; ``df`` may read the table itself.
+
+    The new rows are complete before a stored file goes: a date's old files are removed only when
+    its new ones are committed. Dates without rows in ``df`` end up empty.
+    """
+    dates = {d if isinstance(d, str) else d.isoformat() for d in dates}
+    if not dates:
+        return
+    rows = df.checkpoint(eager=True)
+    left = {r[PARTITION].isoformat() for r in rows.select(PARTITION).distinct().collect()}
+    if not left <= dates:
+        raise ValueError(f"rows of other dates for {table}: {sorted(left - dates)}")
+    if left:
+        aligned = align_to_table(df.sparkSession, clustered(rows, cluster_by, tiebreak), table)
+        df.sparkSession.sql(
+            f"INSERT OVERWRITE {table} WITH ('partitionOverwriteMode' = 'dynamic') SELECT * FROM {{rows}}", rows=aligned
+        )
+    drop_dates(df.sparkSession, table, dates - left)
