@@ -28,7 +28,10 @@ def load_tables(spark: SparkSession, data_dir: str, store: TableStore) -> DataFr
     """
     inp = Inputs(spark, data_dir)
     inp.require_valid_logs(("event_log",))
-    results = load_delivery(store, inp.log, inp.spec, inp.manifest, _raw_events(inp))
+    events = _raw_events(inp)
+    # Staged apart from the store, whose folder outlives this run.
+    delivery = stage_by_event(TableStore.fresh(spark, "delivery"), inp.log, events)
+    results = load_delivery(store, delivery, inp.spec, inp.manifest, events)
     rows = [
         (event, r.rows_before, r.rows_inserted, r.rows_after, len(r.dates) if inp.spec.report(event) else 0)
         for event, r in results.items()

@@ -1,9 +1,10 @@
 """The daily incremental run: merge a delivery into every raw table, refresh every report.
 
 For each catalogued event that is not excluded, the delivery's new rows (by event identity)
-are appended to its raw table. For each report event, the dates the new rows fall on are
-recomputed from the log merged with those rows, and replaced in its report. Events are
-independent, so their jobs run concurrently.
+are appended to its raw table. For each report event, the dates the new rows fall on are then
+recomputed from that table, and replaced in its report; an event without a raw table has them
+recomputed from the log merged with its new rows. Events are independent, so their jobs run
+concurrently.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from eventwide.operators.joins import anti_join_new_events, identity_of_log, with_identity
 from eventwide.operators.manifest import ParamColumn
 from eventwide.plans.raw import load_raw_incremental
-from eventwide.plans.report import refresh_report
+from eventwide.plans.report import refresh_report, refresh_report_from_raw
 from eventwide.plans.tables import TableStore
 from eventwide.spec import IDENTITY, LoaderSpec
 
@@ -43,24 +44,28 @@ def incremental_run(
     Returns (event_name, layer, rows_before, rows_after) per table.
     """
 
-    def raw(event: str) -> tuple[str, str, int, int]:
-        result = load_raw_incremental(
-            store, store.name("raw", event), delivery, event, spec, manifest[event], count=True
-        )
-        return event, "raw", result.rows_before, result.rows_after
+    def load(event: str) -> list[tuple[str, str, int, int]]:
+        columns, changes = manifest[event], []
+        in_raw = event not in spec.excluded_events
+        if in_raw:
+            result = load_raw_incremental(
+                store, store.name("raw", event), delivery, event, spec, columns, count=True
+            )
+            changes.append((event, "raw", result.rows_before, result.rows_after))
+        if spec.report(event) is not None:
+            table = store.name("report", event)
+            before = store.read(table).count()
+            if in_raw:
+                refresh_report_from_raw(store, event, spec, columns, result.dates)
+            else:
+                fresh = new_log_rows(log, delivery, event).checkpoint(eager=True)
+                dates = sorted(r.event_date.isoformat() for r in fresh.select("event_date").distinct().collect())
+                refresh_report(store, table, log.unionByName(fresh), event, spec, columns, dates)
+            changes.append((event, "report", before, store.read(table).count()))
+        return changes
 
-    def report(event: str) -> tuple[str, str, int, int]:
-        table = store.name("report", event)
-        before = store.read(table).count()
-        fresh = new_log_rows(log, delivery, event).checkpoint(eager=True)
-        dates = sorted(r.event_date.isoformat() for r in fresh.select("event_date").distinct().collect())
-        refresh_report(store, table, log.unionByName(fresh), event, spec, manifest[event], dates)
-        return event, "report", before, store.read(table).count()
-
-    tasks = [(raw, e) for e in sorted(manifest) if e not in spec.excluded_events]
-    tasks += [(report, e) for e in spec.report_events if e in manifest]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        rows = list(pool.map(lambda t: t[0](t[1]), tasks))
+        rows = [row for changes in pool.map(load, sorted(manifest)) for row in changes]
     return log.sparkSession.createDataFrame(
         rows, "event_name string, layer string, rows_before bigint, rows_after bigint"
     )
