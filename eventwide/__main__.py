@@ -20,14 +20,14 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from eventwide.jobs import catalog, deliveries, profiles, quality, raw, reports
+from eventwide.jobs import catalog, deliveries, profiles, quality, raw, reports, upkeep
 from eventwide.plans.tables import TableStore
 
 
 def available_jobs() -> dict:
     """Every job function of ``eventwide.jobs``, by name."""
     out = {}
-    for module in (catalog, deliveries, profiles, quality, raw, reports):
+    for module in (catalog, deliveries, profiles, quality, raw, reports, upkeep):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"] and set(params[2:]) <= {"store"}:
