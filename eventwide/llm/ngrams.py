@@ -1,117 +1,111 @@
 """Language-model scores of texts by a weighted backoff automaton over words.
 
-The states are a root and one state for each of the ``STATES`` most frequent words: the last such
-word of the text so far. A state's own arcs carry the smoothed counts of the frequent words that
-followed it. For every other token its failure arc leads, at a cost, to the root, whose arcs carry
-the smoothed counts of all words. One traversal from left to right carries the state and adds up the
-logarithms. All words that training never saw are one event, ``unknown``, which gets the probability
-that smoothing takes from the others; so each state's probabilities sum to 1.
-
-Word counts grow with the corpus, so they never go to one machine as a whole: documents are dealt
-into chunks, and each chunk gets the counts of its own words by a join.
+Every word that training saw is a state, and so is the end of a text, which comes before the first
+word of the next. A state's own arcs carry the smoothed counts of the tokens that followed it. For
+every other token its failure arc leads, at a cost, to the root, whose arcs carry the smoothed counts
+of all tokens. One traversal from left to right adds up the logarithms. All words that training never
+saw are one event, ``unknown``, which gets the probability that smoothing takes from the others, and
+the root is the state after them; so each state's probabilities sum to 1.
+
+The automaton grows with the corpus, so it never goes to one machine as a whole: its counts are a
+table, documents are dealt into chunks, and each chunk gets the counts of its own words and pairs by
+a join. Tokens and pairs are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventwide.llm.shingles import words
 from eventwide.llm.staging import written
 
-# Words with a state of their own. The square of this bounds the arcs that executors hold (17 MB).
-STATES = 2048
-# Text bytes that one task scores at a time.
+# Text bytes that one task counts or scores at a time.
 CHUNK_BYTES = 24_000_000
 # The token after the last word. White space, so it never equals a word.
 END = b"\n"
-
-
-@dataclass(frozen=True)
-class Automaton:
-    """``arcs[state, word]`` are the states' own probabilities, ``failure[state]`` the rest."""
-
-    word_state: dict[bytes, int]
-    arcs: np.ndarray
-    failure: np.ndarray
+# In a pair, the id that stands for any token.
+ANY = 0
 
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """Token counts (a table of ``word``, ``n``), their sum and number, discounts, automaton.
-
-    ``discounts[c]`` is what smoothing takes from a count of ``c``; the last entry holds for all
-    higher counts. ``unknown`` is the probability of the words never seen.
+    """The counts, the number of tokens and of different ones, and what smoothing takes.
+
+    ``counts`` has ``before``, ``word`` (ids of two tokens in a row) and ``n``, how often they occur.
+    Where ``before`` is ``ANY``, ``n`` is how often the word occurs at all; where ``word`` is ``ANY``,
+    it is the sum that smoothing takes from the pairs that start with ``before``.
+    ``discounts[c]`` is what smoothing takes from a token's count of ``c``, ``pair_discounts[c]`` from
+    a pair's; the last entry holds for all higher counts. ``unknown`` is the probability of the words
+    never seen.
     """
 
     counts: DataFrame
     n_tokens: int
     n_types: int
     discounts: np.ndarray
+    pair_discounts: np.ndarray
     unknown: float
-    automaton: Automaton
-
-
-def _tokens(batch: pa.RecordBatch) -> Iterator[list[bytes]]:
-    for text in batch.column(0):
-        yield [*words(text.as_py()), END]
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts, passed on whenever a task holds many words."""
+def _coded(texts: Iterable[pa.StringScalar]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens of the texts as numbers.
 
-    def rows():
-        columns = [pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, names=["word", "n"])
-
-    found = Counter()
+    Returns the ids of the different tokens in ascending order, each token's place among them, each
+    token's pair with the one before it (``place before * number of ids + place``), and the texts'
+    numbers of tokens. The ids and the set of pairs don't depend on the order of the texts' words.
+    """
+    codes: defaultdict[bytes, int] = defaultdict()
+    codes.default_factory = codes.__len__
+    found = []
+    for text in texts:
+        tokens = [*words(text.as_py()), END]
+        found.append(np.fromiter(map(codes.__getitem__, tokens), np.int64, len(tokens)))
+    ids = np.fromiter(map(xxhash.xxh3_64_intdigest, codes), np.uint64, len(codes)).view(np.int64)
+    order = np.argsort(ids)
+    place = np.empty(len(ids), np.int64)
+    place[order] = np.arange(len(ids))
+    own = place[np.concatenate(found)]
+    # The last token is an end, like the one before every text.
+    return ids[order], own, np.concatenate((own[-1:], own[:-1])) * len(ids) + own, np.array([len(f) for f in found])
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+    """The first columns of several batches at a time, of about ``CHUNK_BYTES`` together."""
+    held, size = [], 0
     for batch in batches:
-        for tokens in _tokens(batch):
-            found.update(tokens)
-            if len(found) > 500_000:
-                yield rows()
-                found.clear()
-    yield rows()
-
-
-def _states(following: np.ndarray) -> np.ndarray:
-    """The state before each token, from the tokens' own states (0: none) in one text."""
-    last = np.maximum.accumulate(np.where(following > 0, np.arange(1, len(following) + 1), 0))
-    before = np.concatenate(([0], last[:-1]))
-    return np.where(before > 0, following[before - 1], 0)
-
-
-def _count_arcs(word_state: dict[bytes, int]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(word_state) + 1
-        counts = np.zeros(size * size, np.int64)
-        for batch in batches:
-            codes = []
-            for tokens in _tokens(batch):
-                own = np.array(list(map(word_state.get, tokens, repeat(0))))
-                codes.append(_states(own) * size + own)
-            if codes:
-                at, n = np.unique(np.concatenate(codes), return_counts=True)
-                counts[at] += n
-        used = np.flatnonzero(counts)
-        for i in range(0, len(used), 100_000):
-            at = used[i : i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], names=["arc", "n"])
-
-    return run
+        if batch.num_rows:
+            held.append(batch.column(0))
+            size += held[-1].nbytes
+        if size > CHUNK_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts in _portions(batches):
+        ids, _, pairs, _ = _coded(chain.from_iterable(texts))
+        pairs, n = np.unique(pairs, return_counts=True)
+        for i in range(0, len(pairs), 100_000):
+            before, word = np.divmod(pairs[i : i + 100_000], len(ids))
+            columns = [pa.array(ids[before]), pa.array(ids[word]), pa.array(n[i : i + 100_000])]
+            yield pa.RecordBatch.from_arrays(columns, names=["before", "word", "n"])
 
 
 def _discounts(of_counts: dict[int, int]) -> np.ndarray:
-    """Good-Turing discounts of the counts 1 to 3 from how many words have each count.
+    """Good-Turing discounts of the counts 1 to 3 from how many words or pairs have each count.
 
-    Half a count is taken where there are too few words to tell.
+    Half a count is taken where there are too few to tell.
     """
     out = [0.0]
     for c in (1, 2, 3):
@@ -121,66 +115,66 @@ def _discounts(of_counts: dict[int, int]) -> np.ndarray:
     return np.array(out)
 
 
-def _automaton(texts: DataFrame, counts: DataFrame, states: int) -> Automaton:
-    top = counts.orderBy(F.desc("n"), "word").limit(states).collect()
-    word_state = {bytes(r.word): i + 1 for i, r in enumerate(top)}
-    size = len(word_state) + 1
-    arcs = texts.mapInArrow(_count_arcs(word_state), "arc bigint, n bigint").groupBy("arc").agg(F.sum("n").alias("n")).toArrow()
-    seen = np.zeros(size * size, np.float32)
-    seen[arcs["arc"].to_numpy()] = arcs["n"].to_numpy()
-    seen = seen.reshape(size, size)
-    total = seen.sum(axis=1, dtype=np.float64)
-    seen[:, 0] = 0
-    seen = np.maximum(seen - 0.5, 0)
-    seen /= np.maximum(total, 1)[:, None].astype(np.float32)
-    return Automaton(word_state, seen, 1 - seen.sum(axis=1, dtype=np.float64))
+def _of_counts(counts: DataFrame) -> tuple[dict[int, int], int]:
+    """How many rows have each ``n`` (5 stands for all from 5), and the sum of ``n``."""
+    few = counts.groupBy(F.least("n", F.lit(5)).alias("count")).agg(F.count("*").alias("types"), F.sum("n").alias("n"))
+    few = few.collect()
+    return {r["count"]: r.types for r in few}, sum(r.n for r in few)
 
 
-def fit_backoff_model(texts: DataFrame, states: int = STATES) -> BackoffModel:
+def fit_backoff_model(texts: DataFrame) -> BackoffModel:
     """Learn from the column ``text`` of every row; a null text is an empty one."""
     texts = texts.select(F.col("text").cast("string"))
-    counts = texts.mapInArrow(_count_tokens, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = written(counts, "token_counts")
-    few = counts.groupBy(F.least("n", F.lit(5)).alias("count")).agg(F.count("*").alias("types"), F.sum("n").alias("n"))
-    few = {r["count"]: r for r in few.collect()}
-    of_counts = {c: r.types for c, r in few.items()}
-    n_tokens, n_types = sum(r.n for r in few.values()), sum(of_counts.values())
+    pairs = texts.mapInArrow(_count_pairs, "before bigint, word bigint, n bigint")
+    pairs = written(pairs.groupBy("before", "word").agg(F.sum("n").cast("double").alias("n")), "pair_counts")
+    pair_discounts = _discounts(_of_counts(pairs)[0])
+    taken = F.element_at(F.array(*map(F.lit, pair_discounts[1:].tolist())), F.least("n", F.lit(3)).cast("int"))
+    tokens = written(pairs.groupBy(F.lit(ANY).cast("bigint").alias("before"), "word").agg(F.sum("n").alias("n")), "token_counts")
+    freed = pairs.groupBy("before", F.lit(ANY).cast("bigint").alias("word")).agg(F.sum(taken).alias("n"))
+    of_counts, n_tokens = _of_counts(tokens)
     discounts = _discounts(of_counts)
-    freed = sum(discounts[min(c, 3)] * n for c, n in of_counts.items())
-    unknown = freed / n_tokens if n_tokens else 1.0
-    return BackoffModel(counts, n_tokens, n_types, discounts, unknown, _automaton(texts, counts, states))
+    unknown = sum(discounts[min(int(c), 3)] * n for c, n in of_counts.items()) / n_tokens if n_tokens else 1.0
+    counts = pairs.union(tokens).union(written(freed, "freed_counts"))
+    return BackoffModel(counts, int(n_tokens), sum(of_counts.values()), discounts, pair_discounts, unknown)
+
 
+def _wanted_counts(table: pa.Table) -> pa.Table:
+    """The keys of the counts that a chunk needs: its pairs, its tokens, and what is taken after each."""
+    ids, _, pairs, _ = _coded(table["text"])
+    before, word = np.divmod(np.unique(pairs), len(ids))
+    no_id = np.full(len(ids), ANY)
+    before, word = np.concatenate((ids[before], no_id, ids)), np.concatenate((ids[word], ids, no_id))
+    chunk = np.full(len(word), table["chunk"][0].as_py(), np.int32)
+    place = np.arange(len(word), dtype=np.int32)
+    return pa.table({"chunk": chunk, "before": before, "word": word, "place": place})
 
-def _distinct_words(table: pa.Table) -> pa.Table:
-    found: set[bytes] = {END}
-    for text in table["text"]:
-        found.update(words(text.as_py()))
-    chunk = table["chunk"][0].as_py()
-    return pa.table({"chunk": pa.array([chunk] * len(found), pa.int32()), "word": pa.array(list(found), pa.binary())})
 
+def _score_chunk(n_tokens: int, n_types: int, discounts: np.ndarray, pair_discounts: np.ndarray, unknown: float):
+    def taken(n: np.ndarray, by: np.ndarray) -> np.ndarray:
+        return by[np.minimum(n, 3).astype(np.int64)]
 
-def _score_chunk(n_tokens: int, n_types: int, discounts: np.ndarray, unknown: float, sent):
     def run(docs: pa.Table, known: pa.Table) -> pa.Table:
-        automaton = sent.value
-        known_words = known["word"].to_pylist()
-        # Entry 0 of each array is the unknown word.
-        place = {w: i + 1 for i, w in enumerate(known_words)}
-        count = np.concatenate(([0], known["n"].to_numpy()))
-        state = np.array([0, *map(automaton.word_state.get, known_words, repeat(0))])
-        at_root = (count - discounts[np.minimum(count, 3)]) / max(n_tokens, 1)
-        at_root[0] = unknown
+        ids, own, pairs, sizes = _coded(docs["text"])
+        pairs, pair = np.unique(pairs, return_inverse=True)
+        counts = np.zeros(len(pairs) + 2 * len(ids))
+        counts[known["place"].to_numpy()] = known["n"].to_numpy()
+        together, count, freed = np.split(counts, [len(pairs), len(pairs) + len(ids)])
+        at_root = np.where(count > 0, (count - taken(count, discounts)) / max(n_tokens, 1), unknown)
         plain = np.log10(count + 1) - np.log10(n_tokens + n_types + 1)
-        out = []
-        for text in docs["text"]:
-            at = np.array(list(map(place.get, [*words(text.as_py()), END], repeat(0))))
-            own = state[at]
-            before = _states(own)
-            chance = automaton.arcs[before, own] + automaton.failure[before] * at_root[at]
-            out.append((len(at), int(np.count_nonzero(at)), float(plain[at].sum()), float(np.log10(chance).sum())))
-        columns = zip(*out) if out else ([], [], [], [])
-        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
-        names = ("n_tokens", "n_known", "base_score", "score")
-        return pa.table({"doc_id": docs["doc_id"]} | {n: pa.array(c, k) for n, c, k in zip(names, columns, kinds)})
+        before, word = np.divmod(pairs, len(ids))
+        # After a word never seen, the state is the root.
+        failure = np.where(count > 0, freed / np.maximum(count, 1), 1)
+        chance = (together - taken(together, pair_discounts)) / np.maximum(count[before], 1) + failure[before] * at_root[word]
+        starts = np.cumsum(sizes) - sizes
+        return pa.table(
+            {
+                "doc_id": docs["doc_id"],
+                "n_tokens": sizes,
+                "n_known": np.add.reduceat(count[own] > 0, starts, dtype=np.int64),
+                "base_score": np.add.reduceat(plain[own], starts),
+                "score": np.add.reduceat(np.log10(chance)[pair], starts),
+            }
+        )
 
     return run
 
@@ -196,14 +190,15 @@ def score_texts(docs: DataFrame, model: BackoffModel, chunk_bytes: int = CHUNK_B
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = size // chunk_bytes + 1
     docs = docs.select(F.expr(f"cast(pmod(xxhash64(doc_id), {chunks}) as int)").alias("chunk"), "doc_id", "text")
+    key = F.xxhash64("before", "word").alias("key")
     known = (
         docs.groupBy("chunk")
-        .applyInArrow(_distinct_words, "chunk int, word binary")
-        .join(model.counts, "word")
-        .select("chunk", "word", "n")
+        .applyInArrow(_wanted_counts, "chunk int, before bigint, word bigint, place int")
+        .select("chunk", key, "place")
+        .join(model.counts.select(key, "n"), "key")
+        .select("chunk", "place", "n")
     )
-    sent = docs.sparkSession.sparkContext.broadcast(model.automaton)
-    score = _score_chunk(model.n_tokens, model.n_types, model.discounts, model.unknown, sent)
+    score = _score_chunk(model.n_tokens, model.n_types, model.discounts, model.pair_discounts, model.unknown)
     return (
         docs.groupBy("chunk")
         .cogroup(known.groupBy("chunk"))

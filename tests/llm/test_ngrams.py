@@ -2,8 +2,7 @@
 
 import math
 from collections import Counter
-
-import pytest
+from itertools import pairwise
 
 from eventwide.llm.ngrams import fit_backoff_model, score_texts
 
@@ -14,42 +13,39 @@ def tokens(text):
     return [*(text or "").encode().lower().split(), b"\n"]
 
 
-@pytest.mark.parametrize("states", [3, 2048])
-def test_scores_equal_a_plain_computation(spark, states):
-    model = fit_backoff_model(spark.createDataFrame([(t,) for t in TRAIN], "text string"), states)
-    texts = ["the dog saw a zebra", "THE cat", None, "", "zebra " * 500, "the cat", "the cat"]
+def test_scores_equal_a_plain_computation(spark):
+    model = fit_backoff_model(spark.createDataFrame([(t,) for t in TRAIN], "text string"))
+    texts = ["the dog saw a zebra", "THE cat", None, "", "zebra " * 500, "the cat", "the cat", "zebra the cat"]
     rows = [(i, t, "x") for i, t in enumerate(texts)]
     got = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, chunk string"), model, 900).collect()}
     counts = Counter(w for t in TRAIN for w in tokens(t))
     n, v = sum(counts.values()), len(counts)
-    frequent = sorted(counts, key=lambda w: (-counts[w], w))[:states]
-    pairs, seen = Counter(), Counter()
-    for text in TRAIN:
-        state = None
-        for w in tokens(text):
-            pairs[state, w if w in frequent else None] += 1
-            seen[state] += 1
-            state = w if w in frequent else state
+    pairs = Counter(p for t in TRAIN for p in pairwise([b"\n", *tokens(t)]))
 
     def root(w):
         return (counts[w] - model.discounts[min(counts[w], 3)]) / n if counts[w] else model.unknown
 
     def chance(state, w):
-        own = {x: (c - 0.5) / seen[state] for (s, x), c in pairs.items() if s == state and x is not None}
+        own = {x: (c - model.pair_discounts[min(c, 3)]) / counts[state] for (s, x), c in pairs.items() if s == state}
         return own.get(w, 0) + (1 - sum(own.values())) * root(w)
 
-    states_seen = [None, *frequent]
-    for state in states_seen:
+    for state in [*counts, b"zebra"]:
         assert math.isclose(sum(chance(state, w) for w in [*counts, b"zebra"]), 1, rel_tol=1e-9)
     for i, text in enumerate(texts):
-        state, score = None, 0.0
-        for w in tokens(text):
-            score += math.log10(chance(state, w))
-            state = w if w in frequent else state
+        score = sum(math.log10(chance(*p)) for p in pairwise([b"\n", *tokens(text)]))
         base = sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in tokens(text))
         r = got[i]
         assert (r.n_tokens, r.n_known) == (len(tokens(text)), sum(counts[w] > 0 for w in tokens(text)))
-        assert math.isclose(r.base_score, base, rel_tol=1e-9) and math.isclose(r.score, score, rel_tol=1e-5)
+        assert math.isclose(r.base_score, base, rel_tol=1e-9) and math.isclose(r.score, score, rel_tol=1e-9)
+
+
+def test_pairs_of_rare_words_are_learned(spark):
+    common = " ".join(f"common{i}" for i in range(3000))
+    train = [(common,)] * 5 + [("amber falcon",), ("amber falcon",), ("quiet harbour",), ("quiet harbour",)]
+    model = fit_backoff_model(spark.createDataFrame(train, "text string"))
+    docs = spark.createDataFrame([(1, "amber falcon"), (2, "amber harbour")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_texts(docs, model).collect()}
+    assert score[1] > score[2] + 2
 
 
 def test_without_training_texts(spark):
