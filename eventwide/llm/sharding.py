@@ -1,38 +1,41 @@
 """Deal documents into shards of equal row counts that keep equal texts together.
 
 Balanced label propagation: documents with equal texts are linked, and start in shards by chance.
-In each round, joins tell every linked document the shard in which most of its neighbours are, and
-it moves there as far as the shard's quota allows. Documents without links then fill the shards to
-the same count. Only DataFrame operations are used, and no step puts a whole group or shard into one
-task: rows are numbered in small buckets whose sizes are added up.
+The texts with the most copies choose first, one after the other: each goes to the shard with the most
+room left, and is split only if no shard has room for all of it. In each round, all other groups then
+ask for the shard in which most of their documents are, and move there as far as it has room. Those
+refused choose again among the shards with room. Documents without links then fill the shards to the
+same count. Only DataFrame operations are used, and no step puts a whole group or shard into one task:
+rows are numbered in small buckets whose sizes are added up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventwide.llm.staging import written
 
-ROUNDS = 4
-# A numbering's buckets for each key: by text, and more of them for the rows of texts with many copies.
+# A numbering's buckets for each key: by text, and for each text that chose by itself.
 _TEXT_BUCKETS, _DOCUMENT_BUCKETS = 64, 8
 # Rows of one bucket; where a key has more, it gets more buckets.
 BUCKET_ROWS = 1_000_000
+# Texts that choose one after the other in each round.
+SINGLY = 1000
 
 
 def numbered(df: DataFrame, key: str, name: str, rows: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Number the rows of each ``key`` (about ``rows`` each) from 0 without gaps, equal texts together.
 
-    ``df`` has ``text_id``, ``doc_id`` and ``many``: whether the text has so many copies that they are
-    spread over several buckets; these come last. Each bucket is numbered by itself, then moved up by
-    the rows of the buckets before it.
+    ``df`` has ``text_id``, ``doc_id`` and ``turn``: a number for each text with so many copies that they
+    are spread over several buckets, otherwise null; these come last, by their numbers. Each bucket is
+    numbered by itself, then moved up by the rows of the buckets before it.
     """
     more = -(-rows // bucket_rows)
     of_text, of_document = max(_TEXT_BUCKETS, more), max(_DOCUMENT_BUCKETS, more)
     bucket = F.expr(
-        f"if(many, {of_text} + pmod(xxhash64(doc_id), {of_document}) * {_TEXT_BUCKETS}"
-        f" + pmod(text_id, {_TEXT_BUCKETS}), pmod(text_id, {of_text}))"
+        f"if(turn is null, pmod(text_id, {of_text}), {of_text} + turn * {of_document} + pmod(xxhash64(doc_id), {of_document}))"
     )
     df = df.withColumn("bucket", bucket)
     before = Window.partitionBy(key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -41,7 +44,7 @@ def numbered(df: DataFrame, key: str, name: str, rows: int, bucket_rows: int = B
         .select(key, "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     )
     within = F.row_number().over(Window.partitionBy(key, "bucket").orderBy("text_id", "doc_id")) - 1
-    # At most as many rows as buckets: a few hundred for each key, or one for every 15,000 rows.
+    # At most as many rows as buckets: a few thousand, or one for every 15,000 rows.
     return df.withColumn("within", within).join(F.broadcast(starts), [key, "bucket"]).withColumn(
         name, F.col("start") + F.col("within")
     ).drop("bucket", "within", "start")
@@ -54,38 +57,56 @@ def _with_text_facts(rows: DataFrame, facts: DataFrame, how: str = "inner") -> D
     return rows.withColumn("part", part).join(facts.withColumn("part", parts), ["text_id", "part"], how).drop("part")
 
 
-def _propagated(linked: DataFrame, room: int, shards: int) -> DataFrame:
-    """One round: each linked document moves to its neighbours' main shard, within the quotas."""
-    in_shard = linked.groupBy("text_id", "shard").agg(F.count("*").alias("n"))
-    main = in_shard.groupBy("text_id").agg(
-        F.max_by("shard", F.struct("n", F.xxhash64("text_id", "shard"))).alias("wanted")
-    )
-    asked = _with_text_facts(linked, main)
-    staying = F.col("wanted") == F.col("shard")
-    # Texts with many copies take what the others leave: those of their rows that don't fit move on.
-    quotas = asked.groupBy("wanted").agg(
-        F.count_if(staying & ~F.col("many")).alias("stay"), F.count_if(~staying & ~F.col("many")).alias("come")
+def _pieces(free: list[int], copies: int) -> list[tuple[int, int]]:
+    """Take room for a text from ``free``: ``(shard, rows)``, several only if it fits no shard."""
+    pieces = []
+    while copies:
+        shard = max(range(len(free)), key=free.__getitem__)
+        n = min(copies, free[shard])
+        free[shard] -= n
+        copies -= n
+        pieces.append((shard, n))
+    return pieces
+
+
+def _asked(groups: DataFrame, free: list[int], rows: int, bucket_rows: int) -> DataFrame:
+    """``groups(text_id, copies, wanted)`` with ``fits``: whether the wanted shard has room for it.
+
+    Groups get room by size, the largest first, so that little room is left where one is refused.
+    """
+    buckets = max(_TEXT_BUCKETS, -(-rows // bucket_rows))
+    groups = groups.withColumn("bucket", F.expr(f"pmod(text_id, {buckets}) - cast(log2(copies) as int) * {buckets}"))
+    before = Window.partitionBy("wanted").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        groups.groupBy("wanted", "bucket").agg(F.sum("copies").alias("n"))
+        .select("wanted", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     )
-    quotas = quotas.select("wanted", (F.greatest(F.lit(0), room - F.col("stay")) / F.greatest(F.lit(1), F.col("come"))).alias("share"))
-    # Equal texts move together or not at all; which do is a matter of chance, the same in every run.
-    chance = F.expr("pmod(xxhash64(text_id, wanted), 1000000) / 1000000")
-    moved = F.when(F.col("many") | (chance < F.col("share")), F.col("wanted")).otherwise(F.col("shard"))
-    # One row per shard is broadcast.
-    return written(
-        asked.join(F.broadcast(quotas), "wanted").select("doc_id", "size", "text_crc32", "text_id", "many", moved.alias("shard")),
-        "labels",
+    within = F.sum("copies").over(Window.partitionBy("wanted", "bucket").orderBy(F.desc("copies"), "text_id"))
+    room = F.element_at(F.array(*map(F.lit, free)), F.col("wanted") + 1)
+    return groups.withColumn("within", within).join(F.broadcast(starts), ["wanted", "bucket"]).select(
+        "text_id", "copies", "wanted", (F.col("start") + F.col("within") <= room).alias("fits")
     )
 
 
+def _by_room(free: list[int]) -> Column:
+    """A shard for each text by chance, in proportion to the room left."""
+    at = F.expr(f"pmod(xxhash64(text_id, {sum(free)}L), {max(1, sum(free))}L)")
+    shard, start = F.lit(0), 0
+    for s, n in enumerate(free):
+        shard = F.when(at >= start, F.lit(s)).otherwise(shard) if n else shard
+        start += n
+    return shard
+
+
 def assign_shards(
-    docs: DataFrame, shards: int = 24, rounds: int = ROUNDS, bucket_rows: int = BUCKET_ROWS
+    docs: DataFrame, shards: int = 24, bucket_rows: int = BUCKET_ROWS, singly: int = SINGLY
 ) -> DataFrame:
     """Put every row of ``docs(doc_id, text)`` into one of ``shards`` shards.
 
     Row counts differ by one at most. Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 8),
     ``text_crc32``, ``shard`` and ``slot`` (from 0 without gaps in each shard). A null text has no
-    bytes and counts as equal to an empty one. A text with more copies than a shard has rows takes
-    up several shards.
+    bytes and counts as equal to an empty one. A text is split only if no shard has room for all its
+    copies when its turn comes; it then takes up as few shards as it can.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = written(
@@ -99,31 +120,58 @@ def assign_shards(
     )
     total = rows.count()
     room = total // shards
-    copies = rows.groupBy("text_id").agg(F.count("*").alias("copies")).where("copies > 1")
-    copies = copies.select("text_id", (F.col("copies") > room // _DOCUMENT_BUCKETS).alias("many"))
-    copies = written(copies, "copies")
-    linked = _with_text_facts(rows, copies).withColumn(
-        "shard", F.expr(f"cast(pmod(xxhash64(doc_id), {shards}) as int)")
+    free = [room + (s < total % shards) for s in range(shards)]
+    start = F.expr(f"cast(pmod(xxhash64(doc_id), {shards}) as int)").alias("shard")
+    main = F.max_by("shard", F.struct("n", F.xxhash64("text_id", "shard"))).alias("wanted")
+    waiting = (
+        rows.groupBy("text_id", start).agg(F.count("*").alias("n"))
+        .groupBy("text_id").agg(F.sum("n").alias("copies"), main).where("copies > 1")
     )
-    for _ in range(rounds):
-        linked = _propagated(linked, room, shards)
-    size_of = F.lit(room) + F.when(F.col("shard") < total % shards, 1).otherwise(0)
-    linked = written(numbered(linked, "shard", "slot", room, bucket_rows).withColumn("fits", F.col("slot") < size_of), "linked")
-    kept = linked.where("fits").select("doc_id", "size", "text_crc32", "shard", "slot")
-    taken = {r.shard: r.n for r in kept.groupBy("shard").agg(F.count("*").alias("n")).collect()}
-    # The others fill what is left of each shard, in the order of their numbers.
-    single = _with_text_facts(rows, copies, "left_anti").withColumn("many", F.lit(False))
-    columns = [*rows.columns, "many"]
-    others = single.select(columns).union(linked.where("not fits").select(columns))
+    waiting = written(waiting, "groups")
+    # Rows of whole groups in each shard, and the pieces of the split ones by their turns.
+    whole, split = [0] * shards, []
+    chosen, moved = [], []
+    while first := waiting.orderBy(F.desc("copies"), "text_id").limit(singly).collect():
+        for r in first:
+            pieces = _pieces(free, r.copies)
+            if len(pieces) == 1:
+                whole[pieces[0][0]] += r.copies
+            else:
+                split += pieces
+            chosen.append((r.text_id, pieces[0][0] if len(pieces) == 1 else None, len(chosen)))
+        if len(first) < singly:
+            break
+        last = first[-1]
+        others = waiting.where((F.col("copies") < last.copies) | ((F.col("copies") == last.copies) & (F.col("text_id") > last.text_id)))
+        asked = written(_asked(others, free, room, bucket_rows), "asked")
+        # Groups smaller than a refused one wait, so that they don't take the room it needs elsewhere.
+        refused = asked.where("not fits").agg(F.max("copies")).first()[0] or 0
+        goes = F.col("fits") & (F.col("copies") >= refused)
+        moved.append(asked.where(goes).select("text_id", F.col("wanted").alias("shard"), F.lit(None).cast("int").alias("turn")))
+        for r in asked.where(goes).groupBy("wanted").agg(F.sum("copies").alias("n")).collect():
+            whole[r.wanted] += r.n
+            free[r.wanted] -= r.n
+        waiting = asked.where(~goes).select("text_id", "copies", _by_room(free).alias("wanted"))
+    columns = zip(*chosen) if chosen else ([], [], [])
+    kinds = {"text_id": pa.int64(), "shard": pa.int32(), "turn": pa.int32()}
+    places = rows.sparkSession.createDataFrame(pa.table({n: pa.array(c, k) for (n, k), c in zip(kinds.items(), columns)}))
+    for groups in moved:
+        places = places.union(groups)
+    places = written(places, "places")
+    linked = _with_text_facts(rows, places)
+    kept = numbered(linked.where("shard is not null"), "shard", "slot", room, bucket_rows)
+    # The others fill what is left of each shard, in the order of their numbers; split texts come last.
+    single = _with_text_facts(rows, places.select("text_id"), "left_anti").withColumn("turn", F.lit(None).cast("int"))
+    columns = [*rows.columns, "turn"]
+    others = single.select(columns).union(linked.where("shard is null").select(columns))
     others = numbered(others.withColumn("all", F.lit(0)), "all", "number", total, bucket_rows)
     shard, slot, start = F.lit(None).cast("int"), F.lit(None).cast("bigint"), 0
-    for s in range(shards):
-        used = taken.get(s, 0)
-        free = room + (s < total % shards) - used
-        here = (F.col("number") >= start) & (F.col("number") < start + free)
+    for s, n in [*enumerate(free), *split]:
+        here = (F.col("number") >= start) & (F.col("number") < start + n)
         shard = F.when(here, F.lit(s)).otherwise(shard)
-        slot = F.when(here, F.col("number") - start + used).otherwise(slot)
-        start += free
+        slot = F.when(here, F.col("number") - start + whole[s]).otherwise(slot)
+        start += n
+        whole[s] += n
     return kept.select("doc_id", "size", "text_crc32", "shard", F.col("slot").cast("bigint")).union(
         others.select("doc_id", "size", "text_crc32", shard.alias("shard"), slot.cast("bigint").alias("slot"))
     )

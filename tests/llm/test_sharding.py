@@ -1,6 +1,6 @@
 """Shards of equal row counts that keep equal texts together. All texts are made up here."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -29,6 +29,20 @@ def test_even_shards_and_whole_groups(spark, copies, bucket_rows):
     assert len(of_text["hot"]) <= copies // min(sizes) + 3
 
 
+@pytest.mark.parametrize("singly", [1000, 3])
+def test_texts_stay_whole_while_a_shard_has_room(spark, singly):
+    # Ten shards of 100 rows: eight texts that nearly fill one each, and pairs for nearly all the rest.
+    copies = {f"hot {i}": 90 + i for i in range(8)} | {f"pair {i}": 2 for i in range(110)}
+    texts = [t for t, n in copies.items() for _ in range(n)]
+    texts += [f"single {i}" for i in range(1000 - len(texts))]
+    got = assign_shards(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA), 10, singly=singly).collect()
+    of_text, sizes = defaultdict(set), Counter(r.shard for r in got)
+    for r in got:
+        of_text[texts[r.doc_id]].add(r.shard)
+    assert set(sizes.values()) == {100} and len({(r.shard, r.slot) for r in got}) == 1000
+    assert [t for t, s in of_text.items() if len(s) > 1] == []
+
+
 def test_small_tables(spark):
     assert assign_shards(spark.createDataFrame([], SCHEMA)).collect() == []
     assert [r.slot for r in assign_shards(spark.createDataFrame([(1, "a", "")], SCHEMA)).collect()] == [0]
