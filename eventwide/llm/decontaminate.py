@@ -8,6 +8,8 @@ All steps are DataFrame operations on runs of ``WIDTH`` words:
    if they agree in one of ``BLOCKS`` equal parts, which finds every pair with fewer than ``BLOCKS``
    different bits.
 3. For candidates, the weighted Jaccard similarity (each run counts as often as it occurs) decides.
+
+Items of fewer than ``WIDTH`` words have no such run. They are searched word for word.
 """
 
 from __future__ import annotations
@@ -22,19 +24,26 @@ BLOCKS = 16
 # SimHash counts bits in lanes of 16 bits; each lane adds up the bits of one position.
 _LANES = 16
 _LANE_MASK = 0x0001000100010001
+# Thai, Lao, Myanmar, Khmer, kana and Han characters.
+_UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+_WORD = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]++|[\p{{L}}\p{{N}}]\p{{M}}*+"
 
 
 def word_array(text: Column) -> Column:
-    """The text's words: runs of letters and digits, in lower case."""
-    parts = F.split(F.lower(text.cast("string")), r"[^\p{L}\p{N}]+")
-    return F.filter(parts, lambda w: w != "")
+    """The text's words in lower case: runs of letters and digits.
+
+    In scripts written without spaces, each character is a word, with the marks that belong to it.
+    """
+    text = F.lower(text.cast("string"))
+    spaced = F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.when(text.rlike(f"[{_UNSPACED}]"), F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))).otherwise(spaced)
 
 
-def run_hashes(words: str) -> Column:
-    """A hash for each run of ``WIDTH`` words of the array column ``words``."""
-    run = ", ".join(f"{words}[i + {k}]" for k in range(WIDTH))
+def run_hashes(words: str, width: int = WIDTH) -> Column:
+    """A hash for each run of ``width`` words of the array column ``words``."""
+    run = ", ".join(f"{words}[i + {k}]" for k in range(width))
     return F.expr(
-        f"if(size({words}) < {WIDTH}, array(), transform(sequence(0, size({words}) - {WIDTH}), i -> xxhash64({run})))"
+        f"if(size({words}) < {width}, array(), transform(sequence(0, size({words}) - {width}), i -> xxhash64({run})))"
     )
 
 
@@ -67,6 +76,21 @@ def _run_counts(passages: DataFrame, key: str, count: str) -> DataFrame:
     return passages.select(key, F.explode(run_hashes("words")).alias("run")).groupBy(key, "run").agg(F.count("*").alias(count))
 
 
+def _short_items(texts: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Every place where a document has all words of an item of fewer than ``WIDTH`` words."""
+    items = items.where(F.col("n_words") < WIDTH)
+    found = None
+    for n in sorted(r.n_words for r in items.select("n_words").distinct().collect()):
+        sought = items.where(F.col("n_words") == n).select("item_id", run_hashes("words", n)[0].alias("run"))
+        places = (
+            texts.select("doc_id", F.posexplode(run_hashes("words", n)).alias("first_word", "run"))
+            .join(broadcast_when_small(sought), "run")
+            .select("doc_id", "item_id", "first_word", F.lit(n).alias("n_words"), F.lit(1.0).alias("similarity"), F.lit(0).alias("different_bits"))
+        )
+        found = places if found is None else found.union(places)
+    return found
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row for each document and benchmark item that it contains.
 
@@ -74,10 +98,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: fl
     are ignored. Returns ``doc_id``, ``item_id``, ``first_word`` (from 0) and ``n_words`` of the most
     similar window (the first of equals), ``similarity`` and ``different_bits`` of the fingerprints.
     Words are runs of letters and digits without regard to case. Null and empty texts contain
-    nothing. Items of fewer than five words are left out, since common phrases would match them.
+    nothing. Items of fewer than five words are found only where all their words stand in a row.
     """
-    items = benchmark.select("item_id", word_array(F.col("text")).alias("words")).where(F.size("words") >= WIDTH)
+    items = benchmark.select("item_id", word_array(F.col("text")).alias("words")).where(F.size("words") > 0)
     items = written(items.dropDuplicates().withColumn("n_words", F.size("words")), "items")
+    all_items, items = items, items.where(F.col("n_words") >= WIDTH)
     runs = items.select("item_id", "n_words", F.posexplode(run_hashes("words")).alias("offset", "run"))
     # Items of one length with the run at one place give the same window.
     runs = broadcast_when_small(runs.select("run", "offset", "n_words").distinct())
@@ -131,13 +156,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: fl
     best = F.max_by(
         F.struct("first_word", "n_words", "similarity", "different_bits"), F.struct("similarity", -F.col("first_word"))
     )
-    return (
+    found = (
         windows.select("doc_id", "window", "n_words", "first_word")
         .join(similar, ["window", "n_words"])
-        .groupBy("doc_id", "item_id")
-        .agg(best.alias("best"))
-        .select("doc_id", "item_id", "best.*")
+        .select("doc_id", "item_id", "first_word", "n_words", "similarity", "different_bits")
     )
+    short = _short_items(texts, all_items)
+    found = found if short is None else found.union(short)
+    return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -105,3 +105,14 @@ def test_benchmark_passages(spark):
     kept = without_benchmark_passages(table, benchmark)
     assert kept.columns == table.columns and kept.count() == len(rows) - 4
     assert find_benchmark_passages(table, benchmark.limit(0)).collect() == []
+
+
+def test_short_and_unspaced_benchmark_items(spark):
+    docs = ["Die Antwort: Blue  Whale, sagt man", "blue and whale", "他说今天天气很好我们去公园散步吧然后回家", "今天天气不好", "ผมกินข้าว", "ผมกันข้าว", None]
+    items = ["blue whale", "今天天气很好我们去公园散步吧", "กิน", "", "天气"]
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_benchmark_passages(table, benchmark).collect()
+    got = {(r.doc_id, r.item_id): (r.first_word, r.n_words, r.similarity) for r in found}
+    assert got == {(0, 0): (2, 2, 1), (2, 1): (2, 14, 1), (2, 4): (4, 2, 1), (3, 4): (2, 2, 1), (4, 2): (2, 2, 1)}
+    assert [r.doc_id for r in without_benchmark_passages(table, benchmark).orderBy("doc_id").collect()] == [1, 5, 6]
