@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventwide.llm import bpe, decontaminate, jaccard, langid, licences, nearest, ngrams, sharding, urls
+from eventwide.llm import articles, bpe, decontaminate, jaccard, langid, licences, nearest, ngrams, phrases, sharding, urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -94,3 +94,13 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.find_benchmark_passages(
         _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
     )
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most firmly joined phrases of each language."""
+    return phrases.fixed_phrases(_table(spark, folder, "documents"))
+
+
+def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return articles.main_texts(_table(spark, folder, "pages"))
