@@ -11,8 +11,11 @@ So each word of the corpus gives one row, the up to four words from there on, an
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -26,9 +29,9 @@ LONGEST = 4
 # Everything that ends a piece of text, as one delimiter.
 _PIECES = bytes.maketrans(b".,;:!?\v\f\r", b"\n" * 9)
 
-# Rows that one task holds at a time while it adds up a bucket.
-_BUCKET_ROWS = 1_000_000
-# Words that begin at least this share of all phrases are spread over several buckets.
+# Runs of words that a task counts before it passes them on, and about how many meet in one bucket.
+_AT_ONCE, _BUCKET = 400_000, 250_000
+# Two words that each make up more than one in this many words may begin too many runs for one bucket.
 _FREQUENT = 2_000
 
 
@@ -40,36 +43,70 @@ def pieces(text: str | None) -> Iterator[list[bytes]]:
             yield found
 
 
-def _counted(lang: str, grams: list[bytes]) -> pa.RecordBatch:
-    counts = pc.value_counts(pa.array(grams, pa.binary()))
-    words = counts.field("values").cast(pa.string())
-    return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * len(words), pa.string()), words, counts.field("counts")], names=["lang", "gram", "count"]
-    )
-
-
-def _grams(longest: int):
-    """For each batch of ``(lang, text)``: how often each run of ``longest`` words occurs.
+def _counted(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[str, Counter]]:
+    """How often each run of ``longest`` words occurs in some texts of one language, from ``(lang, text)``.
 
     Runs at the end of a piece are shorter, down to two words.
     """
+    for batch in batches:
+        found: dict[str, list[bytes]] = {}
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            runs = found.setdefault(lang, [])
+            for words in pieces(text.as_py()):
+                if longest == 1:
+                    runs += words
+                else:
+                    runs += map(b" ".join, zip(*(words[i:] for i in range(longest))))
+                    runs += [b" ".join(words[i:]) for i in range(max(0, len(words) - longest + 1), len(words) - 1)]
+            if len(runs) > _AT_ONCE:
+                yield lang, Counter(found.pop(lang))
+        for lang, runs in found.items():
+            yield lang, Counter(runs)
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lang, counts in _counted(batches, 1):
+        words = pa.array(list(counts), pa.binary()).cast(pa.string())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(words), pa.string()), words, pa.array(counts.values(), pa.int64())],
+            names=["lang", "gram", "count"],
+        )
+
+
+def _edges(buckets: int, frequent: frozenset[bytes]):
+    """The longest runs of some texts, dealt into buckets by their first two words.
+
+    Runs whose first two words are both frequent are dealt by the third as well. All runs of a bucket
+    with the same count travel in one row, one a line, which takes far less room than a row for each.
+    """
+
+    def bucket(run: bytes) -> int:
+        first = run.find(b" ")
+        second = run.find(b" ", first + 1)
+        if second > 0 and run[:first] in frequent and run[first + 1 : second] in frequent:
+            second = run.find(b" ", second + 1)
+        return crc32(run[:second] if second > 0 else run) % buckets
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: dict[str, list[bytes]] = {}
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                grams = found.setdefault(lang, [])
-                for words in pieces(text.as_py()):
-                    if longest == 1:
-                        grams += words
-                    else:
-                        grams += map(b" ".join, zip(*(words[i:] for i in range(longest))))
-                        grams += [b" ".join(words[i:]) for i in range(max(0, len(words) - longest + 1), len(words) - 1)]
-                if len(grams) > _BUCKET_ROWS:
-                    yield _counted(lang, found.pop(lang))
-            for lang, grams in found.items():
-                if grams:
-                    yield _counted(lang, grams)
+        for lang, counted in _counted(batches, LONGEST):
+            if not counted:
+                continue
+            runs = np.array(list(counted), object)
+            counts = np.fromiter(counted.values(), np.int64, len(runs))
+            places = np.fromiter(map(bucket, counted), np.int64, len(runs))
+            order = np.lexsort((counts, places))
+            runs, counts, places = runs[order], counts[order], places[order]
+            starts = np.flatnonzero(np.concatenate(([True], (np.diff(places) != 0) | (np.diff(counts) != 0))))
+            lines = [b"\n".join(runs[a:b]) for a, b in zip(starts, np.append(starts[1:], len(runs)))]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(places[starts]),
+                    pa.array([lang] * len(lines), pa.string()),
+                    pa.array(counts[starts]),
+                    pa.array(lines, pa.binary()).cast(pa.string()),
+                ],
+                names=["bucket", "lang", "count", "lines"],
+            )
 
     return run
 
@@ -77,11 +114,6 @@ def _grams(longest: int):
 _COUNTS = "lang string, gram string, count bigint"
 
 
-def _word(i: int) -> Column:
-    """The word at place ``i`` of ``gram``, from 1."""
-    return F.split_part("gram", F.lit(" "), F.lit(i))
-
-
 def _flows(minimum: int):
     """Counts of runs of two to four words from the edges of one bucket.
 
@@ -89,14 +121,15 @@ def _flows(minimum: int):
     have more in other buckets.
     """
 
-    def run(table: pa.Table) -> pa.Table:
-        table = table.select(["lang", "gram", "count"])
+    def run(rows: pa.Table) -> pa.Table:
+        lines = pc.split_pattern(rows["lines"].combine_chunks(), "\n")
+        row = pc.list_parent_indices(lines)
+        table = pa.table({"lang": rows["lang"].take(row), "gram": pc.list_flatten(lines), "count": rows["count"].take(row)})
         out = []
         for length in range(LONGEST, 1, -1):
             # Shorter runs at ends wait until the edges are cut to their length.
             table = table.group_by(["lang", "gram"]).aggregate([("count", "sum")]).rename_columns(["lang", "gram", "count"])
-            spaces = pc.count_substring(table["gram"], " ")
-            full = pc.equal(spaces, length - 1)
+            full = pc.equal(pc.count_substring(table["gram"], " "), length - 1)
             enough = pc.greater_equal(table["count"], minimum) if length > 2 else full
             out.append(table.filter(pc.and_(full, enough)))
             shorter = pc.replace_substring_regex(table["gram"], r" [^ ]*$", "")
@@ -109,17 +142,13 @@ def _flows(minimum: int):
 def phrase_counts(docs: DataFrame, words: DataFrame, minimum: int) -> DataFrame:
     """``lang``, ``gram`` and ``count`` of every run of two to four words that occurs ``minimum`` times.
 
-    ``words`` are the counts of single words. They tell which runs are too frequent for one bucket: those
-    that begin with two frequent words are dealt by their third word as well.
+    ``docs`` has ``lang`` and ``text``. ``words`` are the counts of single words, which tell the frequent ones.
     """
     total = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n")).first().n
-    # At most _FREQUENT words can have this share, in all languages together.
-    frequent = [r.gram for r in words.where(F.col("count") * _FREQUENT > total).select("gram").distinct().collect()]
-    pair = [_word(1), _word(2)]
-    third = F.when(pair[0].isin(frequent) & pair[1].isin(frequent), _word(3)) if frequent else F.lit(None).cast("string")
-    buckets = total // _BUCKET_ROWS * 4 + 8
-    bucket = F.pmod(F.xxhash64("lang", *pair, third), F.lit(buckets))
-    edges = docs.mapInArrow(_grams(LONGEST), _COUNTS).withColumn("bucket", bucket)
+    # No more than _FREQUENT words can have this share.
+    frequent = words.groupBy("gram").agg(F.sum("count").alias("count")).where(F.col("count") * _FREQUENT > total).collect()
+    deal = _edges(total // _BUCKET + 8, frozenset(r.gram.encode() for r in frequent))
+    edges = docs.mapInArrow(deal, "bucket bigint, lang string, count bigint, lines string")
     found = edges.groupBy("bucket").applyInArrow(_flows(minimum), _COUNTS)
     return found.groupBy("lang", "gram").agg(F.sum("count").alias("count")).where(F.col("count") >= minimum)
 
@@ -148,7 +177,7 @@ def fixed_phrases(docs: DataFrame, minimum: int = 30, share: int = 80, top: int
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string"))
     words = written(
-        texts.mapInArrow(_grams(1), _COUNTS).groupBy("lang", "gram").agg(F.sum("count").alias("count")), "words"
+        texts.mapInArrow(_words, _COUNTS).groupBy("lang", "gram").agg(F.sum("count").alias("count")), "words"
     )
     phrases = written(phrase_counts(texts, words, minimum), "phrases")
     length = F.regexp_count("gram", F.lit(" ")) + 1
