@@ -114,12 +114,17 @@ def _edges(buckets: int, frequent: frozenset[bytes]):
 _COUNTS = "lang string, gram string, count bigint"
 
 
-def _flows(minimum: int):
-    """Counts of runs of two to four words from the edges of one bucket.
+def _flows(minimum: int, frequent: frozenset[bytes]):
+    """Counts of runs of two to four words from the edges of one bucket, where they reach ``minimum``.
 
-    A bucket has all edges of its nodes, so its runs of three and four words are complete. Runs of two may
-    have more in other buckets.
+    A bucket has all edges of its nodes, so these counts are complete. Only runs of two frequent words may
+    have more in other buckets, and are returned with any count.
     """
+    spread = pa.array(list(frequent), pa.binary()).cast(pa.string())
+
+    def incomplete(pairs: pa.Array) -> pa.Array:
+        words = pc.list_flatten(pc.split_pattern(pairs, " "))
+        return pa.array(pc.is_in(words, spread).to_numpy(zero_copy_only=False).reshape(-1, 2).all(axis=1))
 
     def run(rows: pa.Table) -> pa.Table:
         lines = pc.split_pattern(rows["lines"].combine_chunks(), "\n")
@@ -130,8 +135,11 @@ def _flows(minimum: int):
             # Shorter runs at ends wait until the edges are cut to their length.
             table = table.group_by(["lang", "gram"]).aggregate([("count", "sum")]).rename_columns(["lang", "gram", "count"])
             full = pc.equal(pc.count_substring(table["gram"], " "), length - 1)
-            enough = pc.greater_equal(table["count"], minimum) if length > 2 else full
-            out.append(table.filter(pc.and_(full, enough)))
+            found = table.filter(full)
+            enough = pc.greater_equal(found["count"], minimum)
+            if length == 2:
+                enough = pc.or_(enough, incomplete(found["gram"].combine_chunks()))
+            out.append(found.filter(enough))
             shorter = pc.replace_substring_regex(table["gram"], r" [^ ]*$", "")
             table = table.set_column(1, "gram", pc.if_else(full, shorter, table["gram"]))
         return pa.concat_tables(out).cast(pa.schema([("lang", pa.string()), ("gram", pa.string()), ("count", pa.int64())]))
@@ -146,10 +154,10 @@ def phrase_counts(docs: DataFrame, words: DataFrame, minimum: int) -> DataFrame:
     """
     total = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n")).first().n
     # No more than _FREQUENT words can have this share.
-    frequent = words.groupBy("gram").agg(F.sum("count").alias("count")).where(F.col("count") * _FREQUENT > total).collect()
-    deal = _edges(total // _BUCKET + 8, frozenset(r.gram.encode() for r in frequent))
-    edges = docs.mapInArrow(deal, "bucket bigint, lang string, count bigint, lines string")
-    found = edges.groupBy("bucket").applyInArrow(_flows(minimum), _COUNTS)
+    often = words.groupBy("gram").agg(F.sum("count").alias("count")).where(F.col("count") * _FREQUENT > total).collect()
+    frequent = frozenset(r.gram.encode() for r in often)
+    edges = docs.mapInArrow(_edges(total // _BUCKET + 8, frequent), "bucket bigint, lang string, count bigint, lines string")
+    found = edges.groupBy("bucket").applyInArrow(_flows(minimum, frequent), _COUNTS)
     return found.groupBy("lang", "gram").agg(F.sum("count").alias("count")).where(F.col("count") >= minimum)
 
 
