@@ -7,8 +7,9 @@ as equal to NULL, which makes reruns add nothing.
 
 For equality, both sides are shuffled on the identity (a sort-merge anti/semi join) unless the stored side
 is small enough for adaptive execution to broadcast it; only the identity columns of the
-stored side are read. Other comparators need no comparison of all pairs either: what decides
-is the smallest and the largest stored value, overall or up to a place in a sorted column.
+stored side are read. Other comparators need no comparison of all pairs either. Joined by ``or``, the
+smallest and the largest stored values decide. Joined by ``and``, an inequality is answered by sorting
+(``_dominated``), and ``<>`` by a few stored rows that stand for all others (``_witnesses``).
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from eventwide.session import named, shared_dir
@@ -80,45 +81,121 @@ def _match_any_column(source: DataFrame, target: DataFrame, columns: Sequence[st
     return found.withColumn("__matched", _any_of([F.col(f"__found_{i}") for i in range(len(columns))]))
 
 
-def _match_both_columns(source: DataFrame, target: DataFrame, columns: Sequence[str], comparator: str) -> DataFrame:
-    """``source`` with ``__matched``: whether one target row satisfies an inequality in both columns.
+def _witnesses(target: DataFrame, columns: Sequence[str]) -> list[Row]:
+    """Target rows of which one differs from a row in every column if any target row does.
 
-    The target is reduced to the smallest and largest second value for each first value. These are
-    sorted by range partitions; running bounds within each partition, and over the partitions' own
-    bounds, then tell for each first value what the target rows before and after it hold.
+    A row that doesn't differ everywhere from the first witness shares a value with it. For each column in
+    which that can be, the next witness is any target row without this value there, and so on. Each step
+    fixes one column more, so the number of witnesses depends on that of the columns only (326 for five).
     """
-    shared_dir(source.sparkSession)
-    first, second = (named(c) for c in columns)
-    bounds = [F.min("low").alias("low"), F.max("high").alias("high")]
-    points = target.select(first.alias("at"), second.alias("low"), second.alias("high")).where("at is not null")
-    none = F.lit(None).cast(points.schema["low"].dataType)
-    asked = source.select(first.alias("at"), none.alias("low"), none.alias("high")).where("at is not null")
-    values = (
-        points.union(asked).groupBy("at").agg(*bounds)
-        .repartitionByRange("at").withColumn("part", F.spark_partition_id())
-        .checkpoint()
+    rows = target.select(*[named(c).alias(f"_{i}") for i, c in enumerate(columns)]).na.drop()
+    names = rows.columns
+    found, asked = [], [frozenset()]
+    while asked:
+        others = [reduce(operator.and_, [F.col(n) != F.lit(v) for n, v in shared], F.lit(True)) for shared in asked]
+        picks = rows.agg(*[F.min(F.when(o, F.struct(*names))).alias(f"pick_{i}") for i, o in enumerate(others)]).first()
+        more = {}
+        for shared, pick in zip(asked, picks):
+            if pick is not None:
+                found.append(pick)
+                taken = {n for n, _ in shared}
+                more |= {shared | {(n, pick[n])}: None for n in names if n not in taken}
+        asked = list(more)
+    return list(dict.fromkeys(found))
+
+
+def _match_by_witnesses(source: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``source`` with ``__matched``: whether one target row differs from it in all columns."""
+    rows = _witnesses(target, columns)
+    if not rows:
+        return source.withColumn("__matched", F.lit(False))
+    kinds = [source.select(named(c)).schema[0].dataType for c in columns]
+    known = F.array(*[F.struct(*[F.lit(v).cast(k).alias(f"_{i}") for i, (v, k) in enumerate(zip(r, kinds))]) for r in rows])
+    differs = F.exists(known, lambda t: reduce(operator.and_, [t[f"_{i}"] != named(c) for i, c in enumerate(columns)]))
+    return source.withColumn("__matched", F.coalesce(differs, F.lit(False)))
+
+
+def _in_parts(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``rows`` dealt into tasks by ranges of ``order``, with the task's number as ``part``.
+
+    The checkpoint keeps the ranges, which another run would draw elsewhere.
+    """
+    return rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint()
+
+
+def _with_rank(values: DataFrame, descending: bool) -> DataFrame:
+    """Distinct ``value``s with their ``rank`` from 0, without sorting all in one task."""
+    by = F.col("value").desc() if descending else F.col("value").asc()
+    parts = _in_parts(values, [by])
+    # One row for each part, so a single task can order them.
+    before = parts.groupBy("part").count().select(
+        "part", F.coalesce(F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before")
     )
+    place = F.row_number().over(Window.partitionBy("part").orderBy(by)) - 1
+    return parts.withColumn("place", place).join(before, "part").select("value", (F.col("place") + F.col("before")).alias("rank"))
 
-    def running(df: DataFrame, order: str, within: Sequence[str]) -> DataFrame:
-        for side, by in (("before", F.col(order).asc()), ("after", F.col(order).desc())):
-            w = Window.partitionBy(*within).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
-            df = df.withColumn(f"low_{side}", F.min("low").over(w)).withColumn(f"high_{side}", F.max("high").over(w))
-        return df
 
-    # One row for each partition, so a single task can order them.
-    parts = running(values.groupBy("part").agg(*bounds), "part", [])
-    parts = parts.select("part", *[F.col(c).alias(f"part_{c}") for c in parts.columns if "_" in c])
-    places = running(values, "at", ["part"]).join(parts, "part")
-    sides = {"<": ["before"], "<=": ["before", "self"], ">": ["after"], ">=": ["after", "self"]}.get(comparator, ["before", "after"])
+def _dominated(asked: DataFrame, target: DataFrame, comparator: str) -> DataFrame:
+    """The rows of ``asked`` for which one ``target`` row satisfies an inequality in every column.
 
-    def bound(name: str, best) -> Column:
-        known = [F.col(name)] if "self" in sides else []
-        known += [F.col(f"{p}{name}_{side}") for side in sides if side != "self" for p in ("", "part_")]
-        return best(*known)
+    Both have the same two or more columns, without NULLs. All but the last two are answered by ranges:
+    the values of a column are ranked, and the ranks below any limit are made up of few ranges of 1, 2, 4, ...
+    ranks that begin at a multiple of their length. Each target row joins the ranges it lies in, and each
+    asked row those that make up its limit. Within equal ranges, rows are sorted by the last column but
+    one, and the best last value so far tells whether the asked row is met.
 
-    places = places.select(F.col("at").alias("__at"), bound("low", F.least).alias("__low"), bound("high", F.greatest).alias("__high"))
-    found = source.join(places, first == F.col("__at"), "left")
-    return found.withColumn("__matched", _any_of([_meets_bounds(comparator, F.col("__low"), F.col("__high"), second)]))
+    Rows are copied for each range, so the columns with the fewest values go first: a column with d values
+    copies a row at most log2(d) + 1 times.
+    """
+    up, strict = comparator in ("<", "<="), comparator in ("<", ">")
+    names = asked.columns
+    sizes = target.agg(*[F.approx_count_distinct(n).alias(n) for n in names]).first()
+    *leading, first, second = sorted(names, key=lambda n: sizes[n])
+    best = F.min if up else F.max
+    held, wanted, ranges = target, asked, []
+    for name in leading:
+        ranks = _with_rank(target.select(F.col(name).alias("value")).union(asked.select(F.col(name).alias("value"))).distinct(), not up)
+        levels = (ranks.agg(F.coalesce(F.max("rank"), F.lit(0)).alias("top")).first().top + 1).bit_length()
+        ranks = ranks.withColumnRenamed("value", name)
+        limit = F.col("rank") if strict else F.col("rank") + 1
+        steps = F.sequence(F.lit(0), F.lit(levels))
+
+        def number(rank: Column, level: Column) -> Column:
+            return F.call_function("shiftright", rank, level.cast("int"))
+
+        lies = F.transform(steps, lambda i: number(F.col("rank"), i) * 64 + i)
+        makes = F.transform(F.filter(steps, lambda i: number(limit, i) % 2 == 1), lambda i: (number(limit, i) - 1) * 64 + i)
+        ranges.append(f"range_{name}")
+        # Only ranges that begin at an even multiple are ever asked for.
+        held = held.join(ranks, name).withColumn(ranges[-1], F.explode(F.filter(lies, lambda n: F.floor(n / 64) % 2 == 0))).drop("rank", name)
+        wanted = wanted.join(ranks, name).withColumn(ranges[-1], F.explode(makes)).drop("rank")
+    held = held.groupBy(*ranges, first).agg(best(second).alias("held"))
+    none = F.lit(None).cast(held.schema["held"].dataType)
+    # A target row counts for the asked rows after it. With equal values it does unless the comparison is strict.
+    rows = held.withColumn("asks", F.lit(0 if not strict else 1)).unionByName(
+        wanted.withColumn("asks", F.lit(1 if not strict else 0)).withColumn("held", none), allowMissingColumns=True
+    )
+    by = [*map(F.col, ranges), F.col(first).asc() if up else F.col(first).desc(), F.col("asks")]
+    parts = _in_parts(rows, [*by, F.col(second)])
+    within = Window.partitionBy("part", *ranges).orderBy(*by[len(ranges):]).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*ranges).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.groupBy("part", *ranges).agg(best("held").alias("held")).withColumn("carried", best("held").over(earlier)).drop("held")
+    compare = _COMPARATORS[comparator]
+    met = _any_of([compare(F.col("so_far"), F.col(second)), compare(F.col("carried"), F.col(second))])
+    return (
+        parts.withColumn("so_far", best("held").over(within)).where(F.col("asks") == (0 if strict else 1))
+        .join(carried, ["part", *ranges]).where(met).select(*names).distinct()
+    )
+
+
+def _match_all_columns(source: DataFrame, target: DataFrame, columns: Sequence[str], comparator: str) -> DataFrame:
+    """``source`` with ``__matched``: whether one target row satisfies an inequality in all columns."""
+    shared_dir(source.sparkSession)
+    keys = [f"key_{i}" for i in range(len(columns))]
+    asked, held = (df.select(*[named(c).alias(k) for c, k in zip(columns, keys)]).na.drop().distinct() for df in (source, target))
+    found = _dominated(asked, held, comparator).select(*[F.col(k).alias(f"__{k}") for k in keys], F.lit(True).alias("__found"))
+    joined = source.join(found, reduce(operator.and_, [named(c) == F.col(f"__{k}") for c, k in zip(columns, keys)]), "left")
+    return joined.withColumn("__matched", F.col("__found").isNotNull())
 
 
 def match_on_columns(
@@ -135,8 +212,8 @@ def match_on_columns(
     for at least one (``or``). Each source row appears at most once, however many target rows match;
     its columns are kept unchanged. A comparison with NULL is never satisfied, except by ``<=>``.
 
-    Works at any size of both tables, except for an inequality over three or more columns joined by
-    ``and``: only a comparison of all pairs could answer that, so it raises.
+    Works at any size of both tables, without comparing all pairs. Inequalities of many columns that all have
+    many values, joined by ``and``, take the most room (see ``_dominated``).
     """
     if comparator not in _COMPARATORS:
         raise ValueError(f"unknown comparator {comparator!r}")
@@ -150,10 +227,10 @@ def match_on_columns(
         return source.join(keyed, reduce(operator.and_, parts), how)
     if combine == "or" or len(columns) == 1:
         found = _match_any_column(source, target, columns, comparator)
-    elif len(columns) == 2:
-        found = _match_both_columns(source, target, columns, comparator)
+    elif comparator in ("<>", "!="):
+        found = _match_by_witnesses(source, target, columns)
     else:
-        raise ValueError(f"{comparator!r} joined by 'and' works on at most two columns")
+        found = _match_all_columns(source, target, columns, comparator)
     wanted = F.col("__matched") if how == "left_semi" else ~F.col("__matched")
     return found.where(wanted).select(*[named(c) for c in source.columns])
 

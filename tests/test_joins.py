@@ -1,9 +1,11 @@
 import itertools
 import operator
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from eventwide.operators.joins import match_on_columns
+from eventwide.operators.joins import _witnesses, match_on_columns
 
 COMPARE = {
     "=": operator.eq,
@@ -38,7 +40,35 @@ def test_every_comparator_matches_like_a_comparison_of_all_pairs(spark, target):
         assert sorted(r.id for r in rest.collect()) == [i for i, _, _ in source if i not in want], (sign, word)
 
 
-def test_an_inequality_of_three_columns_joined_by_and_is_refused(spark):
-    rows = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
-    with pytest.raises(ValueError, match="two columns"):
-        match_on_columns(rows, rows, ["a", "b", "c"], "<")
+def test_five_columns_match_like_a_comparison_of_all_pairs(spark):
+    chance = random.Random(5)
+
+    def rows(n):
+        # Few values in some columns, many in others, and a null now and then.
+        return [
+            tuple(None if chance.random() < 0.03 else kind(chance.randrange(size)) for kind, size in zip((str, int, int, str, int), (3, 2, 9, 40, 60)))
+            for _ in range(n)
+        ]
+
+    schema = "a string, b long, c int, `d.e` string, f long"
+    source, target = rows(120), rows(14)
+    left, right = spark.createDataFrame([(i, *r) for i, r in enumerate(source)], "id int, " + schema), spark.createDataFrame(target, schema)
+    for sign, op in COMPARE.items():
+        want = [
+            i for i, s in enumerate(source)
+            if any(all(x is not None and y is not None and op(x, y) for x, y in zip(t, s)) for t in target)
+        ]
+        found = match_on_columns(left, right, right.columns, sign)
+        assert "NestedLoop" not in found._jdf.queryExecution().toString()
+        assert sorted(r.id for r in found.collect()) == want, sign
+
+
+def test_witnesses_do_not_grow_with_the_table(spark):
+    target = spark.range(20_000).select(*[(F.col("id") * p % 997).alias(f"c{p}") for p in (2, 3, 5)])
+    assert len(_witnesses(target, target.columns)) <= 16
+
+
+def test_a_table_matches_itself(spark):
+    rows = spark.createDataFrame([(1, 2, 3), (2, 3, 4), (2, 3, 4)], "a int, b int, c int")
+    assert match_on_columns(rows, rows, ["a", "b", "c"], "<").count() == 2
+    assert match_on_columns(rows, rows, ["a", "b", "c"], ">=").count() == 3
