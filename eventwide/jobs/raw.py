@@ -164,24 +164,39 @@ def match_on_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated.select(*inp.batch.columns)
 
 
+_EVERY_MATCH = [(comp, word) for comp in ("=", "<>", "<", "<=", ">", ">=") for word in ("and", "or")]
+
+
+def _count_matches(inp: Inputs, columns: list[str], by: list[str]) -> DataFrame:
+    """Delivered rows that the log matches on ``columns``, and the others, for every comparator and group of ``by``."""
+    shared_dir(inp.spark)
+    # Only the compared columns matter, so repeats are counted and compared once.
+    batch = with_identity(inp.batch).groupBy(*columns).agg(F.count("*").alias("rows")).checkpoint(eager=True)
+    log = identity_of_log(inp.log).select(*columns).distinct().checkpoint(eager=True)
+    groups = "".join(f"{c} {batch.schema[c].dataType.simpleString()}, " for c in by)
+
+    def counts(df: DataFrame) -> dict[tuple, int]:
+        return {tuple(r)[:-1]: r["rows"] for r in df.groupBy(*by).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")).collect()}
+
+    total = counts(batch)
+
+    def run(case: tuple[str, str]) -> list[tuple]:
+        found = counts(match_op(batch, log, columns, *case))
+        return [(*case, *group, found.get(group, 0), rows - found.get(group, 0)) for group, rows in total.items()]
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        out = [row for rows in pool.map(run, _EVERY_MATCH) for row in rows]
+    return inp.spark.createDataFrame(out, f"comp string, join_str string, {groups}matched bigint, unmatched bigint")
+
+
 def match_any_comparator(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many delivered rows the log matches by user and time, for each comparator and joining word."""
-    inp = Inputs(spark, data_dir)
-    columns = ["user_pseudo_id", "event_timestamp"]
-    shared_dir(spark)
-    # Only the compared columns matter, so repeats are counted and compared once.
-    batch = inp.batch.groupBy(*columns).agg(F.count("*").alias("rows")).checkpoint(eager=True)
-    log = inp.log.select(*columns)
-    total = batch.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n")).first().n
+    return _count_matches(Inputs(spark, data_dir), ["user_pseudo_id", "event_timestamp"], [])
 
-    def run(case: tuple[str, str]) -> tuple[str, str, int, int]:
-        found = match_op(batch, log, columns, *case).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n")).first().n
-        return *case, found, total - found
 
-    cases = [(comp, word) for comp in ("=", "<>", "<", "<=", ">", ">=") for word in ("and", "or")]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        out = list(pool.map(run, cases))
-    return spark.createDataFrame(out, "comp string, join_str string, matched bigint, unmatched bigint")
+def match_identity_any_comparator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same by all five identity columns, for each event type of the delivery."""
+    return _count_matches(Inputs(spark, data_dir), list(IDENTITY), ["event_name"])
 
 
 def inserted_rows(log: DataFrame, batch: DataFrame, events: list[str]) -> DataFrame:
