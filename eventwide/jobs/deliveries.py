@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from eventwide.jobs.inputs import Inputs
 from eventwide.plans.deliveries import load_delivery
 from eventwide.plans.fanout import stage_by_event
-from eventwide.plans.raw import build_raw_table
+from eventwide.plans.raw import RAW_TIEBREAK, begin_load, build_raw_table, load_raw_incremental, new_raw_rows, raw_rows
 from eventwide.plans.report import build_report_from_raw, report_plan
-from eventwide.plans.tables import TableStore
+from eventwide.plans.tables import TableStore, append_by_name
 from eventwide.session import named
+from eventwide.spec import RAW_CLUSTER
 
 
 def _raw_events(inp: Inputs) -> list[str]:
@@ -66,6 +68,43 @@ def load_daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resume_default_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the later delivery into all raw tables, stop halfway, and start the same load again.
+
+    At the stop, each table has the delivery's Android rows only. Returns the rows of each event and date
+    before the load, at the stop and in the end, which are those of a load that never stopped.
+    """
+    inp = Inputs(spark, data_dir)
+    inp.require_valid_logs()
+    store = TableStore.fresh(spark, "resume")
+    events = _raw_events(inp)
+    log = stage_by_event(store, inp.log, events, "staged_log")
+    batch = stage_by_event(store, inp.batch, events, "staged_batch")
+
+    def run(event: str) -> list[tuple]:
+        columns = inp.columns(event)
+        table = build_raw_table(store, log, event, inp.spec, columns)
+
+        def sizes() -> dict:
+            return {r.event_date: r["count"] for r in store.read(table).groupBy("event_date").count().collect()}
+
+        before = sizes()
+        fresh = new_raw_rows(store, table, batch, event, inp.spec, columns)
+        kept = begin_load(store, table, event, "event_batch", fresh, raw_rows(batch, event, inp.spec, columns))
+        stored = store.read(kept).where("not __stored and platform = 'ANDROID'").drop("__stored")
+        append_by_name(stored, table, RAW_CLUSTER, RAW_TIEBREAK)
+        stopped = sizes()
+        load_raw_incremental(store, table, batch, event, inp.spec, columns, delivery_id="event_batch")
+        after = sizes()
+        return [(event, d, before.get(d, 0), stopped.get(d, 0), n) for d, n in after.items()]
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = [row for found in pool.map(run, events) for row in found]
+    return spark.createDataFrame(
+        rows, "event_name string, event_date date, rows_before bigint, rows_at_stop bigint, rows_after bigint"
+    )
+
+
 # The columns of all reports together, in the order of the combined table.
 REPORT_COLUMNS = (
     "event_date", "id", "platform", "currency", "method", "screen_name", "play_type_0", "play_type_1",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventwide.operators.manifest import ParamColumn, collect_manifest, column_manifest
 from eventwide.plans.staging import path_exists
 from eventwide.sources.catalog import read_param_catalog, read_param_catalog_csv
-from eventwide.sources.event_log import check_schema, file_schema, read_event_log, require_schema
+from eventwide.sources.event_log import check_schema, read_event_log, require_schema, table_schemas
 from eventwide.sources.settings import read_measures_table, read_settings_table, spec_from_tables
 from eventwide.spec import LoaderSpec
 
@@ -66,7 +66,7 @@ class Inputs:
 
     def require_valid_logs(self, names: tuple[str, ...] = ("event_log", "event_batch")) -> None:
         """Stop before any write when a log's files differ from the declared schema."""
-        found = {name: file_schema(self.spark, self.path(name)) for name in names}
+        found = {name: table_schemas(self.spark, self.path(name)) for name in names}
         require_schema(check_schema(self.spark, found))
 
     def columns(self, event_name: str) -> list[ParamColumn]:

@@ -235,6 +235,27 @@ def match_on_columns(
     return found.where(wanted).select(*[named(c) for c in source.columns])
 
 
+_BLOCK_BITS = 32_768
+# At most 16 MB of bits reach each executor, however large a delivery is.
+_MOST_BLOCKS = 4_096
+
+
+def may_match(target: DataFrame, source: DataFrame, columns: Sequence[str], source_rows: int) -> DataFrame:
+    """The rows of ``target`` that can equal a ``source`` row on ``columns``, with a few others.
+
+    The source's keys become a table of bits, which is sent to every executor. So rows of a large
+    target that match nothing are left out before any shuffle. ``source_rows`` only sets the table's size.
+    """
+    blocks = max(1, min(_MOST_BLOCKS, -(-source_rows * 16 // _BLOCK_BITS)))
+    key = F.xxhash64(*[named(c) for c in columns])
+    block, bit = F.pmod(key, F.lit(blocks)), F.pmod(F.shiftrightunsigned(key, 24), F.lit(_BLOCK_BITS))
+    bits = source.select(block.alias("__block"), bit.alias("__bit")).groupBy("__block").agg(F.bitmap_construct_agg("__bit").alias("__bits"))
+    joined = target.withColumn("__key_block", block).withColumn("__bit", bit).join(F.broadcast(bits), F.col("__key_block") == F.col("__block"))
+    byte = F.ascii(F.decode(F.substring("__bits", (F.shiftright("__bit", 3) + 1).cast("int"), F.lit(1)), "ISO-8859-1"))
+    is_set = F.call_function("shiftright", byte, (F.col("__bit") % 8).cast("int")).bitwiseAND(F.lit(1)) == 1
+    return joined.where(is_set).select(*[named(c) for c in target.columns])
+
+
 def anti_join_new_events(
     source: DataFrame,
     target: DataFrame,

@@ -53,19 +53,26 @@ def load_delivery(
     events: Sequence[str],
     null_safe: bool = False,
     parallelism: int = 4,
+    delivery_id: str | None = None,
 ) -> dict[str, LoadResult]:
     """Insert the delivery's new rows of each event, then recompute the report dates that gained rows.
 
-    Reports are computed from the raw tables, for the events that have a report.
+    Reports are computed from the raw tables, for the events that have a report. With a ``delivery_id``, a
+    load that stopped can be run again, and a finished one changes nothing.
     """
 
     def load(event: str) -> LoadResult:
         table = ensure_raw_table(store, event, spec, manifest[event])
-        result = load_raw_incremental(store, table, delivery, event, spec, manifest[event], null_safe, count=True)
         if spec.report(event) is not None:
             ensure_report_table(store, event, spec, manifest[event])
-            refresh_report_from_raw(store, event, spec, manifest[event], result.dates)
-        return result
+
+        def refresh(dates: Sequence[str]) -> None:
+            if spec.report(event) is not None:
+                refresh_report_from_raw(store, event, spec, manifest[event], dates)
+
+        return load_raw_incremental(
+            store, table, delivery, event, spec, manifest[event], null_safe, count=True, delivery_id=delivery_id, then=refresh
+        )
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return dict(zip(events, pool.map(load, events)))

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from eventwide.session import named, quote_identifier, run_folder
 
 PARTITION = "event_date"
+# What the names of tables begin with that live only as long as one step of a job.
+SCRATCH = "scratch_"
 
 
 def table_suffix(event_name: str) -> str:
@@ -62,6 +66,36 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(table)
 
+    def tables(self, prefix: str) -> list[str]:
+        """Qualified names of the tables whose own names begin with ``prefix``."""
+        found = self.spark.catalog.listTables(self.database, f"{prefix}*")
+        return sorted(f"{quote_identifier(self.database)}.{quote_identifier(t.name)}" for t in found)
+
+    @contextmanager
+    def kept(self, df: DataFrame) -> Iterator[DataFrame]:
+        """``df``, computed once and stored as a table of this database for as long as it is used.
+
+        Unlike a checkpoint, nothing of its rows stays behind.
+        """
+        name = f"{quote_identifier(self.database)}.{quote_identifier(f'{SCRATCH}{uuid.uuid4().hex}')}"
+        try:
+            df.write.saveAsTable(name)
+            yield self.spark.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    @property
+    def erased_users(self) -> str:
+        """The table of users that may never be stored again."""
+        return self.name("audit", "erased_users")
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those of erased users; rows without a user stay."""
+        if not self.exists(self.erased_users):
+            return rows
+        erased = self.read(self.erased_users).distinct().withColumnRenamed("user_pseudo_id", "__erased")
+        return rows.join(erased, F.col("user_pseudo_id") == F.col("__erased"), "left_anti")
+
     def read(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
         """Read a table back, with its columns in ``columns`` order when given.
 

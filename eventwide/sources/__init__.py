@@ -4,9 +4,9 @@ from eventwide.sources.catalog import read_param_catalog, read_param_catalog_csv
 from eventwide.sources.event_log import (
     EVENT_LOG_SCHEMA,
     check_schema,
-    file_schema,
     read_event_log,
     require_schema,
+    table_schemas,
 )
 from eventwide.sources.settings import (
     read_measures_table,
@@ -17,7 +17,6 @@ from eventwide.sources.settings import (
 __all__ = [
     "EVENT_LOG_SCHEMA",
     "check_schema",
-    "file_schema",
     "read_event_log",
     "read_measures_table",
     "read_param_catalog",
@@ -25,4 +24,5 @@ __all__ = [
     "read_settings_table",
     "require_schema",
     "spec_from_tables",
+    "table_schemas",
 ]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,38 +89,57 @@ def schema_paths(schema: T.StructType) -> list[tuple[str, str]]:
 
 def check_schema(
     spark: SparkSession,
-    found: dict[str, T.StructType],
+    found: Mapping[str, T.StructType | Sequence[T.StructType]],
     expected: T.StructType = EVENT_LOG_SCHEMA,
 ) -> DataFrame:
-    """Compare the schema read from each table with the declared one, field by field.
+    """Compare the schemas read from each table's files with the declared one, field by field.
 
     Returns (table_name, path, expected_type, found_type, ok): one row per declared path and
-    per extra path found. ``found_type`` is NULL for a missing field, ``expected_type`` NULL
-    for an extra one. The comparison covers schemas only, so it runs on the driver.
+    per extra path found. ``found_type`` is NULL for a field that some file lacks, ``expected_type`` NULL
+    for an extra one. Where files differ, the type that isn't expected is shown. The comparison covers
+    schemas only, so it runs on the driver.
     """
     rows = []
     want = dict(schema_paths(expected))
-    for table, schema in found.items():
-        have = dict(schema_paths(schema))
+    for table, schemas in found.items():
+        files = [dict(schema_paths(s)) for s in ([schemas] if isinstance(schemas, T.StructType) else schemas)]
         for path, etype in want.items():
-            ftype = have.get(path)
+            ftype = next((have.get(path) for have in files if have.get(path) != etype), etype if files else None)
             rows.append((table, path, etype, ftype, ftype == etype))
-        for path, ftype in have.items():
-            if path not in want:
-                rows.append((table, path, None, ftype, False))
+        extra = {path: ftype for have in files for path, ftype in have.items() if path not in want}
+        rows += [(table, path, None, ftype, False) for path, ftype in extra.items()]
     return spark.createDataFrame(
         rows,
         "table_name string, path string, expected_type string, found_type string, ok boolean",
     )
 
 
-def file_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The schema stored in the Parquet files of a path, merged over all of them.
+def file_schemas(spark: SparkSession, files: Iterable[str], parallelism: int = 8) -> list[T.StructType]:
+    """The schema of each Parquet file by itself, in the order of ``files``.
 
-    A column that only some files have, such as a renamed one, is part of it; types that don't fit
-    together raise an error.
+    A merged schema would hide a column that only some files lack, which then reads as NULL. Only the
+    files' footers are read.
     """
-    return spark.read.option("mergeSchema", "true").parquet(path).schema
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(lambda file: spark.read.parquet(file).schema, files))
+
+
+def table_schemas(spark: SparkSession, path: str) -> list[T.StructType]:
+    """The schema of each file of a table; a column that names a folder (``event_date=...``) counts for all."""
+    rows = spark.read.parquet(path)
+    files = rows.inputFiles()
+    if not files:
+        return [rows.schema]
+    schemas = file_schemas(spark, files)
+    inside = {f.name for s in schemas for f in s.fields}
+    folders = [f for f in rows.schema.fields if f.name not in inside and f"/{f.name}=" in files[0]]
+    return [T.StructType([*s.fields, *folders]) for s in schemas]
+
+
+def first_fault(schema: T.StructType, expected: T.StructType = EVENT_LOG_SCHEMA) -> str | None:
+    """The first declared column or nested field that a file lacks or holds with another type."""
+    have = dict(schema_paths(schema))
+    return next((path for path, kind in schema_paths(expected) if have.get(path) != kind), None)
 
 
 class SchemaMismatch(ValueError):

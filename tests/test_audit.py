@@ -132,3 +132,20 @@ def test_event_filters_compare_names_exactly(spark):
     assert sorted(r.event_name for r in exclude_events(rows, ["a", "b"]).collect()) == ["A", "c"]
     spec = LoaderSpec(reports=(ReportSpec("b"), ReportSpec("c")))
     assert sorted(r.event_name for r in select_report_events(rows, spec).collect()) == ["b", "c"]
+
+
+def test_a_file_that_lacks_a_column_is_noticed_among_others(spark, tmp_path):
+    from eventwide.sources.event_log import check_schema, first_fault, table_schemas
+
+    path = str(tmp_path / "log")
+    rows = log(spark, [event("a")]).coalesce(1)
+    rows.write.parquet(path)
+    rows.drop("user_pseudo_id").write.mode("append").parquet(path)
+    rows.write.mode("append").parquet(path)
+    schemas = table_schemas(spark, path)
+    assert sorted(map(str, map(first_fault, schemas))) == ["None", "None", "user_pseudo_id"]
+    bad = check_schema(spark, {"log": schemas}).where(~F.col("ok")).collect()
+    assert [(r.path, r.found_type) for r in bad] == [("user_pseudo_id", None)]
+    dated = str(tmp_path / "dated")
+    rows.write.partitionBy("event_date").parquet(dated)
+    assert check_schema(spark, {"log": table_schemas(spark, dated)}).where(~F.col("ok")).count() == 0

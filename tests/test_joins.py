@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from eventwide.operators.joins import _witnesses, match_on_columns
+from eventwide.operators.joins import _witnesses, match_on_columns, may_match
 
 COMPARE = {
     "=": operator.eq,
@@ -72,3 +72,14 @@ def test_a_table_matches_itself(spark):
     rows = spark.createDataFrame([(1, 2, 3), (2, 3, 4), (2, 3, 4)], "a int, b int, c int")
     assert match_on_columns(rows, rows, ["a", "b", "c"], "<").count() == 2
     assert match_on_columns(rows, rows, ["a", "b", "c"], ">=").count() == 3
+
+
+def test_few_stored_rows_are_left_for_a_small_delivery(spark):
+    stored = spark.range(50_000).selectExpr("id", "if(id % 9 = 0, null, cast(id as string)) as user", "id as other")
+    delivery = stored.where("id % 500 = 0").select("id", "user")
+    found = may_match(stored, delivery, ["id", "user"], 100)
+    assert found.columns == stored.columns
+    left = {r.id for r in found.collect()}
+    assert {r.id for r in delivery.collect()} <= left
+    assert len(left) < 2_000
+    assert may_match(stored, delivery.where("id < 0"), ["id", "user"], 0).count() == 0

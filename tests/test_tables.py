@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from eventwide.operators.manifest import collect_manifest, column_manifest
 from eventwide.plans.deliveries import load_delivery
 from eventwide.plans.fanout import fan_out_events, stage_by_event
-from eventwide.plans.raw import build_raw_table, load_raw_incremental, new_raw_rows
+from eventwide.plans.raw import begin_load, build_raw_table, load_raw_incremental, new_raw_rows, raw_rows
 from eventwide.plans.report import build_report, refresh_report
 from eventwide.plans.tables import TableStore, append_by_name, drop_dates
 from eventwide.spec import LoaderSpec, ReportSpec
@@ -102,19 +102,38 @@ def test_fan_out_fails_before_writing_on_a_measure_named_like_a_dimension(spark,
     assert spark.catalog.listTables(store.database) == []
 
 
-def test_a_load_that_stopped_halfway_adds_only_what_is_missing(spark, cols):
-    store = TableStore.fresh(spark)
-    table = build_raw_table(store, log(spark, [keyed(micros=1)]), "e", SPEC, cols)
-    batch = log(spark, [keyed(micros=1), keyed(micros=5), keyed(micros=5)])
-    load = dict(null_safe=True, count=True, delivery_id="day 2")
-    assert load_raw_incremental(store, table, batch, "e", SPEC, cols, **load).rows_inserted == 2
-    # As if the first attempt had stored only one of the two equal rows.
-    stored = store.read(table).dropDuplicates().checkpoint()
-    drop_dates(spark, table, ["2026-09-01"])
-    append_by_name(stored, table)
-    assert load_raw_incremental(store, table, batch, "e", SPEC, cols, **load).rows_inserted == 1
-    assert load_raw_incremental(store, table, batch, "e", SPEC, cols, **load).rows_inserted == 0
-    assert sorted(r.event_timestamp for r in store.read(table).collect()) == [1, 5, 5]
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_a_load_that_stopped_halfway_adds_only_what_is_missing(spark, cols, null_safe):
+    first = log(spark, [keyed(micros=1), keyed(user=None, micros=2), keyed(user=None, micros=2)])
+    batch = log(
+        spark,
+        [keyed(micros=1), keyed(micros=5), keyed(micros=5), keyed(day=3, micros=6)]
+        + [keyed(user=None, micros=m) for m in (2, 2, 7, 7, 7)],
+    )
+
+    def stored(store):
+        return sorted((str(r.user_pseudo_id), r.event_timestamp) for r in store.read(store.name("raw", "e")).collect())
+
+    def load(store, **options):
+        return load_raw_incremental(store, store.name("raw", "e"), batch, "e", SPEC, cols, null_safe, count=True, **options)
+
+    undisturbed = TableStore.fresh(spark)
+    build_raw_table(undisturbed, first, "e", SPEC, cols)
+    load(undisturbed)
+    want = stored(undisturbed)
+    new = len(want) - 3
+    for stop in range(new + 1):
+        store = TableStore.fresh(spark)
+        table = build_raw_table(store, first, "e", SPEC, cols)
+        fresh = new_raw_rows(store, table, batch, "e", SPEC, cols, null_safe)
+        kept = begin_load(store, table, "e", "day 2", fresh, raw_rows(batch, "e", SPEC, cols))
+        rows = [r for r in spark.table(kept).orderBy("event_timestamp", "user_pseudo_id").collect() if not r["__stored"]]
+        append_by_name(spark.createDataFrame(rows[:stop], spark.table(kept).schema).drop("__stored"), table)
+        assert load(store, delivery_id="day 2").rows_inserted == new - stop
+        assert stored(store) == want
+        assert load(store, delivery_id="day 2").rows_inserted == 0
+        assert stored(store) == want
+        assert [t.name for t in spark.catalog.listTables(store.database)] == ["raw_e"]
 
 
 def test_a_load_within_dates_reads_only_the_dates_of_the_delivery(spark, cols):
