@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventwide.jobs.inputs import Inputs
 from eventwide.jobs.raw import inserted_rows
@@ -15,7 +16,8 @@ from eventwide.plans.daily import incremental_run
 from eventwide.plans.fanout import fan_out_events as fan_out_op
 from eventwide.plans.fanout import check_plans, stage_by_event
 from eventwide.plans.report import build_report, only_dates, refresh_report, report_plan, report_rows
-from eventwide.plans.tables import TableStore, drop_dates
+from eventwide.plans.tables import TableStore, drop_dates, publish_dates, write_dates
+from eventwide.spec import REPORT_CLUSTER
 
 
 def build_report_event(spark: SparkSession, data_dir: str, event_name: str) -> DataFrame:
@@ -128,6 +130,58 @@ def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _open_reader(store: TableStore, table: str, times: str) -> DataFrame:
+    """Rows and events of each date, from the files that the table has now, whenever they are counted."""
+    report = store.read(table)
+    files = report.inputFiles()
+    if not files:
+        rows = report.limit(0).select("event_date", F.col(f"`{times}`").alias("times"))
+    else:
+        day = F.regexp_extract("_metadata.file_path", "event_date=([^/]+)/[^/]*$", 1).cast("date")
+        schema = T.StructType([f for f in report.schema if f.name != "event_date"])
+        rows = store.spark.read.schema(schema).parquet(*files).select(day.alias("event_date"), F.col(f"`{times}`").alias("times"))
+    return rows.groupBy("event_date").agg(F.count("*").alias("rows"), F.sum("times").cast("bigint").alias("times"))
+
+
+def publish_reports_without_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh every report for the later delivery while readers are at work; what each of them finds.
+
+    They read before the refresh, while its rows are written, from before until after they are published,
+    and afterwards.
+    """
+    inp = Inputs(spark, data_dir)
+    inp.require_valid_logs()
+    store = TableStore.fresh(spark, "publish")
+    events = [e for e in inp.spec.report_events if e in inp.manifest]
+    log = stage_by_event(store, inp.log, events, "staged_log")
+    batch = stage_by_event(store, inp.batch, events, "staged_batch")
+
+    def run(event: str) -> list[tuple]:
+        cols = inp.columns(event)
+        times = report_plan(event, inp.spec, cols).times_column
+        table = build_report(store, log, event, inp.spec, cols)
+        found = []
+
+        def read(reader: str, rows: DataFrame) -> None:
+            found.extend((reader, event, r.event_date, r.rows, r.times) for r in rows.collect())
+
+        read("before", _open_reader(store, table, times))
+        with store.kept(inserted_rows(log, batch, [event])) as fresh:
+            dates = [r.event_date for r in fresh.select("event_date").distinct().collect()]
+            rows = report_rows(log.unionByName(fresh), event, inp.spec, cols, dates)
+            new = write_dates(store, rows, table, dates, REPORT_CLUSTER)
+        read("writing", _open_reader(store, table, times))
+        across = _open_reader(store, table, times)
+        publish_dates(store, new)
+        read("across", across)
+        read("after", _open_reader(store, table, times))
+        return found
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        out = [row for rows in pool.map(run, events) for row in rows]
+    return spark.createDataFrame(out, "reader string, event_name string, event_date date, rows bigint, times bigint")
+
+
 def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report event and date: events with a user in the log against the report's count.
 

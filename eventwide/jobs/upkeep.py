@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from eventwide.jobs.inputs import Inputs
 from eventwide.operators.manifest import audit_param_drift, collect_manifest, column_manifest
 from eventwide.plans import erase
+from eventwide.plans.daily import incremental_run, new_rows_without_table
 from eventwide.plans.deliveries import empty_log
 from eventwide.plans.fanout import fan_out_events, stage_by_event
 from eventwide.plans.raw import build_raw_table
@@ -36,6 +37,37 @@ def erase_user(spark: SparkSession, data_dir: str, user: str = QA_DEVICE) -> Dat
     return changes
 
 
+def keep_user_erased(spark: SparkSession, data_dir: str, user: str = QA_DEVICE) -> DataFrame:
+    """Load the log and the later delivery, erase one user, and load the delivery again; rows after each step."""
+    inp = Inputs(spark, data_dir)
+    inp.require_valid_logs()
+    store = TableStore.fresh(spark, "erased")
+    events = sorted(inp.manifest)
+
+    def stage(step: int) -> tuple[DataFrame, DataFrame]:
+        return tuple(stage_by_event(store, store.without_erased(df), events, f"staged_{n}_{step}") for n, df in (("log", inp.log), ("batch", inp.batch)))
+
+    def sizes() -> dict[tuple[str, str], int]:
+        tables = [(e, layer) for e in events for layer in ("raw", "report") if store.exists(store.name(layer, e))]
+        return {(e, layer): store.read(store.name(layer, e)).count() for e, layer in tables}
+
+    log, batch = stage(1)
+    fan_out_events(store, log, inp.spec, inp.manifest, audit_param_drift(inp.catalog, inp.spec), staged=True)
+    incremental_run(store, log, batch, inp.spec, inp.manifest, null_safe=True)
+    loaded = sizes()
+    more = stage_by_event(store, new_rows_without_table(log, batch, inp.spec, inp.manifest), events, "staged_more_1")
+    erase.erase_user(store, user, log.unionByName(more), inp.spec, inp.manifest)
+    for name in ("log", "batch", "more"):
+        empty_log(spark).write.mode("overwrite").parquet(f"{store.location}/staged_{name}_1")
+    erased = sizes()
+    incremental_run(store, *stage(2), inp.spec, inp.manifest, null_safe=True)
+    again = sizes()
+    rows = [(*table, n, erased[table], again[table]) for table, n in loaded.items()]
+    return spark.createDataFrame(
+        rows, "event_name string, layer string, rows_loaded bigint, rows_erased bigint, rows_redelivered bigint"
+    )
+
+
 def with_drift_approved(inp: Inputs) -> LoaderSpec:
     """The settings with every undecided key allowed, in the catalog's order."""
     keys = inp.catalog.join(audit_param_drift(inp.catalog, inp.spec), "key").groupBy("key").agg(F.min("line_no").alias("line"))

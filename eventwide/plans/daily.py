@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,14 @@ def new_log_rows(log: DataFrame, delivery: DataFrame, event_name: str, null_safe
     return anti_join_new_events(incoming, stored, IDENTITY, null_safe).select(*delivery.columns)
 
 
+def new_rows_without_table(
+    log: DataFrame, delivery: DataFrame, spec: LoaderSpec, manifest: Mapping[str, Sequence[ParamColumn]]
+) -> DataFrame:
+    """The delivery's new rows (NULL equal to NULL) of events that have a report but no raw table."""
+    events = [e for e in sorted(manifest) if e in spec.excluded_events and spec.report(e) is not None]
+    return reduce(DataFrame.unionByName, [new_log_rows(log, delivery, e, True) for e in events], delivery.limit(0))
+
+
 def incremental_run(
     store: TableStore,
     log: DataFrame,
@@ -37,6 +46,7 @@ def incremental_run(
     spec: LoaderSpec,
     manifest: Mapping[str, Sequence[ParamColumn]],
     parallelism: int = 4,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Load ``delivery`` into the store's raw tables and refresh its reports.
 
@@ -49,7 +59,7 @@ def incremental_run(
         in_raw = event not in spec.excluded_events
         if in_raw:
             result = load_raw_incremental(
-                store, store.name("raw", event), delivery, event, spec, columns, count=True
+                store, store.name("raw", event), delivery, event, spec, columns, null_safe, count=True
             )
             changes.append((event, "raw", result.rows_before, result.rows_after))
         if spec.report(event) is not None:
@@ -58,9 +68,9 @@ def incremental_run(
             if in_raw:
                 refresh_report_from_raw(store, event, spec, columns, result.dates)
             else:
-                fresh = new_log_rows(log, delivery, event).checkpoint(eager=True)
-                dates = sorted(r.event_date.isoformat() for r in fresh.select("event_date").distinct().collect())
-                refresh_report(store, table, log.unionByName(fresh), event, spec, columns, dates)
+                with store.kept(new_log_rows(log, store.without_erased(delivery), event, null_safe)) as fresh:
+                    dates = sorted(r.event_date.isoformat() for r in fresh.select("event_date").distinct().collect())
+                    refresh_report(store, table, log.unionByName(fresh), event, spec, columns, dates)
             changes.append((event, "report", before, store.read(table).count()))
         return changes
 

@@ -15,11 +15,22 @@ from pyspark.sql import functions as F
 from eventwide.operators.manifest import ParamColumn
 from eventwide.plans.raw import RAW_CLUSTER, RAW_TIEBREAK, raw_rows
 from eventwide.plans.report import only_dates, report_from_flat, report_plan
-from eventwide.plans.tables import TableStore, overwrite_dates
+from eventwide.plans.tables import SCRATCH, TableStore, clear_replaced, replace_dates_at_once
 from eventwide.session import named
 from eventwide.spec import REPORT_CLUSTER, LoaderSpec
 
 
+def _erase_from_loads(store: TableStore, user: str) -> None:
+    """Take the user out of the rows kept for loads that stopped, and drop what stopped jobs left behind."""
+    for table in store.tables(SCRATCH):
+        store.spark.sql(f"DROP TABLE IF EXISTS {table}")
+    for table in store.tables("load_"):
+        rows = store.read(table)
+        if not rows.where(F.col("user_pseudo_id") == user).isEmpty():
+            with store.kept(rows.where(~F.col("user_pseudo_id").eqNullSafe(user))) as others:
+                others.write.insertInto(table, overwrite=True)
+
+
 def erase_user(
     store: TableStore,
     user: str,
@@ -33,8 +44,16 @@ def erase_user(
     Rows without a user stay. A report is recomputed from the event's raw table, or from ``log`` where
     the event has none. Returns ``event_name``, ``layer``, ``rows_before``, ``rows_after``,
     ``events_before`` and ``events_after`` (events with a user) for each table. Erasing a user again
-    changes nothing. Copies of the log outside the tables are the caller's to clear.
+    changes nothing. The user is also taken out of loads that haven't finished, and of all later ones. Copies
+    of the log outside the store's tables are the caller's to clear.
     """
+    spark = store.spark
+    # First of all, so that a load that begins now leaves the user out.
+    if not store.exists(store.erased_users):
+        spark.createDataFrame([], "user_pseudo_id string").write.saveAsTable(store.erased_users)
+    if store.read(store.erased_users).where(F.col("user_pseudo_id") == user).isEmpty():
+        spark.createDataFrame([(user,)], "user_pseudo_id string").write.insertInto(store.erased_users)
+    _erase_from_loads(store, user)
 
     def size(table: str, events: Column) -> tuple[int, int]:
         return tuple(store.read(table).agg(F.count("*"), F.coalesce(events, F.lit(0))).first())
@@ -51,12 +70,14 @@ def erase_user(
             plan = report_plan(event, spec, manifest[event])
             events = F.sum(named(plan.times_column))
             before = size(report, events)
-            overwrite_dates(report_from_flat(others, plan), report, dates, REPORT_CLUSTER)
+            replace_dates_at_once(store, report_from_flat(others, plan), report, dates, REPORT_CLUSTER, keep_old=False)
             out.append((event, "report", before, size(report, events)))
+            clear_replaced(store, report)
         if has_raw:
+            clear_replaced(store, raw)
             events = F.count("user_pseudo_id")
             before = size(raw, events)
-            overwrite_dates(others, raw, dates, RAW_CLUSTER, RAW_TIEBREAK)
+            replace_dates_at_once(store, others, raw, dates, RAW_CLUSTER, RAW_TIEBREAK, keep_old=False)
             out.append((event, "raw", before, size(raw, events)))
         return [(e, layer, b[0], a[0], b[1], a[1]) for e, layer, b, a in out]
 

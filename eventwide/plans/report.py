@@ -28,7 +28,7 @@ from eventwide.operators.aggregate import (
 from eventwide.operators.fill import fill_first_value
 from eventwide.operators.flatten import flatten_event
 from eventwide.operators.manifest import ParamColumn
-from eventwide.plans.tables import TableStore, create_table, replace_dates
+from eventwide.plans.tables import TableStore, create_table, replace_dates_at_once
 from eventwide.session import named
 from eventwide.spec import REPORT_CLUSTER, USER_DAY, LoaderSpec
 
@@ -104,8 +104,8 @@ def refresh_report_from_raw(
     if not dates:
         return
     stored = only_dates(store.read(store.name("raw", event_name)), dates)
-    fresh = report_from_flat(stored, report_plan(event_name, spec, columns)).checkpoint(eager=True)
-    replace_dates(fresh, store.name("report", event_name), dates, REPORT_CLUSTER)
+    fresh = report_from_flat(stored, report_plan(event_name, spec, columns))
+    replace_dates_at_once(store, fresh, store.name("report", event_name), dates, REPORT_CLUSTER)
 
 
 def refresh_report(
@@ -119,13 +119,11 @@ def refresh_report(
 ) -> None:
     """Replace the given dates of a report with rows recomputed from the log's rows of them.
 
-    The dates are explicit; each is cleared completely before its new rows are inserted, so
-    a date left without events ends up empty. Rerunning is the recovery after any stop. The
-    recomputed rows are staged before the table changes, so a failure while computing them
-    leaves the report as it was.
+    The dates are explicit; each is replaced as a whole, so a date left without events ends up
+    empty. Rerunning is the recovery after any stop. The recomputed rows are written before the table
+    changes, so a failure leaves the report as it was, and readers never find a date half written.
     """
     dates = sorted({d if isinstance(d, str) else d.isoformat() for d in dates})
     if not dates:
         return
-    fresh = report_rows(log, event_name, spec, columns, dates).checkpoint(eager=True)
-    replace_dates(fresh, table, dates, REPORT_CLUSTER)
+    replace_dates_at_once(store, report_rows(log, event_name, spec, columns, dates), table, dates, REPORT_CLUSTER)

@@ -13,7 +13,9 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -196,28 +198,114 @@ def replace_dates(
     append_by_name(rows, table, cluster_by)
 
 
-def overwrite_dates(
+@dataclass(frozen=True)
+class NewDates:
+    """New rows of some dates, written beside a table and not yet part of it."""
+
+    table: str
+    folder: str
+    dates: tuple[str, ...]
+    filled: frozenset[str]
+
+
+def _table_folder(store: TableStore, table: str) -> str:
+    return f"{store.location}/{table.rsplit('.', 1)[1].strip('`')}"
+
+
+def _date_folders(rows: DataFrame) -> dict[str, str]:
+    """The folder of each date whose files ``rows`` reads."""
+    found = {}
+    for file in map(unquote, rows.inputFiles()):
+        folder = file.rsplit("/", 1)[0]
+        found[folder.rsplit(f"{PARTITION}=", 1)[1]] = folder
+    return found
+
+
+def write_dates(
+    store: TableStore,
     df: DataFrame,
     table: str,
     dates: Iterable[date | str],
     cluster_by: Sequence[str] = (),
     tiebreak: Sequence[str] = (),
-) -> None:
-    """Put ``df``'s rows in place of the given dates' rows; ``df`` may read the table itself.
+) -> NewDates:
+    """Write ``df``'s rows of the given dates beside the table; ``df`` may read the table itself.
 
-    The new rows are complete before a stored file goes: a date's old files are removed only when
-    its new ones are committed. Dates without rows in ``df`` end up empty.
+    The table doesn't change before ``publish_dates``. Rows of other dates are left out.
     """
-    dates = {d if isinstance(d, str) else d.isoformat() for d in dates}
+    dates = tuple(sorted({d if isinstance(d, str) else d.isoformat() for d in dates}))
+    folder = f"{_table_folder(store, table)}/_version_{uuid.uuid4().hex[:12]}"
     if not dates:
+        return NewDates(table, folder, (), frozenset())
+    rows = df.where(F.col(PARTITION).isin([F.lit(d).cast("date") for d in dates]))
+    aligned = align_to_table(store.spark, clustered(rows, cluster_by, tiebreak), table)
+    aligned.write.partitionBy(PARTITION).parquet(folder)
+    written = store.spark.read.schema(aligned.schema).parquet(folder)
+    return NewDates(table, folder, dates, frozenset(_date_folders(written)))
+
+
+def publish_dates(store: TableStore, new: NewDates, keep_old: bool = True) -> None:
+    """Put written dates in the place of the table's rows of these dates.
+
+    Each date changes in one step of the catalog, so a reader finds it wholly old or wholly new. A date without
+    new rows ends up empty. The old files stay until the table's next change, so that readers can
+    finish; with ``keep_old=False`` they go at once.
+    """
+    spark, table = store.spark, new.table
+    clear_replaced(store, table)
+    if not new.dates:
+        return
+    on_dates = F.col(PARTITION).isin([F.lit(d).cast("date") for d in new.dates])
+    old = _date_folders(store.read(table).where(on_dates))
+    stored = {r.partition.split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for day in new.dates:
+        spec, place = f"PARTITION ({PARTITION} = {_date_literal(day)})", _text(f"{new.folder}/{PARTITION}={day}")
+        if day in stored:
+            spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION {place}")
+        elif day in new.filled:
+            spark.sql(f"ALTER TABLE {table} ADD {spec} LOCATION {place}")
+    # These dates have no files any more, so that dropping them removes none.
+    drop_dates(spark, table, [d for d in new.dates if d in stored and d not in new.filled])
+    spark.catalog.refreshTable(table)
+    if old:
+        replaced = _replaced(table)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {replaced} (nothing INT, version STRING, day STRING) USING parquet PARTITIONED BY (version, day)")
+        version = uuid.uuid4().hex
+        parts = " ".join(f"PARTITION (version = '{version}', day = '{day}') LOCATION {_text(place)}" for day, place in old.items())
+        spark.sql(f"ALTER TABLE {replaced} ADD {parts}")
+    if not keep_old:
+        clear_replaced(store, table)
+
+
+def replace_dates_at_once(
+    store: TableStore,
+    df: DataFrame,
+    table: str,
+    dates: Iterable[date | str],
+    cluster_by: Sequence[str] = (),
+    tiebreak: Sequence[str] = (),
+    keep_old: bool = True,
+) -> None:
+    """``write_dates``, then ``publish_dates``. A failure while writing leaves the table as it was."""
+    publish_dates(store, write_dates(store, df, table, dates, cluster_by, tiebreak), keep_old)
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _replaced(table: str) -> str:
+    """The table that owns the replaced files of ``table`` until they go."""
+    database, name = table.rsplit(".", 1)
+    return f"{database}.{quote_identifier('replaced_' + name.strip('`'))}"
+
+
+def clear_replaced(store: TableStore, table: str) -> None:
+    """Remove the files that earlier changes of the table have replaced."""
+    replaced = _replaced(table)
+    if not store.exists(replaced):
         return
-    rows = df.checkpoint(eager=True)
-    left = {r[PARTITION].isoformat() for r in rows.select(PARTITION).distinct().collect()}
-    if not left <= dates:
-        raise ValueError(f"rows of other dates for {table}: {sorted(left - dates)}")
-    if left:
-        aligned = align_to_table(df.sparkSession, clustered(rows, cluster_by, tiebreak), table)
-        df.sparkSession.sql(
-            f"INSERT OVERWRITE {table} WITH ('partitionOverwriteMode' = 'dynamic') SELECT * FROM {{rows}}", rows=aligned
-        )
-    drop_dates(df.sparkSession, table, dates - left)
+    parts = [dict(p.split("=", 1) for p in r.partition.split("/")) for r in store.spark.sql(f"SHOW PARTITIONS {replaced}").collect()]
+    if parts:
+        specs = ", ".join(f"PARTITION (version = '{p['version']}', day = '{p['day']}')" for p in parts)
+        store.spark.sql(f"ALTER TABLE {replaced} DROP IF EXISTS {specs}")

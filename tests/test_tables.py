@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from eventwide.plans.deliveries import load_delivery
 from eventwide.plans.fanout import fan_out_events, stage_by_event
 from eventwide.plans.raw import begin_load, build_raw_table, load_raw_incremental, new_raw_rows, raw_rows
 from eventwide.plans.report import build_report, refresh_report
-from eventwide.plans.tables import TableStore, append_by_name, drop_dates
+from eventwide.plans.tables import TableStore, append_by_name, drop_dates, publish_dates, replace_dates_at_once, write_dates
 from eventwide.spec import LoaderSpec, ReportSpec
 from tests.rows import catalog, event, log, param
 
@@ -83,8 +85,6 @@ def test_refresh_leaves_other_dates_unchanged(spark, cols):
 
 
 def test_fan_out_fails_before_writing_on_a_measure_named_like_a_dimension(spark, cols):
-    import os
-
     from eventwide.spec import Measure
 
     spec = LoaderSpec(
@@ -197,3 +197,31 @@ def test_a_large_date_is_staged_in_several_files(spark):
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert staged.count() == 2000
     assert staged.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_readers_find_dates_wholly_old_or_new(spark, cols):
+    store = TableStore.fresh(spark)
+    rows = raw_rows(log(spark, [keyed(day=d, micros=d) for d in (1, 2, 3)]), "e", SPEC, cols)
+    table = build_raw_table(store, log(spark, [keyed(day=d, micros=10 * d) for d in (1, 2)]), "e", SPEC, cols)
+
+    def stamps(df):
+        return sorted(r.event_timestamp for r in df.collect())
+
+    # Date 1 gets new rows, 2 none, and 3 is new.
+    new = write_dates(store, rows.where("event_date <> '2026-09-02'"), table, ["2026-09-01", "2026-09-02", "2026-09-03"])
+    assert stamps(store.read(table)) == [10, 20]
+    begun = spark.read.parquet(*store.read(table).inputFiles())
+    publish_dates(store, new)
+    assert stamps(begun) == [10, 20]
+    assert stamps(store.read(table)) == [1, 3]
+    # Later changes of any kind find the published dates, and the next one removes what was replaced.
+    append_by_name(rows.where("event_date = '2026-09-01'").withColumn("event_timestamp", F.lit(7)), table)
+    assert stamps(store.read(table)) == [1, 3, 7]
+    old = begun.inputFiles()
+    assert all(os.path.exists(f.removeprefix("file://")) for f in old)
+    replace_dates_at_once(store, store.read(table).where("event_timestamp <> 7"), table, ["2026-09-01"], keep_old=False)
+    assert stamps(store.read(table)) == [1, 3]
+    left = [f for _, _, files in os.walk(f"{store.location.removeprefix('file:')}/raw_e") for f in files if f.endswith(".parquet")]
+    assert len(left) == len(store.read(table).inputFiles())
+    drop_dates(spark, table, ["2026-09-01", "2026-09-03"])
+    assert stamps(store.read(table)) == []

@@ -1,10 +1,11 @@
 """Erasing a user and widening raw tables, held against tables built afresh. All rows are made up here."""
 
+import os
 from dataclasses import replace
 
 from eventwide.operators.manifest import collect_manifest, column_manifest
 from eventwide.plans.erase import erase_user
-from eventwide.plans.raw import build_raw_table
+from eventwide.plans.raw import begin_load, build_raw_table, load_raw_incremental, new_raw_rows, raw_rows
 from eventwide.plans.report import build_report
 from eventwide.plans.tables import TableStore
 from eventwide.plans.widen import widen_raw_table
@@ -66,6 +67,25 @@ def test_erased_tables_equal_those_built_without_the_user(spark):
     assert all(r.rows_before == r.rows_after and r.events_before == r.events_after for r in again)
 
 
+def test_an_erased_user_stays_out_of_every_file_and_later_load(spark):
+    events = made_up_log(spark)
+    columns = collect_manifest(column_manifest(catalog(spark, CATALOG), SPEC))["purchase"]
+    store = TableStore.fresh(spark, "erase-test")
+    table = build_raw_table(store, events.where("event_date <> '2026-09-02'"), "purchase", SPEC, columns)
+    # A load that stopped before it added anything still holds the user's rows.
+    fresh = new_raw_rows(store, table, events, "purchase", SPEC, columns)
+    begin_load(store, table, "purchase", "day 2", fresh, raw_rows(events, "purchase", SPEC, columns))
+    erase_user(store, "U1", events, SPEC, {"purchase": columns})
+
+    for delivery in ("day 2", "day 3"):
+        load_raw_incremental(store, table, events, "purchase", SPEC, columns, True, delivery_id=delivery)
+        assert store.read(table).where("user_pseudo_id = 'U1'").isEmpty()
+    files = [os.path.join(d, f) for d, _, names in os.walk(store.location.removeprefix("file:")) for f in names if f.endswith(".parquet")]
+    holding = [f for f in files if "user_pseudo_id" in (r := spark.read.parquet(f)).columns and not r.where("user_pseudo_id = 'U1'").isEmpty()]
+    assert {os.path.basename(os.path.dirname(f)) for f in holding} == {"audit_erased_users"}
+    assert store.read(table).where("user_pseudo_id = 'U2'").count() == events.where("event_name = 'purchase' and user_pseudo_id = 'U2'").count()
+
+
 def test_widened_table_equals_one_built_afresh(spark):
     events = made_up_log(spark)
     wide = replace(SPEC, allowed_params=(*SPEC.allowed_params, "group_id", "coupon"))
