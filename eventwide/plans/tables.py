@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventwide.session import named, quote_identifier, run_folder
@@ -221,6 +221,23 @@ def _date_folders(rows: DataFrame) -> dict[str, str]:
     return found
 
 
+def _in_files(parts: DataFrame, order: Sequence[str], rows_per_file: int) -> DataFrame:
+    """Rows dealt into tasks by the file that they belong in, counted through each date in ``order``.
+
+    ``parts`` follow each other in that order, so rows are counted within a part only, and parts by
+    their sizes.
+    """
+    so_far = Window.partitionBy(PARTITION).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.groupBy(PARTITION, "__part").count().withColumn("__before", F.coalesce(F.sum("count").over(so_far), F.lit(0)))
+    within = Window.partitionBy(PARTITION, "__part").orderBy(*map(named, order))
+    place = F.col("__before") + F.row_number().over(within) - 1
+    return (
+        parts.join(F.broadcast(before.drop("count")), [PARTITION, "__part"])
+        .withColumn("__file", F.floor(place / rows_per_file)).repartition(PARTITION, "__file")
+        .sortWithinPartitions(PARTITION, "__file", *map(named, order)).drop("__part", "__before", "__file")
+    )
+
+
 def write_dates(
     store: TableStore,
     df: DataFrame,
@@ -228,19 +245,29 @@ def write_dates(
     dates: Iterable[date | str],
     cluster_by: Sequence[str] = (),
     tiebreak: Sequence[str] = (),
+    rows_per_file: int | None = None,
 ) -> NewDates:
     """Write ``df``'s rows of the given dates beside the table; ``df`` may read the table itself.
 
-    The table doesn't change before ``publish_dates``. Rows of other dates are left out.
+    The table doesn't change before ``publish_dates``. Rows of other dates are left out. With
+    ``rows_per_file``, every file of a date has that many rows, but for the last.
     """
     dates = tuple(sorted({d if isinstance(d, str) else d.isoformat() for d in dates}))
     folder = f"{_table_folder(store, table)}/_version_{uuid.uuid4().hex[:12]}"
     if not dates:
         return NewDates(table, folder, (), frozenset())
     rows = df.where(F.col(PARTITION).isin([F.lit(d).cast("date") for d in dates]))
-    aligned = align_to_table(store.spark, clustered(rows, cluster_by, tiebreak), table)
-    aligned.write.partitionBy(PARTITION).parquet(folder)
-    written = store.spark.read.schema(aligned.schema).parquet(folder)
+    ordered = clustered(rows, cluster_by, tiebreak)
+    if rows_per_file is None:
+        aligned = align_to_table(store.spark, ordered, table)
+        aligned.write.partitionBy(PARTITION).parquet(folder)
+    else:
+        # Kept as a table, since another run would draw the ranges elsewhere.
+        with store.kept(ordered.withColumn("__part", F.spark_partition_id())) as parts:
+            filed = _in_files(parts, [c for c in (*cluster_by, *tiebreak) if c in df.columns], rows_per_file)
+            aligned = align_to_table(store.spark, filed, table)
+            aligned.write.option("maxRecordsPerFile", rows_per_file).partitionBy(PARTITION).parquet(folder)
+    written = store.spark.read.schema(store.read(table).schema).parquet(folder)
     return NewDates(table, folder, dates, frozenset(_date_folders(written)))
 
 

@@ -5,6 +5,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from eventwide.operators.manifest import collect_manifest, column_manifest
+from eventwide.plans.compact import compact_table
 from eventwide.plans.deliveries import load_delivery
 from eventwide.plans.fanout import fan_out_events, stage_by_event
 from eventwide.plans.raw import begin_load, build_raw_table, load_raw_incremental, new_raw_rows, raw_rows
@@ -225,3 +226,23 @@ def test_readers_find_dates_wholly_old_or_new(spark, cols):
     assert len(left) == len(store.read(table).inputFiles())
     drop_dates(spark, table, ["2026-09-01", "2026-09-03"])
     assert stamps(store.read(table)) == []
+
+
+def test_small_files_of_a_date_are_merged_in_clustering_order(spark, cols):
+    store = TableStore.fresh(spark)
+    batches = [[keyed(day=1 + i % 2, user=None if i % 17 == 0 else f"U{i % 13:02}", micros=i % 40) for i in range(n, 300, 4)] for n in range(4)]
+    table = build_raw_table(store, log(spark, batches[0] + [keyed(day=3)]), "e", SPEC, cols)
+    for batch in batches[1:]:
+        append_by_name(raw_rows(log(spark, batch), "e", SPEC, cols), table, ("user_pseudo_id",))
+    before = sorted(map(repr, store.read(table).collect()))
+    assert compact_table(store, table, ("user_pseudo_id",), ("event_timestamp",), 40) == ["2026-09-01", "2026-09-02"]
+    assert sorted(map(repr, store.read(table).collect())) == before
+    files = store.read(table).where("event_date < '2026-09-03'").select("*", "_metadata.file_path", "_metadata.row_index").collect()
+    for day in (1, 2):
+        found = {}
+        for r in sorted((r for r in files if r.event_date.day == day), key=lambda r: r.row_index):
+            found.setdefault(r.file_path, []).append(r.user_pseudo_id or "")
+        assert sorted(map(len, found.values())) == [30, 40, 40, 40]
+        users = [u for file in sorted(found.values(), key=lambda f: (f[0], f[-1])) for u in file]
+        assert users == sorted(users)
+    assert compact_table(store, table, ("user_pseudo_id",), ("event_timestamp",), 40) == []
