@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventwide.jobs.inputs import Inputs
+from eventwide.jobs.raw import inserted_rows
 from eventwide.plans.deliveries import load_delivery
 from eventwide.plans.fanout import stage_by_event
 from eventwide.plans.raw import RAW_TIEBREAK, begin_load, build_raw_table, load_raw_incremental, new_raw_rows, raw_rows
 from eventwide.plans.report import build_report_from_raw, report_plan
+from eventwide.plans.state import build_report_with_state, update_report
 from eventwide.plans.tables import TableStore, append_by_name
 from eventwide.session import named
 from eventwide.spec import RAW_CLUSTER
@@ -113,6 +115,18 @@ REPORT_COLUMNS = (
 )
 
 
+def _together(store: TableStore, inp: Inputs, events: list[str]) -> DataFrame:
+    """The reports of several events in one table; a column that a report lacks is NULL."""
+    parts = []
+    for event in events:
+        plan = report_plan(event, inp.spec, inp.columns(event))
+        columns = [named(c).alias("times" if c == plan.times_column else c) for c in plan.output_columns]
+        parts.append(store.read(store.name("report", event)).select(F.lit(event).alias("event_name"), *columns))
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    others = [c for c in together.columns if c not in ("event_name", *REPORT_COLUMNS)]
+    return together.select("event_name", *[c for c in REPORT_COLUMNS if c in together.columns], *map(named, others))
+
+
 def report_from_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report, computed from the event's raw table instead of the log, in one table."""
     inp = Inputs(spark, data_dir)
@@ -120,13 +134,27 @@ def report_from_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.fresh(spark, "raw-reports")
     events = [e for e in _raw_events(inp) if inp.spec.report(e) is not None]
     log = stage_by_event(store, inp.log, events)
-    parts = []
     for event in events:
         build_raw_table(store, log, event, inp.spec, inp.columns(event))
-        table = build_report_from_raw(store, event, inp.spec, inp.columns(event))
+        build_report_from_raw(store, event, inp.spec, inp.columns(event))
+    return _together(store, inp, events)
+
+
+def update_reports_from_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report after the later delivery, updated from stored partial results instead of past events."""
+    inp = Inputs(spark, data_dir)
+    inp.require_valid_logs()
+    store = TableStore.fresh(spark, "state")
+    events = [e for e in inp.spec.report_events if e in inp.manifest]
+    log = stage_by_event(store, inp.log, events, "staged_log")
+    batch = stage_by_event(store, inp.batch, events, "staged_batch")
+
+    def run(event: str) -> None:
         plan = report_plan(event, inp.spec, inp.columns(event))
-        columns = [named(c).alias("times" if c == plan.times_column else c) for c in plan.output_columns]
-        parts.append(store.read(table).select(F.lit(event).alias("event_name"), *columns))
-    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    others = [c for c in together.columns if c not in ("event_name", *REPORT_COLUMNS)]
-    return together.select("event_name", *[c for c in REPORT_COLUMNS if c in together.columns], *map(named, others))
+        build_report_with_state(store, raw_rows(log, event, inp.spec, inp.columns(event)), plan)
+        new = inserted_rows(log, batch, [event])
+        update_report(store, raw_rows(new, event, inp.spec, inp.columns(event)), plan, "event_batch")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(run, events))
+    return _together(store, inp, events)

@@ -9,7 +9,9 @@ from eventwide.functions.params import extract_param as extract_param_expr
 from eventwide.jobs.inputs import Inputs
 from eventwide.operators import profile
 from eventwide.operators.fill import fill_first_value as fill_first_value_op
-from eventwide.operators.flatten import filter_event
+from eventwide.operators.flatten import filter_event, flatten_event
+from eventwide.plans.active_users import add_to_summaries, rolling_users
+from eventwide.plans.tables import TableStore
 from eventwide.spec import USER_DAY
 
 
@@ -109,3 +111,36 @@ def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_identity_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the later delivery that a plain-equality load re-inserts on every run."""
     return profile.null_identity_events(Inputs(spark, data_dir).batch)
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many users each app and platform had in the 7 and 28 days up to each date.
+
+    The log is summarised first; the later delivery is then added to the stored summaries.
+    """
+    inp = Inputs(spark, data_dir)
+    inp.require_valid_logs()
+    store = TableStore.fresh(spark, "active-users")
+    for rows in (inp.log, inp.batch):
+        table = add_to_summaries(store, rows)
+    return rolling_users(store.read(table)).select("event_date", "id", "platform", "users_7d", "users_28d")
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users first seen in an app on a date, how many are active each number of days later."""
+    inp = Inputs(spark, data_dir)
+    return profile.user_retention(inp.log.unionByName(inp.batch))
+
+
+def attribute_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every ad click, the latest impression that its user saw before, with its ad units."""
+    inp = Inputs(spark, data_dir)
+    inp.require_valid_logs(("event_log",))
+    clicks, shows = (flatten_event(inp.log, e, inp.spec, inp.columns(e)) for e in ("ad_click", "ad_show"))
+    return profile.latest_before(
+        clicks.select("event_date", "ts", "user_pseudo_id", "id", "platform"),
+        shows.select("ts", "user_pseudo_id", "id", "platform", "ad_unit_id_0", "ad_unit_id_1"),
+        ("user_pseudo_id", "id", "platform"),
+        "ts",
+        "show_",
+    )

@@ -130,14 +130,15 @@ def aggregate_report(filled: DataFrame, plan: ReportPlan) -> DataFrame:
 
 
 _NUMBERS = {"tinyint", "smallint", "int", "bigint", "float", "double"}
-_MERGEABLE = {"sum", "count", "min", "max", "avg", "mean"}
+_MERGEABLE = {"sum", "count", "min", "max", "avg", "mean", "approx_count_distinct"}
 
 
 def _merge_plan(plan: ReportPlan, flat: DataFrame) -> list[tuple[Measure, str]] | None:
     """How each measure merges from per-group partial results; None when one cannot.
 
     Mergeable: sum, count, min, max and avg (avg over integral or floating inputs), plain or
-    distinct (distinct inputs are kept as grouping columns of the partial step). Partial sums,
+    distinct (distinct inputs are kept as grouping columns of the partial step), and
+    approx_count_distinct, by sketches. Partial sums,
     minima and maxima merge with the same function; partial counts merge by summing. A sum or mean
     over a filled column multiplies its value by the rows that have it, so it needs a plain number.
     """
@@ -150,6 +151,8 @@ def _merge_plan(plan: ReportPlan, flat: DataFrame) -> list[tuple[Measure, str]]
         input_type = spark_type(m.dtype) if m.dtype else types[m.column]
         if fn in ("avg", "mean") and (m.distinct or input_type.startswith("decimal")):
             return None
+        if fn == "approx_count_distinct" and m.distinct:
+            return None
         if fn in ("sum", "avg", "mean") and m.column in plan.fill_columns and input_type not in _NUMBERS:
             return None
         out.append((m, "avg" if fn == "mean" else fn))
@@ -187,27 +190,25 @@ def _first_values(flat: DataFrame, fills: Sequence[str], keys: Sequence[str], or
     ).where("__n = 1").drop("__n")
 
 
-def aggregate_report_by_user_day(flat: DataFrame, plan: ReportPlan, keys: Sequence[str], order: str) -> DataFrame | None:
-    """Filled and aggregated report rows, with every shuffle on partial aggregates.
+@dataclass(frozen=True)
+class Partials:
+    """How a report is computed from groups per user-day: grouping columns, partial measures, how those merge, the end."""
 
-    1. Group rows by user-day and the report's other dimensions (plus distinct-measure
-       inputs), combining on the map side: row counts and partial
-       measures. All buffers are fixed-width, so this is a hash aggregation.
-    2. Join each user-day's filled values (``_first_values``) to its groups. Adaptive execution
-       can split the join where one user-day has very many groups.
-    3. Group by the report's dimensions, merging the partial measures. Measures over filled
-       columns are computed here, from the filled value and the number of rows it stands for.
+    by: tuple[Column, ...]
+    partial: tuple[Column, ...]
+    merge: tuple[Column, ...]
+    final: tuple[Column, ...]
 
-    The result equals filling every row and then aggregating, but rows are never shuffled:
-    only one row per group. Returns None when a measure does not merge.
-    """
+
+def partial_measures(flat: DataFrame, plan: ReportPlan, keys: Sequence[str]) -> Partials | None:
+    """The steps of ``aggregate_report_by_user_day`` for this report; None when a measure does not merge."""
     merges = _merge_plan(plan, flat)
     if merges is None:
         return None
     fills = [c for c in plan.fill_columns if c in flat.columns]
-    grain = [named(c) for c in dict.fromkeys([*keys, *plan.dimensions]) if c not in fills]
-    distinct_cols: list[Column] = []
+    by = [named(c) for c in dict.fromkeys([*keys, *plan.dimensions]) if c not in fills]
     partial: list[Column] = [F.count("user_pseudo_id").alias("__times"), F.count("*").alias("__rows")]
+    merge: list[Column] = [F.sum("__times").alias("__times"), F.sum("__rows").alias("__rows")]
     final: list[Column] = [F.sum("__times").alias(plan.times_column)]
     for i, (m, fn) in enumerate(merges):
         arg = measure_input(m)
@@ -215,7 +216,7 @@ def aggregate_report_by_user_day(flat: DataFrame, plan: ReportPlan, keys: Sequen
             final.append(_of_filled(m, fn).alias(m.name))
         elif m.distinct:
             name = f"__d{i}"
-            distinct_cols.append(arg.alias(name))
+            by.append(arg.alias(name))
             if fn == "count":
                 final.append(F.count_distinct(name).alias(m.name))
             elif fn == "sum":
@@ -224,15 +225,43 @@ def aggregate_report_by_user_day(flat: DataFrame, plan: ReportPlan, keys: Sequen
                 final.append(F.call_function(fn, F.col(name)).alias(m.name))
         elif fn == "avg":
             partial += [F.sum(arg).alias(f"__s{i}"), F.count(arg).alias(f"__c{i}")]
+            merge += [F.sum(c).alias(c) for c in (f"__s{i}", f"__c{i}")]
             total = F.sum(f"__c{i}")
             final.append(F.when(total > 0, F.sum(f"__s{i}").cast("double") / total).alias(m.name))
         elif fn == "count":
             partial.append(F.count(arg).alias(f"__m{i}"))
+            merge.append(F.sum(f"__m{i}").alias(f"__m{i}"))
             final.append(F.sum(f"__m{i}").cast("bigint").alias(m.name))
+        elif fn == "approx_count_distinct":
+            partial.append(F.hll_sketch_agg(arg.cast("string")).alias(f"__m{i}"))
+            merge.append(F.hll_union_agg(f"__m{i}").alias(f"__m{i}"))
+            final.append(F.hll_sketch_estimate(F.hll_union_agg(f"__m{i}")).alias(m.name))
         else:
             partial.append(F.call_function(fn, arg).alias(f"__m{i}"))
+            merge.append(F.call_function(fn, F.col(f"__m{i}")).alias(f"__m{i}"))
             final.append(F.call_function(fn, F.col(f"__m{i}")).alias(m.name))
-    groups = flat.groupBy(*grain, *distinct_cols).agg(*partial)
+    return Partials(tuple(by), tuple(partial), tuple(merge), tuple(final))
+
+
+def aggregate_report_by_user_day(flat: DataFrame, plan: ReportPlan, keys: Sequence[str], order: str) -> DataFrame | None:
+    """Filled and aggregated report rows, with every shuffle on partial aggregates.
+
+    1. Group rows by user-day and the report's other dimensions (plus distinct-measure
+       inputs), combining on the map side: row counts and partial
+       measures. Nearly all buffers are fixed-width, so this is a hash aggregation.
+    2. Join each user-day's filled values (``_first_values``) to its groups. Adaptive execution
+       can split the join where one user-day has very many groups.
+    3. Group by the report's dimensions, merging the partial measures. Measures over filled
+       columns are computed here, from the filled value and the number of rows it stands for.
+
+    The result equals filling every row and then aggregating, but rows are never shuffled:
+    only one row per group. Returns None when a measure does not merge.
+    """
+    steps = partial_measures(flat, plan, keys)
+    if steps is None:
+        return None
+    fills = [c for c in plan.fill_columns if c in flat.columns]
+    groups = flat.groupBy(*steps.by).agg(*steps.partial)
     if fills:
         groups, _ = null_safe_join(groups, _first_values(flat, fills, keys, order), keys)
-    return groups.groupBy(*[named(c) for c in plan.dimensions]).agg(*final)
+    return groups.groupBy(*[named(c) for c in plan.dimensions]).agg(*steps.final)

@@ -7,11 +7,15 @@ or the manifest happen after aggregation, against small tables whose size is kno
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventwide.functions.params import PARAMS, bag_keys, extract_param
 from eventwide.operators.fill import earliest_known, null_safe_join
+from eventwide.session import named
 from eventwide.spec import IDENTITY, SLOT_TYPES
 
 DAY_KEYS = ("event_date", "event_name", "id", "platform")
@@ -309,3 +313,40 @@ def overwritten_fill_values(log: DataFrame) -> DataFrame:
         .cast("bigint")
         .alias("country_filled"),
     )
+
+
+def user_retention(log: DataFrame) -> DataFrame:
+    """Per app, date of first appearance and days since: distinct active users, and all users of that date.
+
+    A user counts once a day however many events, platforms or repeats there are, so rows are reduced
+    to one for each app, user and date before anything else. Rows without a user count nowhere.
+    """
+    days = log.where(F.col("user_pseudo_id").isNotNull()).select(
+        F.col("app_info.id").alias("id"), "user_pseudo_id", "event_date"
+    ).distinct()
+    first = F.min("event_date").over(Window.partitionBy("id", "user_pseudo_id"))
+    active = days.withColumn("cohort_date", first).groupBy(
+        "id", "cohort_date", F.date_diff("event_date", "cohort_date").alias("days_after")
+    ).agg(F.count("*").alias("users"))
+    cohort = F.max(F.when(F.col("days_after") == 0, F.col("users"))).over(Window.partitionBy("id", "cohort_date"))
+    return active.withColumn("cohort_users", cohort)
+
+
+def latest_before(rows: DataFrame, others: DataFrame, keys: Sequence[str], order: str, prefix: str) -> DataFrame:
+    """Every row of ``rows`` with the latest of ``others`` that has its keys and isn't later.
+
+    The columns of ``others`` except the keys get ``prefix``; they are NULL where none is found. NULL keys
+    equal nothing. Of several others at the same time, the one with the smallest values counts, NULL last.
+    Both sides are sorted together by key and time, so no row meets more than one other.
+    """
+    values = [c for c in others.columns if c not in keys]
+    known = reduce(lambda a, b: a & b, [named(k).isNotNull() for k in keys])
+    smallest = F.min(F.struct(*[x for c in values for x in (named(c).isNull().alias(f"no_{c}"), named(c).alias(c))])).alias("found")
+    at = others.where(known).groupBy(*map(named, keys), named(order).alias("at")).agg(smallest)
+    asked = rows.where(known).select("*", named(order).alias("at"), F.lit(1).alias("asks"))
+    both = asked.unionByName(at.withColumn("asks", F.lit(0)), allowMissingColumns=True)
+    so_far = Window.partitionBy(*map(named, keys)).orderBy("at", "asks").rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("found", F.last("found", ignorenulls=True).over(so_far)).where("asks = 1")
+    missing = rows.where(~known).select("*", F.lit(None).cast(at.schema["found"].dataType).alias("found"))
+    columns = [*[named(c) for c in rows.columns], *[F.col("found")[c].alias(f"{prefix}{c}") for c in values]]
+    return found.select(*columns).union(missing.select(*columns))

@@ -22,6 +22,7 @@ from eventwide.functions.params import bag_keys
 from eventwide.operators.fill import null_safe_join
 from eventwide.plans.tables import TableStore, append_by_name, create_table, replace_dates
 from eventwide.plans.staging import stage_once
+from eventwide.streaming.checks import require_sound_files
 
 GRAIN = ("event_date", "event_name", "id", "platform", "user_pseudo_id")
 DAY = ("event_date", "event_name", "id", "platform")
@@ -82,6 +83,7 @@ class DailyCountsSink:
             create_table(day_counts(empty), self.counts_table, ("event_name", "id", "platform"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        require_sound_files(batch)
         spark = self.store.spark
         folder = f"{self.staging}/batch={batch_id}"
         grain = stage_once(spark, f"{folder}/grain", lambda: user_grain(batch))
@@ -153,6 +155,7 @@ class DriftAlertSink:
                 spark.createDataFrame([], schema).write.saveAsTable(table)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        require_sound_files(batch)
         spark = self.store.spark
         incoming = (
             unknown_key_rows(batch, self.known)

@@ -31,6 +31,7 @@ from eventwide.plans.report import refresh_report_from_raw
 from eventwide.plans.tables import TableStore
 from eventwide.sources.event_log import EVENT_LOG_SCHEMA
 from eventwide.spec import IDENTITY, LoaderSpec
+from eventwide.streaming.checks import require_sound_files
 
 
 def read_event_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -84,6 +85,7 @@ class RawLoadSink:
         self.reports = {e: ensure_report_table(store, e, spec, manifest[e]) for e in self.report_events}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        require_sound_files(batch)
         rows = earliest_per_identity(batch.where(F.col("event_name").isin(self.events))).persist()
         try:
             touched = (

@@ -46,3 +46,19 @@ def test_log_schema_check_passes_on_the_delivered_files(spark, small_dir):
     rows = quality.check_log_schema(spark, small_dir).collect()
     assert rows and all(r.ok for r in rows)
     assert {r.path for r in rows} >= {"app_info.id", "event_params.key", "event_params.value.int_value"}
+
+
+def test_rolling_users_are_close_to_exact_counts(spark, small_dir):
+    from eventwide.jobs.profiles import rolling_active_users
+    from tests.compare import duckdb_rows
+
+    exact = """
+        WITH days AS (SELECT DISTINCT event_date AS d, app_info.id AS i, platform AS p, user_pseudo_id AS u
+          FROM (FROM event_log UNION ALL BY NAME FROM event_batch))
+        SELECT a.d, a.i, a.p, count(DISTINCT b.u) FILTER (b.d > a.d - 7), count(DISTINCT b.u)
+        FROM (SELECT DISTINCT d, i, p FROM days) a
+        JOIN days b ON b.i IS NOT DISTINCT FROM a.i AND b.p = a.p AND b.d BETWEEN a.d - 27 AND a.d GROUP BY ALL"""
+    want = {r[:3]: r[3:] for r in duckdb_rows(exact, small_dir)[1]}
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in rolling_active_users(spark, small_dir).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(a - b) <= max(2, 0.05 * b) for key in want for a, b in zip(got[key], want[key]))

@@ -107,3 +107,49 @@ def test_measures_read_the_filled_values(spark):
     ]
     got = run(spark, rows, spec, [("e", "n", "string_value")]).collect()
     assert [(r.e_times, r.known, r.countries, r.n_sum, r.n_avg) for r in got] == [(3, 3, 1, 12, 4.0)]
+
+
+def test_reports_updated_from_state_equal_those_built_anew(spark):
+    import random
+
+    from eventwide.operators.manifest import collect_manifest, column_manifest
+    from eventwide.plans.raw import raw_rows
+    from eventwide.plans.report import report_from_flat, report_plan
+    from eventwide.plans.state import build_report_with_state, update_report
+    from eventwide.plans.tables import TableStore
+    from eventwide.spec import Measure, ReportSpec
+
+    measures = (
+        Measure("amount", "total", "sum"), Measure("amount", "mean", "avg"), Measure("amount", "most", "max"),
+        Measure("user_pseudo_id", "users", "count", True), Measure("user_pseudo_id", "about", "approx_count_distinct"),
+        Measure("country", "countries", "count", True), Measure("country", "known", "count"),
+    )
+    spec = LoaderSpec(
+        allowed_params=("group", "amount", "kind"), context_paths=("app_info.id", "geo.country"), fill_columns=("group", "country"),
+        param_types={"amount": "int64"}, non_dimension_params=("amount",), measure_only_columns=("user_pseudo_id",),
+        reports=(ReportSpec("e", measures=measures),),
+    )
+    listed = [("e", "group", "string_value"), ("e", "amount", "int_value"), ("e", "kind", "string_value")]
+    columns = collect_manifest(column_manifest(catalog(spark, listed), spec))["e"]
+    plan, chance = report_plan("e", spec, columns), random.Random(2)
+
+    def delivery(days, n):
+        rows = [
+            event(
+                "e", day=chance.choice(days), minute=chance.randrange(600), user=chance.choice(["a", "b", "c", None]),
+                country=chance.choice(["FR", "DE", None]),
+                params=[param("group", s=chance.choice(["g", "h", None])), param("amount", i=chance.randrange(9)), param("kind", s=chance.choice("xy"))],
+            )
+            for _ in range(n)
+        ]
+        return raw_rows(log(spark, rows), "e", spec, columns)
+
+    store, rows = TableStore.fresh(spark), delivery([1, 2], 40)
+    table = build_report_with_state(store, rows, plan)
+    for name, days in (("second", [2, 3]), ("third", [1, 3]), ("third", None)):
+        if days:
+            new = delivery(days, 12)
+            rows = rows.union(new)
+        update_report(store, new, plan, name)
+        want = report_from_flat(rows, plan)
+        assert sorted(map(repr, store.read(table, plan.output_columns).collect())) == sorted(map(repr, want.select(*plan.output_columns).collect()))

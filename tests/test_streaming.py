@@ -101,3 +101,20 @@ def test_rerun_after_a_stop_between_clearing_and_inserting_restores_the_counts(s
     drop_dates(spark, sink.counts_table, ["2026-09-01"])
     sink(second, 1)
     assert [(r.rows, r.events, r.users) for r in store.read(sink.counts_table).collect()] == [(6, 4, 2)]
+
+
+def test_a_stream_stops_before_it_writes_rows_of_a_faulty_file(spark, manifest):
+    from pyspark.errors import StreamingQueryException
+
+    store = TableStore.fresh(spark)
+    landing = f"{store.location}/landing"
+    land(spark, landing, first_delivery(), 0)
+    log(spark, second_delivery()).coalesce(1).drop("user_pseudo_id").write.mode("append").parquet(landing)
+    for name, sink in (
+        ("raw", RawLoadSink(store, SPEC, manifest, ["e"])),
+        ("counts", DailyCountsSink(store, f"{store.location}/counts")),
+    ):
+        with pytest.raises(StreamingQueryException, match="user_pseudo_id"):
+            run_stream(read_event_stream(spark, landing), sink, f"{store.location}/{name}").awaitTermination()
+    assert store.read(store.name("raw", "e")).isEmpty()
+    assert store.read(store.name("counts", "daily")).isEmpty()
