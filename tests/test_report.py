@@ -1,8 +1,13 @@
+import random
+
 import pytest
 
 from eventwide.operators.aggregate import plan_report
 from eventwide.operators.manifest import collect_manifest, column_manifest
-from eventwide.plans.report import report_rows
+from eventwide.plans.raw import raw_rows
+from eventwide.plans.report import report_from_flat, report_plan, report_rows
+from eventwide.plans.state import build_report_with_state, update_report
+from eventwide.plans.tables import TableStore
 from eventwide.spec import LoaderSpec, Measure, ReportSpec
 from tests.rows import catalog, event, log, param
 
@@ -110,15 +115,6 @@ def test_measures_read_the_filled_values(spark):
 
 
 def test_reports_updated_from_state_equal_those_built_anew(spark):
-    import random
-
-    from eventwide.operators.manifest import collect_manifest, column_manifest
-    from eventwide.plans.raw import raw_rows
-    from eventwide.plans.report import report_from_flat, report_plan
-    from eventwide.plans.state import build_report_with_state, update_report
-    from eventwide.plans.tables import TableStore
-    from eventwide.spec import Measure, ReportSpec
-
     measures = (
         Measure("amount", "total", "sum"), Measure("amount", "mean", "avg"), Measure("amount", "most", "max"),
         Measure("user_pseudo_id", "users", "count", True), Measure("user_pseudo_id", "about", "approx_count_distinct"),
@@ -126,7 +122,7 @@ def test_reports_updated_from_state_equal_those_built_anew(spark):
     )
     spec = LoaderSpec(
         allowed_params=("group", "amount", "kind"), context_paths=("app_info.id", "geo.country"), fill_columns=("group", "country"),
-        param_types={"amount": "int64"}, non_dimension_params=("amount",), measure_only_columns=("user_pseudo_id",),
+        param_types=(("amount", "int64"),), non_dimension_params=("amount",), measure_only_columns=("user_pseudo_id",),
         reports=(ReportSpec("e", measures=measures),),
     )
     listed = [("e", "group", "string_value"), ("e", "amount", "int_value"), ("e", "kind", "string_value")]
