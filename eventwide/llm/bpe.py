@@ -186,6 +186,10 @@ class BytePairCodec:
             parts.extend(map(self._known.__getitem__, pieces))
         return np.frombuffer(b"".join(parts), np.int32)
 
+    def forget(self) -> None:
+        """Free the remembered pieces."""
+        self._known.clear()
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; bytes that aren't UTF-8 become replacement characters."""
         length = self._length[ids]
@@ -222,7 +226,8 @@ def encode_texts(docs: DataFrame, tokenizer: str, keep_text: bool = True) -> Dat
     schema = StructType([*(docs.schema.fields[i] for i in kept), StructField("token_ids", ArrayType(IntegerType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _codec(name).encode
+        codec = _codec(name)
+        encode = codec.encode
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
@@ -230,6 +235,8 @@ def encode_texts(docs: DataFrame, tokenizer: str, keep_text: bool = True) -> Dat
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(i) for i in kept), _lists(ids)], names=schema.fieldNames()
                 )
+        # The process lives on, and other jobs need the room.
+        codec.forget()
 
     return docs.mapInArrow(run, schema)
 

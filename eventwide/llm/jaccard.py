@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from eventwide.llm.components import connected_components
 from eventwide.llm.shingles import shingle_set
-from eventwide.llm.staging import broadcast_when_small, written
+from eventwide.llm.staging import broadcast_when_small, free_name, written
 
 # Shingles of one block; two blocks of sets (8 bytes a shingle) fit a small executor's task.
 BLOCK_SHINGLES = 1_000_000
@@ -171,8 +171,14 @@ def _with_pivots(rows: DataFrame) -> DataFrame:
     if not frequent:
         return others
     shared = rows.where(is_frequent)
-    ends = shared.groupBy("shingle").agg(pivot.alias("pivot"), last.alias("last"))
-    return others.union(shared.join(F.broadcast(ends), "shingle").select("set_id", "pivot", "last"))
+    # One row for each frequent shingle, so they fit into the expression.
+    ends = shared.groupBy("shingle").agg(pivot.alias("pivot"), last.alias("last")).collect()
+    if not ends:
+        return others
+    known = F.create_map(
+        *[x for e in ends for x in (F.lit(e.shingle), F.struct(F.lit(e.pivot).alias("pivot"), F.lit(e.last).alias("last")))]
+    )
+    return others.union(shared.select("set_id", F.element_at(known, F.col("shingle")).alias("ends")).select("set_id", "ends.*"))
 
 
 def _regions(signatures: DataFrame, threshold: float) -> DataFrame:
@@ -311,6 +317,13 @@ def _with_groups(signatures: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those that a document with a smaller doc_id stands for."""
-    groups = near_duplicate_groups(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(broadcast_when_small(written(groups, "near_duplicates")), "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each group of near duplicates, and all rows that are in none.
+
+    Rows are told apart by a number of their own, so repeated rows, repeated ids and null ids are
+    treated like any others. A text without words is like no other, and stays.
+    """
+    row = free_name(docs, "row")
+    numbered = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicate_groups(numbered.select(F.col(row).alias("doc_id"), "text"))
+    extra = written(groups.where("component_id <> doc_id").select(F.col("doc_id").alias(row)), "near_duplicates")
+    return numbered.join(broadcast_when_small(extra), row, "left_anti").select(docs.columns)

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from eventwide.llm import jaccard
-from eventwide.llm.jaccard import near_duplicate_groups
+from eventwide.llm.jaccard import near_duplicate_groups, without_near_duplicates
 
 WORDS = [a + b for a in ("ba", "ke", "li", "mo", "nu", "re") for b in ("d", "st", "rn", "ll", "x")]
 
@@ -64,3 +64,14 @@ def test_empty_table_and_repeated_rows(spark):
     rows = [(4, "a b c d e f"), (4, "a b c d e f"), (2, "a b c d e f"), (2, "other words only here now")]
     got = near_duplicate_groups(spark.createDataFrame(rows, schema)).collect()
     assert sorted(tuple(r) for r in got) == [(2, 1, 2), (2, 2, 2), (4, 2, 2), (4, 2, 2)]
+
+
+def test_one_row_of_each_group_stays(spark):
+    text, other = ("".join(f" {w}{i}" for i in range(60)) for w in ("a", "b"))
+    rows = [(1, text, 0), (1, text, 0), (1, other, 0), (2, text + " end", 0), (None, other, 0), (None, None, 0), (3, "", 0), (None, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int")
+    kept = without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    left = [r.text for r in kept.collect()]
+    assert len(left) == 5
+    assert sum(t is not None and t.startswith(text) for t in left) == left.count(other) == 1
