@@ -13,8 +13,11 @@ steps, without comparing all pairs:
    another one. Most sets share too little with any other and leave the search here.
 2. *Joins within regions.* The whole sets of a region are compared exactly. Sets that are already
    connected need no further comparison, so a group of many near copies costs few of them. A
-   region too large for one task is dealt into blocks; each block is joined with itself, then
-   blocks are joined with the sets that the first join left outside the region's main group.
+   region too large for one task is dealt into blocks, and each block is joined with itself. If
+   few sets are then left outside the region's main group, they are joined with all blocks.
+   If many are, they met for a passage that they share with texts that are otherwise different. Such
+   a region is split anew, by pivots that its rare shingles name, and its smaller regions are
+   joined in the same way.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ from eventwide.llm.staging import broadcast_when_small, free_name, written
 BLOCK_SHINGLES = 1_000_000
 # Shingles that more than one in so many rows have get their pivots by aggregation instead of a window.
 FREQUENT = 5_000
+# How often a region is split anew before all of its blocks are joined.
+SPLITS = 3
 
 
 def _shares(threshold: float) -> tuple[float, float, float]:
@@ -223,17 +228,11 @@ def near_duplicate_groups(
         "signatures",
     )
     regions = written(_regions(signatures, threshold), "regions")
-    loads = (
-        regions.groupBy("pivot")
-        .agg(F.count("*").alias("members"), F.sum("n_shingles").alias("load"))
-        .where("members > 1")
-        .select("pivot", F.ceil(F.col("load") / block_shingles).cast("int").alias("blocks"))
-    )
-    regions = regions.join(loads, "pivot")
+    members = written(_in_blocks(regions.withColumn("known", F.col("set_id")), block_shingles), "members")
     # One document stands for all with the same set.
     holders = (
         signatures.where("lowest is not null")
-        .join(regions.select("set_id").distinct(), "set_id", "left_semi")
+        .join(members.select("set_id").distinct(), "set_id", "left_semi")
         .groupBy("set_id")
         .agg(F.min("doc_id").alias("doc_id"))
     )
@@ -244,48 +243,79 @@ def near_duplicate_groups(
         .mapInArrow(_whole_sets(width), "set_id bigint, shingles binary"),
         "sets",
     )
-    members = written(
-        regions.select(
-            "pivot", "set_id", "blocks", F.expr("cast(pmod(xxhash64(set_id), blocks) as int)").alias("block")
-        ),
-        "members",
+    links = _links_within_blocks(members, sets, threshold)
+    groups = connected_components(links)
+    for splits_left in reversed(range(SPLITS + 1)):
+        if members.where("blocks > 1").isEmpty():
+            break
+        unsettled = _unsettled(members, groups, block_shingles)
+        large = unsettled.where("outer_blocks > 1")
+        split = splits_left > 0 and not large.isEmpty()
+        links = links.union(_links_between_blocks(unsettled, sets, threshold, 1 if split else None))
+        if split:
+            members = written(_in_blocks(_smaller_regions(large, sets, threshold), block_shingles), "members")
+            links = links.union(_links_within_blocks(members, sets, threshold))
+        groups = connected_components(links)
+        if not split:
+            break
+    return _with_groups(signatures, groups)
+
+
+def _in_blocks(regions: DataFrame, block_shingles: int) -> DataFrame:
+    """Deal each region into ``blocks``; regions whose sets are all connected are settled and go."""
+    loads = (
+        regions.groupBy("pivot")
+        .agg(F.min("known").alias("low"), F.max("known").alias("high"), F.sum("n_shingles").alias("load"))
+        .where("low <> high")
+        .select("pivot", F.ceil(F.col("load") / block_shingles).cast("int").alias("blocks"))
     )
-    compare = _links_of_block(threshold)
-    links = written(
-        members.withColumn("known", F.col("set_id"))
+    return regions.join(loads, "pivot").withColumn("block", F.expr("cast(pmod(xxhash64(set_id), blocks) as int)"))
+
+
+def _links_within_blocks(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    links = (
+        members.select("pivot", "block", "set_id", "known")
         .join(sets, "set_id")
         .groupBy("pivot", "block")
-        .applyInArrow(compare, "a bigint, b bigint")
-        .where("a <> b")
-        .distinct(),
-        "block_links",
+        .applyInArrow(_links_of_block(threshold), "a bigint, b bigint")
     )
-    groups = connected_components(links)
-    split = members.where("blocks > 1")
-    if not split.isEmpty():
-        links = links.union(_links_between_blocks(split, groups, sets, compare, block_shingles, regions))
-        groups = connected_components(links)
-    return _with_groups(signatures, groups)
+    return written(links.where("a <> b").distinct(), "block_links")
 
 
-def _links_between_blocks(split, groups, sets, compare, block_shingles, regions) -> DataFrame:
-    """Compare the sets outside the main group of each split region with all of its sets."""
-    now = split.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "known", F.coalesce("component", "set_id")
+def _unsettled(members: DataFrame, groups: DataFrame, block_shingles: int) -> DataFrame:
+    """The members of regions of several blocks that have sets outside the region's main group.
+
+    ``known`` is each set's group so far, ``main`` the region's largest, and ``outer_blocks`` how many
+    blocks the sets outside it fill.
+    """
+    now = (
+        members.where("blocks > 1")
+        .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+        .withColumn("known", F.coalesce("component", "known"))
+        .drop("component")
     )
     main = (
         now.groupBy("pivot", "known").agg(F.count("*").alias("n"))
         .groupBy("pivot").agg(F.max_by("known", F.struct("n", "known")).alias("main"))
     )
-    now = written(now.join(main, "pivot").join(regions.select("pivot", "set_id", "n_shingles"), ["pivot", "set_id"]), "split")
-    outside = now.where("known <> main")
-    loads = outside.groupBy("pivot").agg(
+    now = written(now.join(main, "pivot"), "grouped")
+    loads = now.where("known <> main").groupBy("pivot").agg(
         F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("outer_blocks")
     )
-    inner = now.join(loads, "pivot").select(
+    return written(now.join(loads, "pivot"), "unsettled")
+
+
+def _links_between_blocks(unsettled: DataFrame, sets: DataFrame, threshold: float, most: int | None) -> DataFrame:
+    """Compare the sets outside the main group of each region with all of its sets.
+
+    With ``most``, only in regions where those sets fill at most so many blocks.
+    """
+    if most is not None:
+        unsettled = unsettled.where(F.col("outer_blocks") <= most)
+    inner = unsettled.select(
         "pivot", "set_id", "known", F.explode(F.sequence(F.lit(0), F.col("outer_blocks") - 1)).alias("outer_block"), "block"
     )
-    outer = outside.join(loads, "pivot").select(
+    outer = unsettled.where("known <> main").select(
         "pivot",
         "set_id",
         "known",
@@ -297,13 +327,86 @@ def _links_between_blocks(split, groups, sets, compare, block_shingles, regions)
         .distinct()
         .join(sets, "set_id")
         .groupBy("pivot", "outer_block", "block")
-        .applyInArrow(compare, "a bigint, b bigint")
+        .applyInArrow(_links_of_block(threshold), "a bigint, b bigint")
         .where("a <> b")
         .distinct(),
         "cross_links",
     )
 
 
+def _common_shingles(table: pa.Table) -> pa.Table:
+    """The shingles that several sets of one block have, ascending, and how many have each."""
+    found, counts = np.unique(
+        np.concatenate([np.frombuffer(b, np.uint64) for b in table["shingles"].to_pylist()]), return_counts=True
+    )
+    common = counts > 1
+    return pa.table(
+        {
+            "pivot": table["pivot"][:1],
+            "blocks": table["blocks"][:1],
+            "common": pa.array([found[common].tobytes()], pa.binary()),
+            "counts": pa.array([counts[common].astype(np.int64).tobytes()], pa.binary()),
+        }
+    )
+
+
+def _rarest(prefix: float):
+    """Each set's rarest shingles by the counts of the region's first block, told apart by region."""
+
+    def run(table: pa.Table, sample: pa.Table) -> pa.Table:
+        common, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        if sample.num_rows:
+            common = np.frombuffer(sample["common"][0].as_py(), np.uint64)
+            counts = np.frombuffer(sample["counts"][0].as_py(), np.int64)
+        lows = []
+        for pivot, shingles in zip(table["pivot"].to_pylist(), table["shingles"].to_pylist()):
+            own = np.frombuffer(shingles, np.uint64)
+            often = np.zeros(len(own), np.int64)
+            if len(common):
+                at = np.minimum(np.searchsorted(common, own), len(common) - 1)
+                often = np.where(common[at] == own, counts[at], 0)
+            rare = own[np.lexsort((own, often))[: math.ceil(prefix * len(own)) + 1]]
+            lows.append(rare.view(np.int64) ^ np.int64(pivot))
+        return table.select(["pivot", "set_id", "known", "n_shingles"]).append_column(
+            "lowest", pa.array(lows, pa.list_(pa.int64()))
+        )
+
+    return run
+
+
+def _smaller_regions(large: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Split each region anew: ``(pivot, set_id, n_shingles, known)`` of the smaller regions.
+
+    The bounds on what linked sets share hold for the lowest shingles in any order that the sets have
+    in common. Here the region's rare shingles come first, so a passage that made the sets meet
+    no longer does. The counts come from one block, a random part of the region; they decide only how
+    small the new regions are, not what is found.
+    """
+    members = large.select("pivot", "block", "blocks", "set_id", "known", "n_shingles").join(sets, "set_id")
+    sample = written(
+        members.where("block = 0")
+        .groupBy("pivot")
+        .applyInArrow(_common_shingles, "pivot bigint, blocks int, common binary, counts binary"),
+        "common_shingles",
+    ).select("pivot", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "common", "counts")
+    rarest = (
+        members.groupBy("pivot", "block")
+        .cogroup(sample.groupBy("pivot", "block"))
+        .applyInArrow(
+            _rarest(_shares(threshold)[0]),
+            "pivot bigint, set_id bigint, known bigint, n_shingles bigint, lowest array<bigint>",
+        )
+    )
+    # A set may be in several of the large regions, and is told apart there.
+    rarest = written(rarest.withColumn("member", F.xxhash64("pivot", "set_id")), "rarest")
+    regions = _regions(rarest.select(F.col("member").alias("set_id"), "n_shingles", "lowest"), threshold)
+    return (
+        regions.withColumnRenamed("set_id", "member")
+        .join(rarest.select("member", "set_id", "known"), "member")
+        .select("pivot", "set_id", "n_shingles", "known")
+    )
+
+
 def _with_groups(signatures: DataFrame, groups: DataFrame) -> DataFrame:
     """Put the smallest doc_id of each group on every document."""
     labelled = signatures.select("doc_id", "n_shingles", "set_id").join(

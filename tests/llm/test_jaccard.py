@@ -58,6 +58,39 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, seed, block, freque
     assert len(got) == len(rows)
 
 
+def sharing_a_passage(n):
+    """Texts of which half is the same passage, so that none is a near duplicate of another."""
+    rng = random.Random(5)
+    passage = " ".join(rng.choices(WORDS, k=50))
+    return [(i, f"{passage} " + " ".join(f"{w}{rng.randrange(99)}" for w in rng.choices(WORDS, k=50))) for i in range(n)]
+
+
+def test_texts_that_share_a_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    compared = []
+    between, within = jaccard._links_between_blocks, jaccard._links_within_blocks
+
+    def count_between(unsettled, sets, threshold, most):
+        rows = unsettled if most is None else unsettled.where(f"outer_blocks <= {most}")
+        compared.append(rows.selectExpr("sum(outer_blocks)").first()[0] or 0)
+        return between(unsettled, sets, threshold, most)
+
+    def count_within(members, sets, threshold):
+        compared.append(members.count())
+        return within(members, sets, threshold)
+
+    monkeypatch.setattr(jaccard, "_links_between_blocks", count_between)
+    monkeypatch.setattr(jaccard, "_links_within_blocks", count_within)
+    shipped = []
+    for n in (150, 300):
+        rows = sharing_a_passage(n)
+        rows += [(1000 + i, t + " end") for i, t in rows[:20]]
+        compared.clear()
+        got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), block_shingles=2000).collect()
+        assert {r.doc_id: r.component_id for r in got} == {i: i % 1000 for i, _ in rows}
+        shipped.append(sum(compared))
+    assert shipped[1] < 2.5 * shipped[0]
+
+
 def test_empty_table_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert near_duplicate_groups(spark.createDataFrame([], schema)).collect() == []
