@@ -1,15 +1,16 @@
 """Find licence notices in texts with a positional index of rare words.
 
-The index maps each word of the notices to the places where it stands in them. In a text, the rarest
-of a notice's words (by inverse document frequency over all texts) point to where the notice would
-have to start. A start to which enough words agree is scored by the words that stand at their place,
-and counts if the notice's key phrase is there in full.
+Each notice has a key phrase that must be there in full. The index maps the rarest words of the key
+phrases (by inverse document frequency over all texts) to their places in the notices. In a text, such
+words point to where the notice would have to start. A start to which all of them agree is scored by the
+words that stand at their place. Since no notice counts without its key phrase, this finds the same as
+trying every notice at every word.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -55,9 +56,11 @@ NOTICES = (
     ),
     ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 )
-# The rarest words of a notice that are looked up, and the share of its words that must be in place.
+# The rarest words of a key phrase that are looked up, and the share of a notice's words that must be in place.
 RARE_WORDS = 4
 LEAST_SCORE = 0.75
+# The most text that a table of notices may hold, since every executor gets all of it.
+NOTICE_BYTES = 32_000_000
 
 _SEPARATED = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
@@ -78,34 +81,45 @@ class _Template:
     phrase: bool
 
 
-def _at(words: list[bytes], part: list[bytes]) -> int:
-    return next(i for i in range(len(words)) if words[i : i + len(part)] == part)
+def read_notices(table: DataFrame) -> list[tuple[str, str, str]]:
+    """The notices of a table with ``label``, ``text`` and ``key`` (a phrase of the text that must be there).
 
+    Rows with a null are left out. Raises ``ValueError`` above ``NOTICE_BYTES`` of text.
+    """
+    table = table.select("label", "text", "key").dropna()
+    size = table.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size > NOTICE_BYTES:
+        raise ValueError(f"the notices hold {size} bytes of text, more than {NOTICE_BYTES}")
+    return [tuple(r) for r in table.collect()]
+
+
+def _template(label: str, text: str, key: str, phrase: bool = False) -> _Template:
+    words, part = plain_words(text), plain_words(key)
+    at = next((i for i in range(len(words)) if part and words[i : i + len(part)] == part), None)
+    if at is None:
+        raise ValueError(f"the notice {label!r} lacks its key phrase {key!r}")
+    return _Template(label, words, part, at, phrase)
 
-def _templates() -> list[_Template]:
-    phrases = [(label, text, text, True) for text, label in PHRASES.items()]
-    out = []
-    for label, text, key, phrase in [*phrases, *((*n, False) for n in NOTICES)]:
-        words, part = plain_words(text), plain_words(key)
-        out.append(_Template(label, words, part, _at(words, part), phrase))
-    return out
+
+def _templates(notices: Iterable[tuple[str, str, str]]) -> list[_Template]:
+    return [_template(label, text, text, True) for text, label in PHRASES.items()] + [_template(*n) for n in notices]
 
 
 class LicenceIndex:
     """Looks up notices by their rarest words; ``frequency`` has the texts that hold each word."""
 
-    def __init__(self, frequency: dict[bytes, int]):
-        self.templates = _templates()
+    def __init__(self, templates: list[_Template], frequency: dict[bytes, int]):
+        self.templates = templates
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         self.needed = []
         for t, template in enumerate(self.templates):
-            rare = sorted(set(template.words), key=lambda w: (frequency.get(w, 0), w))
-            # Only one word points to a short phrase, which must be complete anyway.
-            rare = rare[:1] if template.phrase else rare[:RARE_WORDS]
-            self.needed.append(max(1, len(rare) // 2))
-            for i, word in enumerate(template.words):
-                if word in rare:
-                    self.postings[word].append((t, i))
+            places = range(template.key_at, template.key_at + len(template.key))
+            rare = sorted(places, key=lambda i: (frequency.get(template.words[i], 0), template.words[i], i))
+            # Only one word points to a short phrase.
+            rare = rare[: 1 if template.phrase else RARE_WORDS]
+            self.needed.append(len(rare))
+            for i in rare:
+                self.postings[template.words[i]].append((t, i))
 
     def find(self, words: list[bytes]) -> tuple[list[tuple[int, str]], dict[str, float]]:
         """The places of the short phrases with their labels; the notices' labels with scores."""
@@ -145,12 +159,18 @@ def _word_frequencies(vocabulary: set[bytes]):
     return run
 
 
-def build_index(texts: DataFrame) -> LicenceIndex:
-    """An index that ranks the notices' words by the number of ``texts`` (column ``text``) with them."""
-    vocabulary = {w for t in _templates() for w in t.words}
+def build_index(texts: DataFrame, notices: Iterable[tuple[str, str, str]] = NOTICES) -> LicenceIndex:
+    """An index that ranks the notices' words by the number of ``texts`` (column ``text``) with them.
+
+    ``notices`` are labels, texts and key phrases; ``read_notices`` takes them from a table. The short
+    phrases are always looked for.
+    """
+    templates = _templates(notices)
+    vocabulary = {w for t in templates for w in t.key}
     counts = texts.select(F.col("text").cast("string")).mapInArrow(_word_frequencies(vocabulary), "word binary, n bigint")
-    # One row for each word of the notices.
-    return LicenceIndex({bytes(r.word): r.n for r in counts.groupBy("word").agg(F.sum("n").alias("n")).collect()})
+    # One row for each word of the key phrases.
+    frequency = {bytes(r.word): r.n for r in counts.groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    return LicenceIndex(templates, frequency)
 
 
 def find_licences(docs: DataFrame, index: LicenceIndex) -> DataFrame:

@@ -66,16 +66,11 @@ def _codes(dimension: int):
     return run
 
 
-def build_index(vectors: DataFrame) -> tuple[DataFrame, int]:
-    """The table of codes for all usable vectors, and their dimension.
-
-    Where dimensions differ, only vectors of the most frequent one take part.
-    """
-    vectors = usable(vectors)
-    sizes = vectors.groupBy(F.size("embedding").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    dimension = sizes.d if sizes else 1
+def build_index(vectors: DataFrame, dimension: int) -> DataFrame:
+    """The table of codes for all usable vectors of one dimension."""
     schema = "vec_id bigint, embedding array<double>, code binary, length double, agreement double"
-    return written(vectors.where(F.size("embedding") == dimension).mapInArrow(_codes(dimension), schema), "codes"), dimension
+    vectors = usable(vectors).where(F.size("embedding") == dimension)
+    return written(vectors.mapInArrow(_codes(dimension), schema), "codes")
 
 
 def _search(sent, dimension: int, k: int):
@@ -131,25 +126,33 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, query_block: int
     ``vectors`` has ``vec_id`` and ``embedding``; the condition ``is_query`` chooses the queries, which
     are compared with all other rows. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``
     (the inner product in double precision); ties go to the smaller vec_id. Vectors that are null, zero
-    or hold null or non-finite components take no part. Queries go out in blocks of bounded size.
+    or hold null or non-finite components take no part. Where dimensions differ, each vector is compared
+    with those of its own. Rows that share a vec_id aren't neighbours of each other. Queries go out in
+    blocks of bounded size.
     """
     spark = vectors.sparkSession
-    index, dimension = build_index(vectors)
+    folder = run_folder(spark, "neighbours")
+    schema = "query_id bigint, rank int, vec_id bigint, score double"
+    spark.createDataFrame([], schema).write.parquet(folder)
+    for row in usable(vectors).where(is_query).select(F.size("embedding").alias("dimension")).distinct().collect():
+        _search_dimension(build_index(vectors, row.dimension), row.dimension, is_query, k, query_block, folder)
+    return spark.read.schema(schema).parquet(folder)
+
+
+def _search_dimension(index: DataFrame, dimension: int, is_query, k: int, query_block: int, folder: str) -> None:
+    """Append the neighbours of all queries of one dimension to the table in ``folder``."""
+    spark = index.sparkSession
     queries = index.where(is_query).select("vec_id", "embedding")
     blocks = queries.count() // query_block + 1
     queries = queries.withColumn("block", F.expr(f"pmod(xxhash64(vec_id), {blocks})"))
-    folder = run_folder(spark, "neighbours")
-    schema = "query_id bigint, vec_id bigint, score double"
     by_query = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double").write.parquet(folder)
     for block in range(blocks):
         rows = queries.where(F.col("block") == block).select("vec_id", "embedding").toArrow()
         if not rows.num_rows:
             continue
         values = rows["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
         sent = spark.sparkContext.broadcast((rows["vec_id"].to_numpy(), values.reshape(-1, dimension)))
-        found = index.mapInArrow(_search(sent, dimension, k), schema)
+        found = index.mapInArrow(_search(sent, dimension, k), "query_id bigint, vec_id bigint, score double")
         found.withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") <= k).select(
             "query_id", "rank", "vec_id", "score"
         ).write.mode("append").parquet(folder)
-    return spark.read.schema("query_id bigint, rank int, vec_id bigint, score double").parquet(folder)

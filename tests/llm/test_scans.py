@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventwide.llm import urls
 from eventwide.llm.decontaminate import find_benchmark_passages, without_benchmark_passages
-from eventwide.llm.licences import PHRASES, build_index, find_licences
+from eventwide.llm.licences import LEAST_SCORE, PHRASES, build_index, find_licences, plain_words, read_notices
 from eventwide.llm.nearest import nearest_vectors
 
 
@@ -36,6 +36,39 @@ def test_licence_phrases_and_notices(spark):
     assert find_licences(docs.limit(0), build_index(docs.limit(0))).collect() == []
 
 
+def test_own_notices_equal_a_plain_scan(spark):
+    rng = random.Random(6)
+    vocabulary = [a + b for a in ("ra", "ko", "mi") for b in ("n", "st", "l")]
+    prose = lambda n: rng.choices(vocabulary, k=n)
+    notices = [(f"own-{i}", prose(n)) for i, n in enumerate((6, 40, 900))]
+    notices = [(label, " ".join(w), " ".join(w[3:6])) for label, w in notices]
+    texts = []
+    for _ in range(90):
+        words = rng.choice(notices)[1].split()
+        for i in rng.sample(range(len(words)), int(len(words) * rng.choice((0, 0.05, 0.2, 0.3)))):
+            words[i] = rng.choice(vocabulary)
+        texts.append(" ".join(prose(rng.randrange(20)) + words[rng.choice((0, 0, 1)) :] + prose(rng.randrange(20))))
+    texts += texts[:3]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table = spark.createDataFrame([*notices, ("none", None, "x")], "label string, text string, key string")
+    got = {r.doc_id: r.labels for r in find_licences(docs, build_index(docs, read_notices(table))).collect()}
+
+    def holds(words, notice, key):
+        at = next(i for i in range(len(notice)) if notice[i : i + len(key)] == key)
+        for start in range(-at, len(words)):
+            same = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(notice))
+            if same >= LEAST_SCORE * len(notice) and words[start + at : start + at + len(key)] == key:
+                return True
+        return False
+
+    for i, text in enumerate(texts):
+        found = {label for label, notice, key in notices if holds(plain_words(text), plain_words(notice), plain_words(key))}
+        assert got[i] == ",".join(sorted(found))
+    assert len(set(got.values())) > 3
+    with pytest.raises(ValueError, match="key phrase"):
+        build_index(docs, [("own", "some words", "other")])
+
+
 @pytest.mark.parametrize("literal_bytes", [urls.LITERAL_BYTES, 0])
 def test_cascade_is_exact(spark, literal_bytes):
     keys = spark.range(30_000).select(F.concat(F.lit("host"), "id").alias("key"), (F.col("id") % 7 == 0).alias("right"))
@@ -79,6 +112,13 @@ def test_nearest_vectors(spark):
         best = [i for i in np.lexsort((np.arange(3000), -score)) if i != q][:10]
         hits += sum(got[q, k + 1] == b for k, b in enumerate(best))
     assert len(got) == 1500 and hits >= 1480
+    short = [(i, [float(i), 1.0], 1) for i in range(6000, 6030)]
+    both = table.where("vec_id < 60").union(spark.createDataFrame(short, table.schema))
+    found = nearest_vectors(both, F.col("vec_id") % 20 == 0, 3).collect()
+    assert {(r.query_id, r["rank"]): r.vec_id for r in found if r.query_id >= 6000} == {
+        (6000, 1): 6029, (6000, 2): 6028, (6000, 3): 6027, (6020, 1): 6029, (6020, 2): 6028, (6020, 3): 6027
+    }
+    assert {r.query_id for r in found} == {0, 20, 40, 6000, 6020}
     few = nearest_vectors(table.where("vec_id in (20, 21, 22)"), F.col("vec_id") == 20, 10)
     assert few.count() == 2
     assert nearest_vectors(table.limit(0), F.col("vec_id") == 20).collect() == []
