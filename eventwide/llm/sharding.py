@@ -1,10 +1,10 @@
 """Deal documents into shards of equal row counts that keep equal texts together.
 
 Balanced label propagation: documents with equal texts are linked, and start in shards by chance.
-The texts with the most copies choose first, one after the other: each goes to the shard with the most
-room left, and is split only if no shard has room for all of it. In each round, all other groups then
+The texts with the most copies, one for each shard, choose first, one after the other: each goes to the
+shard with the most room left, and is split only if no shard has room for all of it. All other groups then
 ask for the shard in which most of their documents are, and move there as far as it has room. Those
-refused choose again among the shards with room. Documents without links then fill the shards to the
+refused choose again in the same way, among the shards with room. Documents without links then fill the shards to the
 same count. Only DataFrame operations are used, and no step puts a whole group or shard into one task:
 rows are numbered in small buckets whose sizes are added up.
 """
@@ -21,7 +21,7 @@ from eventwide.llm.staging import written
 _TEXT_BUCKETS, _DOCUMENT_BUCKETS = 64, 8
 # Rows of one bucket; where a key has more, it gets more buckets.
 BUCKET_ROWS = 1_000_000
-# Texts that choose one after the other in each round.
+# Texts that choose one after the other in each round after the first.
 SINGLY = 1000
 
 
@@ -131,7 +131,8 @@ def assign_shards(
     # Rows of whole groups in each shard, and the pieces of the split ones by their turns.
     whole, split = [0] * shards, []
     chosen, moved = [], []
-    while first := waiting.orderBy(F.desc("copies"), "text_id").limit(singly).collect():
+    turns = min(shards, singly)
+    while first := waiting.orderBy(F.desc("copies"), "text_id").limit(turns).collect():
         for r in first:
             pieces = _pieces(free, r.copies)
             if len(pieces) == 1:
@@ -139,8 +140,9 @@ def assign_shards(
             else:
                 split += pieces
             chosen.append((r.text_id, pieces[0][0] if len(pieces) == 1 else None, len(chosen)))
-        if len(first) < singly:
+        if len(first) < turns:
             break
+        turns = singly
         last = first[-1]
         others = waiting.where((F.col("copies") < last.copies) | ((F.col("copies") == last.copies) & (F.col("text_id") > last.text_id)))
         asked = written(_asked(others, free, room, bucket_rows), "asked")
