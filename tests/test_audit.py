@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from eventwide.operators.audit import split_quarantine, validate_loader_spec
+from eventwide.operators.audit import split_quarantine, validate_loader_spec, with_broken_rules
 from eventwide.operators.joins import match_on_columns
 from eventwide.operators.manifest import collect_manifest, column_manifest
 from eventwide.sources.catalog import read_param_catalog_csv
@@ -14,7 +14,7 @@ CATALOG = [("e", "n", "string_value"), ("e", "g", "int_value")]
 
 def rules(spark, rows):
     man = collect_manifest(column_manifest(catalog(spark, CATALOG), SPEC))
-    broken, clean = split_quarantine(log(spark, rows), man, ["e"])
+    broken, clean = split_quarantine(with_broken_rules(log(spark, rows), man, ["e"]))
     got = sorted((r.user_pseudo_id or "", r.rule, r.key or "") for r in broken.collect())
     return got, clean.count()
 
