@@ -109,13 +109,15 @@ def _linked(sets: list[np.ndarray], threshold: float, group: list[int]) -> list[
     """The group of each set after linking every similar pair; ``group`` has the groups so far.
 
     A set is compared with all others at once. Those of the largest group that are left at the
-    end need no comparison: any pair of two groups has a set that was compared.
+    end need no comparison: any pair of two groups has a set that was compared. Neither do sets with
+    so many shingles of their own that what is left is too little for a partner.
     """
     sizes = np.array([len(s) for s in sets])
     found, ids = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
     group = np.array(group)
-    waiting = np.ones(len(sets), bool)
+    alone = np.add.reduceat(np.bincount(ids)[ids] == 1, starts, dtype=np.int64)
+    waiting = sizes - alone >= threshold * sizes - 1e-9
     has = np.zeros(len(found), bool)
     count = np.bincount(group, minlength=len(sets))
     while True:
