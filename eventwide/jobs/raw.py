@@ -170,9 +170,10 @@ _EVERY_MATCH = [(comp, word) for comp in ("=", "<>", "<", "<=", ">", ">=") for w
 def _count_matches(inp: Inputs, columns: list[str], by: list[str]) -> DataFrame:
     """Delivered rows that the log matches on ``columns``, and the others, for every comparator and group of ``by``."""
     shared_dir(inp.spark)
-    # Only the compared columns matter, so repeats are counted and compared once.
+    # Only the compared columns matter, so repeats are counted and compared once. The log is read anew for
+    # each comparison: few of its events repeat, and a copy of them takes more room than their columns in the log.
     batch = with_identity(inp.batch).groupBy(*columns).agg(F.count("*").alias("rows")).checkpoint(eager=True)
-    log = identity_of_log(inp.log).select(*columns).distinct().checkpoint(eager=True)
+    log = identity_of_log(inp.log).select(*columns)
     groups = "".join(f"{c} {batch.schema[c].dataType.simpleString()}, " for c in by)
 
     def counts(df: DataFrame) -> dict[tuple, int]:

@@ -87,15 +87,24 @@ def _witnesses(target: DataFrame, columns: Sequence[str]) -> list[Row]:
     A row that doesn't differ everywhere from the first witness shares a value with it. For each column in
     which that can be, the next witness is any target row without this value there, and so on. Each step
     fixes one column more, so the number of witnesses depends on that of the columns only (326 for five).
+    Any row will do, so they are looked for among a thousand rows first, and elsewhere only if none is there.
     """
     rows = target.select(*[named(c).alias(f"_{i}") for i, c in enumerate(columns)]).na.drop()
     names = rows.columns
+    some = rows.sparkSession.createDataFrame(rows.limit(1_000).collect(), rows.schema)
+
+    def without(df: DataFrame, values: Sequence[frozenset]) -> list[Row | None]:
+        others = [reduce(operator.and_, [F.col(n) != F.lit(v) for n, v in shared], F.lit(True)) for shared in values]
+        return list(df.agg(*[F.min(F.when(o, F.struct(*names))).alias(f"pick_{i}") for i, o in enumerate(others)]).first())
+
     found, asked = [], [frozenset()]
     while asked:
-        others = [reduce(operator.and_, [F.col(n) != F.lit(v) for n, v in shared], F.lit(True)) for shared in asked]
-        picks = rows.agg(*[F.min(F.when(o, F.struct(*names))).alias(f"pick_{i}") for i, o in enumerate(others)]).first()
+        picks = dict(zip(asked, without(some, asked)))
+        missing = [shared for shared, pick in picks.items() if pick is None]
+        if missing:
+            picks |= zip(missing, without(rows, missing))
         more = {}
-        for shared, pick in zip(asked, picks):
+        for shared, pick in picks.items():
             if pick is not None:
                 found.append(pick)
                 taken = {n for n, _ in shared}
@@ -188,12 +197,50 @@ def _dominated(asked: DataFrame, target: DataFrame, comparator: str) -> DataFram
     )
 
 
+# So many target rows, and combinations of leading values, are compared with each other directly.
+_FEW = 10_000
+
+
+def _best_rows(rows: DataFrame, within: Sequence[Column], first: str, second: str, up: bool) -> DataFrame:
+    """``rows`` without those that another row with equal ``within`` makes needless for an inequality.
+
+    A row is needless if another one is as good in both ``first`` and ``second``: lower, or higher if not ``up``.
+    """
+    best, by = (F.min, [F.col(first).asc(), F.col(second).asc()]) if up else (F.max, [F.col(first).desc(), F.col(second).desc()])
+    so_far = best(second).over(Window.partitionBy(*within).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1))
+    better = F.col(second) < F.col("so_far") if up else F.col(second) > F.col("so_far")
+    return rows.withColumn("so_far", so_far).where(F.col("so_far").isNull() | better).drop("so_far")
+
+
 def _match_all_columns(source: DataFrame, target: DataFrame, columns: Sequence[str], comparator: str) -> DataFrame:
-    """``source`` with ``__matched``: whether one target row satisfies an inequality in all columns."""
+    """``source`` with ``__matched``: whether one target row satisfies an inequality in all columns.
+
+    Of target rows that agree in all but the two columns with the most values, only the best matter. They are
+    mostly few. Then each combination of the other columns' values gets the best rows that it meets, and
+    source rows are compared with those where they are. Otherwise ``_dominated`` sorts both sides.
+    """
     shared_dir(source.sparkSession)
-    keys = [f"key_{i}" for i in range(len(columns))]
-    asked, held = (df.select(*[named(c).alias(k) for c, k in zip(columns, keys)]).na.drop().distinct() for df in (source, target))
-    found = _dominated(asked, held, comparator).select(*[F.col(k).alias(f"__{k}") for k in keys], F.lit(True).alias("__found"))
+    keys, up, compare = [f"key_{i}" for i in range(len(columns))], comparator in ("<", "<="), _COMPARATORS[comparator]
+    asked, held = (df.select(*[named(c).alias(k) for c, k in zip(columns, keys)]).na.drop() for df in (source, target))
+    sizes = held.agg(*[F.approx_count_distinct(k).alias(k) for k in keys]).first()
+    *leading, first, second = sorted(keys, key=lambda k: sizes[k])
+    # Chunks let many tasks share one combination's rows.
+    chunk = F.pmod(F.xxhash64(first, second), F.lit(64))
+    held = _best_rows(held, [*map(F.col, leading), chunk], first, second, up).checkpoint()
+    groups = asked.select(*leading).distinct()
+    if held.count() <= _FEW * 10:
+        held = _best_rows(held, [*map(F.col, leading)], first, second, up).checkpoint()
+    if max(held.count(), groups.limit(_FEW + 1).count()) <= _FEW:
+        theirs = held.select(*[F.col(k).alias(f"held_{k}") for k in leading], first, second)
+        meets = reduce(operator.and_, [compare(F.col(f"held_{k}"), F.col(k)) for k in leading], F.lit(True))
+        best = _best_rows(groups.join(theirs, meets), [*map(F.col, leading)], first, second, up)
+        steps = best.groupBy(*leading).agg(F.collect_list(F.struct(first, second)).alias("__steps")).checkpoint()
+        steps = steps.select(*[F.col(k).alias(f"__{k}") for k in leading], "__steps")
+        one, two = (named(columns[keys.index(k)]) for k in (first, second))
+        equal = reduce(operator.and_, [named(columns[keys.index(k)]) == F.col(f"__{k}") for k in leading], F.lit(True))
+        met = F.exists("__steps", lambda s: compare(s[first], one) & compare(s[second], two))
+        return source.join(F.broadcast(steps), equal, "left").withColumn("__matched", F.coalesce(met, F.lit(False)))
+    found = _dominated(asked.distinct(), held, comparator).select(*[F.col(k).alias(f"__{k}") for k in keys], F.lit(True).alias("__found"))
     joined = source.join(found, reduce(operator.and_, [named(c) == F.col(f"__{k}") for c, k in zip(columns, keys)]), "left")
     return joined.withColumn("__matched", F.col("__found").isNotNull())
 

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from eventwide.operators import joins
 from eventwide.operators.joins import _witnesses, match_on_columns, may_match
 
 COMPARE = {
@@ -83,3 +84,15 @@ def test_few_stored_rows_are_left_for_a_small_delivery(spark):
     assert {r.id for r in delivery.collect()} <= left
     assert len(left) < 2_000
     assert may_match(stored, delivery.where("id < 0"), ["id", "user"], 0).count() == 0
+
+
+def test_few_best_rows_answer_an_inequality_without_sorting_both_tables(spark, monkeypatch):
+    target = spark.range(5_000).selectExpr("id % 3 as a", "id % 5 as b", "hash(id) as c", "hash(id, 1) as d")
+    source = spark.range(300).selectExpr("id % 4 as a", "id % 6 as b", "hash(id, 2) as c", "hash(id, 3) as d")
+    with monkeypatch.context() as sorting:
+        sorting.setattr(joins, "_FEW", 0)
+        want = {sign: sorted(match_on_columns(source, target, source.columns, sign).collect()) for sign in ("<", ">=")}
+    assert 0 < len(want["<"]) < 300
+    monkeypatch.delattr(joins, "_dominated")
+    for sign, rows in want.items():
+        assert sorted(match_on_columns(source, target, source.columns, sign).collect()) == rows
