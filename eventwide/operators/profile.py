@@ -130,24 +130,24 @@ def lost_param_values(log: DataFrame, manifest: DataFrame) -> DataFrame:
     """Values the wide tables turn into NULL because they arrive in another slot.
 
     ``manifest`` has one row per parameter column with event_name, key, value_type and
-    column_name.
+    column_name. Entries are counted by key and filled slots before they meet it.
     """
     columns = manifest.select("event_name", "key", F.col("value_type").alias("read_slot"), "column_name")
-    entries = _entries(log).join(columns, ["event_name", "key"])
-    read_value = F.coalesce(
-        *[F.when(F.col("read_slot") == s, F.col(f"value.{s}").isNull()) for s in SLOT_TYPES],
-        F.lit(True),
+    slots = F.filter(
+        F.array(*[F.when(F.col(f"value.{s}").isNotNull(), F.lit(s)) for s in SLOT_TYPES]), lambda s: s.isNotNull()
     )
-    sent = F.filter(
-        F.array(*[F.when(F.col(f"value.{s}").isNotNull(), F.lit(s)) for s in SLOT_TYPES]),
-        lambda s: s.isNotNull() & (s != F.col("read_slot")),
+    counts = (
+        _entries(log)
+        .select("event_name", "key", slots.alias("slots"))
+        .groupBy("event_name", "key", "slots")
+        .agg(F.count("*").alias("entries"))
     )
     return (
-        entries.where(read_value)
-        .select("event_name", "column_name", "read_slot", F.explode(sent).alias("sent_slot"))
+        counts.join(columns, ["event_name", "key"])
+        .where(~F.array_contains("slots", F.col("read_slot")))
+        .select("event_name", "column_name", F.explode("slots").alias("sent_slot"), "read_slot", "entries")
         .groupBy("event_name", "column_name", "sent_slot", "read_slot")
-        .agg(F.count("*").alias("entries"))
-        .select("event_name", "column_name", "sent_slot", "read_slot", "entries")
+        .agg(F.sum("entries").alias("entries"))
     )
 
 

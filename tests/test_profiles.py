@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from eventwide.jobs import profiles, quality
+from eventwide.operators import profile
+from tests import rows as made
 
 
 def within(estimate, exact):
@@ -62,3 +64,12 @@ def test_rolling_users_are_close_to_exact_counts(spark, small_dir):
     got = {tuple(r)[:3]: tuple(r)[3:] for r in rolling_active_users(spark, small_dir).collect()}
     assert got.keys() == want.keys()
     assert all(abs(a - b) <= max(2, 0.05 * b) for key in want for a, b in zip(got[key], want[key]))
+
+
+def test_lost_values_are_counted_before_they_meet_the_manifest(spark):
+    log = made.log(spark, [made.event(params=[made.param("a", i=n), made.param("a", s="x", d=1.0)]) for n in range(3)])
+    manifest = spark.createDataFrame([("purchase", "a", "string_value", "a_0")], "event_name string, key string, value_type string, column_name string")
+    lost = profile.lost_param_values(log, manifest)
+    assert [tuple(r) for r in lost.collect()] == [("purchase", "a_0", "int_value", "string_value", 3)]
+    plan = lost._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Aggregate") > plan.index("Join")
