@@ -10,10 +10,11 @@ Every plan is built, and so checked for clashing column names, before anything i
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventwide.operators.manifest import ParamColumn
@@ -24,23 +25,30 @@ from eventwide.sources.event_log import read_event_log
 from eventwide.spec import REPORT_CLUSTER, LoaderSpec
 
 
+@contextmanager
+def open_files(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let each task keep up to ``most`` files open at once, instead of sorting its rows by file first."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stage_by_event(
     store: TableStore, log: DataFrame, events: Sequence[str], name: str = "staged_log"
 ) -> DataFrame:
     """Write the log's rows of ``events`` once, partitioned by event name; read them back.
 
-    Rows are grouped by event and date; adaptive execution splits large groups over several tasks.
-    Later filters on one event read only that event's folder, so jobs over many events
+    Each task writes the rows it reads, into one open file per event, so that rows are neither shuffled nor
+    sorted. Later filters on one event read only that event's folder, so jobs over many events
     scan the source once instead of once per event.
     """
     path = f"{store.location}/{name}"
-    (
-        log.where(F.col("event_name").isin(list(events)))
-        .hint("rebalance", "event_name", "event_date")
-        .write.mode("errorifexists")
-        .partitionBy("event_name")
-        .parquet(path)
-    )
+    with open_files(log.sparkSession, len(events)):
+        log.where(F.col("event_name").isin(list(events))).write.mode("errorifexists").partitionBy("event_name").parquet(path)
     return read_event_log(log.sparkSession, path)
 
 

@@ -19,16 +19,31 @@ from eventwide.plans.tables import PARTITION, TableStore, clustered
 from eventwide.session import named
 from eventwide.spec import LoaderSpec
 
-_MATCH = (PARTITION, "_hash_1", "_hash_2", "_copy")
+_MATCH = (PARTITION, "_hash_1", "_hash_2")
 
 
-def _numbered(rows: DataFrame, shared: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add two hashes of the shared columns and a number among the rows that are equal in them."""
+def _hashed(rows: DataFrame, shared: Sequence[str]) -> DataFrame:
+    """Add two hashes of the shared columns."""
     # Hashes pass over NULLs, so which columns are NULL is hashed too.
     values = [named(c) for c in shared] + [named(c).isNull() for c in shared]
-    hashed = rows.withColumn("_hash_1", F.xxhash64(*values)).withColumn("_hash_2", F.xxhash64(F.lit(1), *values))
-    equal = Window.partitionBy(*_MATCH[:3]).orderBy(*([named(c) for c in order] or [F.lit(0)]))
-    return hashed.withColumn("_copy", F.row_number().over(equal))
+    return rows.withColumn("_hash_1", F.xxhash64(*values)).withColumn("_hash_2", F.xxhash64(F.lit(1), *values))
+
+
+def _with_added(stored: DataFrame, fresh: DataFrame, shared: Sequence[str], added: Sequence[str]) -> DataFrame:
+    """``stored`` with the ``added`` columns of its partners in ``fresh``; rows without a date have none.
+
+    Both are dealt by the hashes once. Equal rows of each side are numbered there, and those with the same
+    number belong together.
+    """
+    log = _hashed(fresh, shared).select(*_MATCH, *map(named, added)).withColumn("_stored", F.lit(False))
+    both = _hashed(stored, shared).withColumn("_stored", F.lit(True)).unionByName(log, allowMissingColumns=True).repartition(*_MATCH)
+    equal = Window.partitionBy(*_MATCH, "_stored").orderBy(*map(named, added))
+    partners = Window.partitionBy(*_MATCH, "_copy")
+    found = F.first(F.when(~F.col("_stored") & F.col(PARTITION).isNotNull(), F.struct(*map(named, added))), ignorenulls=True)
+    return (
+        both.withColumn("_copy", F.row_number().over(equal)).withColumn("_found", found.over(partners)).where("_stored")
+        .select(*[F.col("_found")[c].alias(c) if c in added else named(c) for c in fresh.columns])
+    )
 
 
 def added_columns(old: Sequence[ParamColumn], new: Sequence[ParamColumn]) -> list[ParamColumn]:
@@ -64,10 +79,8 @@ def widen_raw_table(
     table = store.name("raw", event_name)
     stored = store.read(table)
     stored = stored.select(*[named(c).alias(renamed.get(c, c)) for c in stored.columns])
-    more = _numbered(fresh, shared, added).select(*_MATCH, *map(named, added))
-    rows = _numbered(stored, shared, ()).join(more, list(_MATCH), "left").select(*map(named, fresh.columns))
     complete = store.name(f"widened_{uuid.uuid4().hex[:8]}", event_name)
-    rows.write.saveAsTable(complete)
+    _with_added(stored, fresh, shared, added).write.saveAsTable(complete)
     clustered(store.read(complete), RAW_CLUSTER, RAW_TIEBREAK).write.mode("overwrite").partitionBy(PARTITION).saveAsTable(table)
     store.spark.sql(f"DROP TABLE {complete}")
     return True
