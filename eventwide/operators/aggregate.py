@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventwide.functions.params import snake_case
-from eventwide.operators.fill import fill_by_prefix, null_safe_join
+from eventwide.operators.fill import fill_by_prefix
 from eventwide.session import named, quote_identifier
 from eventwide.spec import LoaderSpec, Measure, spark_type
 
@@ -174,22 +174,6 @@ def _of_filled(m: Measure, fn: str) -> Column:
     return F.call_function(fn, arg)
 
 
-def _first_values(flat: DataFrame, fills: Sequence[str], keys: Sequence[str], order: str) -> DataFrame:
-    """One row per user-day with the earliest known value of each filled column (smallest on ties).
-
-    A hash aggregation first leaves one row per combination of filled values, so the window over a
-    user-day sees only those, however many rows or measured values the user-day has.
-    """
-    found = flat.groupBy(*[named(c) for c in (*keys, *fills)]).agg(F.min(order).alias("__first"))
-    user_day = Window.partitionBy(*[named(c) for c in keys])
-    known = [F.when(named(c).isNotNull(), F.struct(F.col("__first").alias("o"), named(c).alias("v"))) for c in fills]
-    return found.select(
-        *[named(c) for c in keys],
-        *[F.min(k).over(user_day)["v"].alias(c) for c, k in zip(fills, known)],
-        F.row_number().over(user_day.orderBy("__first")).alias("__n"),
-    ).where("__n = 1").drop("__n")
-
-
 @dataclass(frozen=True)
 class Partials:
     """How a report is computed from groups per user-day: grouping columns, partial measures, how those merge, the end."""
@@ -246,11 +230,10 @@ def partial_measures(flat: DataFrame, plan: ReportPlan, keys: Sequence[str]) ->
 def aggregate_report_by_user_day(flat: DataFrame, plan: ReportPlan, keys: Sequence[str], order: str) -> DataFrame | None:
     """Filled and aggregated report rows, with every shuffle on partial aggregates.
 
-    1. Group rows by user-day and the report's other dimensions (plus distinct-measure
-       inputs), combining on the map side: row counts and partial
-       measures. Nearly all buffers are fixed-width, so this is a hash aggregation.
-    2. Join each user-day's filled values (``_first_values``) to its groups. Adaptive execution
-       can split the join where one user-day has very many groups.
+    1. Group rows by user-day, the report's dimensions and the filled columns (plus distinct-measure
+       inputs), combining on the map side: row counts, partial measures and the earliest ``order``.
+       Nearly all buffers are fixed-width, so this is a hash aggregation.
+    2. Give each user-day's groups its earliest known values (smallest on ties) by a window over them.
     3. Group by the report's dimensions, merging the partial measures. Measures over filled
        columns are computed here, from the filled value and the number of rows it stands for.
 
@@ -261,7 +244,9 @@ def aggregate_report_by_user_day(flat: DataFrame, plan: ReportPlan, keys: Sequen
     if steps is None:
         return None
     fills = [c for c in plan.fill_columns if c in flat.columns]
-    groups = flat.groupBy(*steps.by).agg(*steps.partial)
+    groups = flat.groupBy(*steps.by, *map(named, fills)).agg(*steps.partial, F.min(order).alias("__first"))
     if fills:
-        groups, _ = null_safe_join(groups, _first_values(flat, fills, keys, order), keys)
+        user_day = Window.partitionBy(*map(named, keys))
+        known = {c: F.when(named(c).isNotNull(), F.struct(F.col("__first").alias("o"), named(c).alias("v"))) for c in fills}
+        groups = groups.withColumns({c: F.min(k).over(user_day)["v"] for c, k in known.items()})
     return groups.groupBy(*[named(c) for c in plan.dimensions]).agg(*steps.final)

@@ -16,6 +16,7 @@ import hashlib
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -97,6 +98,8 @@ def new_raw_rows(
     incoming = store.without_erased(raw_rows(delivery, event_name, spec, columns))
     keys = list(IDENTITY) + (["event_date"] if same_date_identity else [])
     stored = store.read(table).select(*keys)
+    if stored.isEmpty():
+        return incoming
     bounds = incoming.agg(
         F.min("event_timestamp").alias("lo"), F.max("event_timestamp").alias("hi"), F.count("*").alias("rows")
     ).first()
@@ -168,8 +171,8 @@ def load_raw_incremental(
     """Insert-only merge of a delivery into an event's raw table.
 
     A delivered row is appended when no stored row has its identity; repeats within the
-    delivery are all appended. With ``count=True`` the inserted rows are stored once, so
-    they can be counted and appended without computing them twice.
+    delivery are all appended. With ``count=True`` the table's rows of each date are counted
+    before and after, so the new rows are neither computed twice nor stored in between.
 
     ``delivery_id`` names the delivery, so that a load that stopped anywhere can be run again: the rest of
     its rows is added, whether NULLs are equal or not, and a finished load is not repeated. ``then`` gets the
@@ -186,8 +189,13 @@ def load_raw_incremental(
         if not count and then is None:
             append_by_name(fresh, table, RAW_CLUSTER, RAW_TIEBREAK)
             return None
-        with store.kept(fresh) as rows:
-            return _append_counted(store, table, rows, rows, then)
+        before = _rows_per_date(store, table)
+        append_by_name(fresh, table, RAW_CLUSTER, RAW_TIEBREAK)
+        gained = {d: n - before.get(d, 0) for d, n in _rows_per_date(store, table).items() if n > before.get(d, 0)}
+        dates = tuple(sorted(d.isoformat() for d in gained if d is not None))
+        if then is not None:
+            then(dates)
+        return LoadResult(table, sum(before.values()), sum(gained.values()), dates)
     begun = bool(store.tables(f"load_{_delivery_key(event_name, delivery_id)}_"))
     incoming = store.without_erased(raw_rows(delivery, event_name, spec, columns))
     kept = store.read(begin_load(store, table, event_name, delivery_id, fresh, incoming))
@@ -201,6 +209,11 @@ def load_raw_incremental(
     return result if count else None
 
 
+def _rows_per_date(store: TableStore, table: str) -> dict[date | None, int]:
+    """The table's rows of each date; no column is read for it."""
+    return {r.event_date: r["count"] for r in store.read(table).groupBy("event_date").count().collect()}
+
+
 def _append_counted(
     store: TableStore, table: str, rows: DataFrame, added: DataFrame, then: Callable[[Sequence[str]], None] | None
 ) -> LoadResult:
