@@ -6,8 +6,9 @@ checkpoint folder before the tables change (see ``staging``), so a restart that
 batch ``n`` neither loses nor double-counts rows. No late row is dropped: there is no
 watermark, and a late row's date is simply merged again.
 
-Daily counts keep every (date, event, app, platform, user) key seen so far, append-only, so
-exact distinct users grow by the keys a batch adds; row and event counts are additive.
+Daily counts keep every (date, event, app, platform, user) key of each batch, append-only, with whether
+the batch was the first to have it. So exact distinct users grow by the keys that are new; row and event
+counts are additive.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventwide.functions.params import bag_keys
 from eventwide.operators.fill import null_safe_join
-from eventwide.plans.tables import TableStore, append_by_name, create_table, replace_dates
+from eventwide.plans.tables import TableStore, create_table, replace_dates, text_literal
 from eventwide.plans.staging import stage_once
 from eventwide.streaming.checks import require_sound_files
 
@@ -28,37 +29,44 @@ GRAIN = ("event_date", "event_name", "id", "platform", "user_pseudo_id")
 DAY = ("event_date", "event_name", "id", "platform")
 
 
-def user_grain(rows: DataFrame) -> DataFrame:
-    """Rows and events (rows with a user) per date, event, app, platform and user."""
+def user_grain(rows: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Rows, events (rows with a user) and whether the user is new, per date, event, app, platform and user.
+
+    A user is new to a key that ``seen`` doesn't have. Both go through one aggregation, so ``rows`` are
+    reduced before the only shuffle.
+    """
+    keys = rows.select("event_date", "event_name", F.col("app_info.id").alias("id"), "platform", "user_pseudo_id", F.lit(1).alias("__row"))
+    if seen is not None:
+        keys = keys.unionByName(seen.select(*GRAIN, F.lit(0).alias("__row")))
+    count = F.sum("__row").cast("bigint")
+    has_user = F.col("user_pseudo_id").isNotNull()
     return (
-        rows.select("event_date", "event_name", F.col("app_info.id").alias("id"), "platform", "user_pseudo_id")
-        .groupBy(*GRAIN)
-        .agg(F.count("*").alias("rows"), F.count("user_pseudo_id").alias("events"))
+        keys.groupBy(*GRAIN)
+        .agg(count.alias("rows"), F.min("__row").alias("__new"))
+        .where("rows > 0")
+        .select(*GRAIN, "rows", F.when(has_user, F.col("rows")).otherwise(0).alias("events"), (has_user & (F.col("__new") == 1)).alias("new"))
     )
 
 
 def day_counts(grain: DataFrame) -> DataFrame:
-    """Daily rows, events and distinct users from the per-user grain."""
+    """Daily rows, events and new users from the per-user grain."""
     return grain.groupBy(*DAY).agg(
         F.sum("rows").cast("bigint").alias("rows"),
         F.sum("events").cast("bigint").alias("events"),
-        F.count("user_pseudo_id").alias("users"),
+        F.count_if("new").alias("users"),
     )
 
 
 class DailyCountsSink:
     """``foreachBatch`` sink maintaining the ``counts_daily`` table.
 
-    Exact distinct users need every (date, event, app, platform, user) seen so far; they are
-    kept append-only in ``counts_user_keys``. Per micro-batch:
+    Exact distinct users need every (date, event, app, platform, user) seen so far. They are kept in
+    ``counts_user_keys``, whose files are the staged counts of all batches. Per micro-batch:
 
-    1. the batch's per-user counts are staged;
-    2. its keys that are not stored yet are staged (anti-join with the stored keys of the
-       batch's dates only);
-    3. the new counts of the touched dates - stored counts plus the batch's rows and events
-       plus its new users - are staged;
-    4. the new keys are appended (again only those not stored) and the touched dates of
-       ``counts_daily`` are replaced.
+    1. the batch's per-user counts are staged, with whether an earlier batch has the user (only the stored
+       keys of the batch's dates are read), and become partitions of ``counts_user_keys``;
+    2. the new counts of the touched dates - stored counts plus the batch's - are staged;
+    3. the touched dates of ``counts_daily`` are replaced.
 
     Writes are proportional to the batch, not to the days it touches; a rerun after any stop
     reuses what was staged and ends with the same tables.
@@ -78,56 +86,36 @@ class DailyCountsSink:
             )
         )
         if not store.exists(self.keys_table):
-            create_table(empty.select(*GRAIN), self.keys_table, ("event_name", "id", "platform", "user_pseudo_id"))
+            spark.sql(
+                f"CREATE TABLE {self.keys_table} (event_name STRING, id STRING, platform STRING, user_pseudo_id STRING, rows BIGINT, "
+                "events BIGINT, new BOOLEAN, batch BIGINT, event_date DATE) USING parquet PARTITIONED BY (batch, event_date) "
+                f"LOCATION {text_literal(f'{self.staging}/keys')}"
+            )
         if not store.exists(self.counts_table):
             create_table(day_counts(empty), self.counts_table, ("event_name", "id", "platform"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         require_sound_files(batch)
         spark = self.store.spark
-        folder = f"{self.staging}/batch={batch_id}"
-        grain = stage_once(spark, f"{folder}/grain", lambda: user_grain(batch))
-        batch_dates = grain.select("event_date").distinct().collect()
-        dates = sorted(r.event_date.isoformat() for r in batch_dates)
+        dates = sorted(r.event_date.isoformat() for r in batch.select("event_date").distinct().collect())
         if not dates:
             return
         on_dates = F.col("event_date").isin([F.lit(d).cast("date") for d in dates])
 
-        def unseen_keys() -> DataFrame:
-            incoming = grain.where(F.col("user_pseudo_id").isNotNull()).select(*GRAIN)
-            stored = self.store.read(self.keys_table).where(on_dates).select(*GRAIN)
-            return null_safe_join(incoming, stored, list(GRAIN), "left_anti")[0]
+        def keys() -> DataFrame:
+            earlier = self.store.read(self.keys_table).where((F.col("batch") < batch_id) & on_dates & F.col("new"))
+            return user_grain(batch, earlier)
 
-        new_keys = stage_once(spark, f"{folder}/keys", unseen_keys)
+        stage_once(spark, f"{self.staging}/keys/batch={batch_id}", keys, partition_by="event_date")
+        parts = " ".join(f"PARTITION (batch = {batch_id}, event_date = DATE'{d}')" for d in dates)
+        spark.sql(f"ALTER TABLE {self.keys_table} ADD IF NOT EXISTS {parts}")
 
         def merged_counts() -> DataFrame:
             stored = self.store.read(self.counts_table).where(on_dates).select(*DAY, "rows", "events", "users")
-            rows = grain.groupBy(*DAY).agg(
-                F.sum("rows").alias("rows"), F.sum("events").alias("events"), F.lit(0).cast("bigint").alias("users")
-            )
-            users = new_keys.groupBy(*DAY).agg(
-                F.lit(0).cast("bigint").alias("rows"),
-                F.lit(0).cast("bigint").alias("events"),
-                F.count("*").alias("users"),
-            )
-            return (
-                stored.unionByName(rows)
-                .unionByName(users)
-                .groupBy(*DAY)
-                .agg(
-                    F.sum("rows").cast("bigint").alias("rows"),
-                    F.sum("events").cast("bigint").alias("events"),
-                    F.sum("users").cast("bigint").alias("users"),
-                )
-            )
+            added = day_counts(self.store.read(self.keys_table).where(F.col("batch") == batch_id))
+            return stored.unionByName(added).groupBy(*DAY).agg(*[F.sum(c).cast("bigint").alias(c) for c in ("rows", "events", "users")])
 
-        counts = stage_once(spark, f"{folder}/daily", merged_counts)
-        stored_keys = self.store.read(self.keys_table).where(on_dates).select(*GRAIN)
-        append_by_name(
-            null_safe_join(new_keys, stored_keys, list(GRAIN), "left_anti")[0],
-            self.keys_table,
-            ("event_name", "id", "platform", "user_pseudo_id"),
-        )
+        counts = stage_once(spark, f"{self.staging}/daily/batch={batch_id}", merged_counts)
         replace_dates(counts, self.counts_table, dates, ("event_name", "id", "platform"))
 
 

@@ -90,6 +90,16 @@ def test_rerun_of_a_micro_batch_changes_nothing(spark):
     assert [(r.rows, r.events, r.users) for r in store.read(sink.counts_table).collect()] == [(3, 2, 1)]
 
 
+def test_user_keys_are_written_once(spark):
+    store = TableStore.fresh(spark)
+    sink = DailyCountsSink(store, f"{store.location}/checkpoint")
+    sink(log(spark, first_delivery()), 0)
+    sink(log(spark, second_delivery()), 1)
+    files = [f"{d}/{f}" for d, _, names in os.walk(store.location.removeprefix("file:")) for f in names if f.endswith(".parquet")]
+    holding = [f for f in files if "user_pseudo_id" in (r := spark.read.parquet(f)).columns and not r.where("user_pseudo_id = 'b'").isEmpty()]
+    assert len(holding) == 1
+
+
 def test_rerun_after_a_stop_between_clearing_and_inserting_restores_the_counts(spark):
     from eventwide.plans.tables import drop_dates
 
