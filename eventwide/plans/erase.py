@@ -1,6 +1,7 @@
 """Erase one user from stored raw tables and reports, as a privacy request demands.
 
-Only the dates on which the user appears are rewritten. Reports come first, so a run that stopped still
+Only the dates on which the user appears are rewritten, and stored raw rows keep their order, so they are not
+shuffled. Reports come first, so a run that stopped still
 finds the user's dates in the raw table and can be started again.
 """
 
@@ -13,12 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventwide.operators.manifest import ParamColumn
-from eventwide.plans.raw import RAW_CLUSTER, RAW_TIEBREAK, raw_rows
+from eventwide.plans.raw import raw_rows
 from eventwide.plans.report import only_dates, report_from_flat, report_plan
-from eventwide.plans.tables import SCRATCH, TableStore, clear_replaced, replace_dates_at_once
+from eventwide.plans.tables import SCRATCH, TableStore, clear_replaced, open_files, replace_dates_at_once
 from eventwide.session import named
 from eventwide.spec import REPORT_CLUSTER, LoaderSpec
 
+# Dates that one task may write side by side. Beyond them, it sorts its rows by date.
+MOST_DATES = 1_000
+
 
 def _erase_from_loads(store: TableStore, user: str) -> None:
     """Take the user out of the rows kept for loads that stopped, and drop what stopped jobs left behind."""
@@ -77,11 +81,11 @@ def erase_user(
             clear_replaced(store, raw)
             events = F.count("user_pseudo_id")
             before = size(raw, events)
-            replace_dates_at_once(store, others, raw, dates, RAW_CLUSTER, RAW_TIEBREAK, keep_old=False)
+            replace_dates_at_once(store, others, raw, dates, keep_old=False, as_read=True)
             out.append((event, "raw", before, size(raw, events)))
         return [(e, layer, b[0], a[0], b[1], a[1]) for e, layer, b, a in out]
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    with open_files(spark, MOST_DATES), ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         changes = [row for rows in pool.map(erase, sorted(manifest)) for row in rows]
     return log.sparkSession.createDataFrame(
         changes,

@@ -10,33 +10,20 @@ Every plan is built, and so checked for clashing column names, before anything i
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventwide.operators.manifest import ParamColumn
 from eventwide.plans.raw import RAW_CLUSTER, RAW_TIEBREAK, raw_rows
 from eventwide.plans.report import report_rows
-from eventwide.plans.tables import TableStore, create_table
+from eventwide.plans.tables import TableStore, create_table, open_files
 from eventwide.sources.event_log import read_event_log
 from eventwide.spec import REPORT_CLUSTER, LoaderSpec
 
 
-@contextmanager
-def open_files(spark: SparkSession, most: int) -> Iterator[None]:
-    """Let each task keep up to ``most`` files open at once, instead of sorting its rows by file first."""
-    setting = "spark.sql.maxConcurrentOutputFileWriters"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, str(most))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def stage_by_event(
     store: TableStore, log: DataFrame, events: Sequence[str], name: str = "staged_log"
 ) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 from dataclasses import replace
 
 from eventwide.operators.manifest import collect_manifest, column_manifest
+from eventwide.plans import tables
 from eventwide.plans.erase import erase_user
 from eventwide.plans.raw import begin_load, build_raw_table, load_raw_incremental, new_raw_rows, raw_rows
 from eventwide.plans.report import build_report
@@ -58,8 +59,8 @@ def test_erased_tables_equal_those_built_without_the_user(spark):
     changes = {(r.event_name, r.layer): tuple(r)[2:] for r in erase_user(store, "U1", events, SPEC, manifest).collect()}
     assert changes["purchase", "raw"] == (12, 5, 10, 3)
     assert changes["purchase", "report"][2:] == changes["level_up", "report"][2:] == (10, 3)
-    tables = [("raw", "purchase"), ("report", "purchase"), ("report", "level_up")]
-    for layer, name in tables:
+    names = [("raw", "purchase"), ("report", "purchase"), ("report", "level_up")]
+    for layer, name in names:
         assert rows_of(store.read(store.name(layer, name))) == rows_of(want.read(want.name(layer, name)))
     # No file that is still in the table's folder has the user's rows.
     assert spark.read.parquet(f"{store.location}/raw_purchase").where("user_pseudo_id = 'U1'").isEmpty()
@@ -86,6 +87,20 @@ def test_an_erased_user_stays_out_of_every_file_and_later_load(spark):
     assert store.read(table).where("user_pseudo_id = 'U2'").count() == events.where("event_name = 'purchase' and user_pseudo_id = 'U2'").count()
 
 
+def test_erasing_deals_no_stored_raw_row_anew(spark, monkeypatch):
+    events = made_up_log(spark)
+    columns = collect_manifest(column_manifest(catalog(spark, CATALOG), SPEC))["purchase"]
+    store = TableStore.fresh(spark, "erase-test")
+    table = build_raw_table(store, events, "purchase", SPEC, columns)
+    dealt = []
+    monkeypatch.setattr(tables, "clustered", lambda df, *by: dealt.append(df) or df)
+    erase_user(store, "U1", events, SPEC, {"purchase": columns})
+    assert dealt == []
+    for file in store.read(table).inputFiles():
+        users = [r.user_pseudo_id or "" for r in spark.read.parquet(file).collect()]
+        assert users == sorted(users)
+
+
 def test_widened_table_equals_one_built_afresh(spark):
     events = made_up_log(spark)
     wide = replace(SPEC, allowed_params=(*SPEC.allowed_params, "group_id", "coupon"))
