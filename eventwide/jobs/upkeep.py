@@ -44,14 +44,18 @@ def keep_user_erased(spark: SparkSession, data_dir: str, user: str = QA_DEVICE)
     store = TableStore.fresh(spark, "erased")
     events = sorted(inp.manifest)
 
-    def stage(step: int) -> tuple[DataFrame, DataFrame]:
-        return tuple(stage_by_event(store, store.without_erased(df), events, f"staged_{n}_{step}") for n, df in (("log", inp.log), ("batch", inp.batch)))
+    # A later load looks an event up in its raw table, and in the log only where it has none.
+    without_table = [e for e in events if e in inp.spec.excluded_events]
+
+    def stage(step: int, log_events: list[str]) -> tuple[DataFrame, DataFrame]:
+        sources = (("log", inp.log, log_events), ("batch", inp.batch, events))
+        return tuple(stage_by_event(store, store.without_erased(df), kept, f"staged_{n}_{step}") for n, df, kept in sources)
 
     def sizes() -> dict[tuple[str, str], int]:
         tables = [(e, layer) for e in events for layer in ("raw", "report") if store.exists(store.name(layer, e))]
         return {(e, layer): store.read(store.name(layer, e)).count() for e, layer in tables}
 
-    log, batch = stage(1)
+    log, batch = stage(1, events)
     fan_out_events(store, log, inp.spec, inp.manifest, audit_param_drift(inp.catalog, inp.spec), staged=True)
     incremental_run(store, log, batch, inp.spec, inp.manifest, null_safe=True)
     loaded = sizes()
@@ -60,7 +64,7 @@ def keep_user_erased(spark: SparkSession, data_dir: str, user: str = QA_DEVICE)
     for name in ("log", "batch", "more"):
         empty_log(spark).write.mode("overwrite").parquet(f"{store.location}/staged_{name}_1")
     erased = sizes()
-    incremental_run(store, *stage(2), inp.spec, inp.manifest, null_safe=True)
+    incremental_run(store, *stage(2, without_table), inp.spec, inp.manifest, null_safe=True)
     again = sizes()
     rows = [(*table, n, erased[table], again[table]) for table, n in loaded.items()]
     return spark.createDataFrame(

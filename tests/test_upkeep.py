@@ -1,8 +1,10 @@
 """Erasing a user and widening raw tables, held against tables built afresh. All rows are made up here."""
 
+import glob
 import os
 from dataclasses import replace
 
+from eventwide.jobs.upkeep import keep_user_erased
 from eventwide.operators.manifest import collect_manifest, column_manifest
 from eventwide.plans import tables
 from eventwide.plans.erase import erase_user
@@ -10,6 +12,7 @@ from eventwide.plans.raw import begin_load, build_raw_table, load_raw_incrementa
 from eventwide.plans.report import build_report
 from eventwide.plans.tables import TableStore
 from eventwide.plans.widen import widen_raw_table
+from eventwide.session import shared_dir
 from eventwide.spec import LoaderSpec, Measure, ReportSpec
 from tests.rows import catalog, event, log, param
 
@@ -101,6 +104,16 @@ def test_erasing_deals_no_stored_raw_row_anew(spark, monkeypatch):
         assert users == sorted(users)
 
 
+def test_a_redelivery_stages_the_log_only_for_events_without_a_raw_table(spark, small_dir):
+    before = set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/erased-*"))
+    rows = keep_user_erased(spark, small_dir).collect()
+    assert all(r.rows_redelivered == r.rows_erased for r in rows)
+    (folder,) = set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/erased-*")) - before
+    with_raw = {r.event_name for r in rows if r.layer == "raw"}
+    staged = {os.path.basename(f).split("=")[1] for f in glob.glob(f"{folder}/staged_log_2/event_name=*")}
+    assert with_raw and not staged & with_raw
+
+
 def test_widened_table_equals_one_built_afresh(spark):
     events = made_up_log(spark)
     wide = replace(SPEC, allowed_params=(*SPEC.allowed_params, "group_id", "coupon"))
