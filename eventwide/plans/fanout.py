@@ -1,9 +1,9 @@
 """Split one log into raw and report tables for every catalogued event.
 
 The log is read once: its rows of catalogued events are written, partitioned by event name,
-to a staging table in the shared folder. Each event's raw table and report then read only
-their own partition of it. Staging also cuts the lineage, so a lost executor costs a re-read
-of staged files, not of the source.
+to a staging table in the shared folder. Each event's raw table then reads only its own partition
+of it, and its report reads the raw table, or the partition if the event has none. Staging also
+cuts the lineage, so a lost executor costs a re-read of staged files, not of the source.
 
 Every plan is built, and so checked for clashing column names, before anything is written.
 """
@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventwide.operators.manifest import ParamColumn
-from eventwide.plans.raw import RAW_CLUSTER, RAW_TIEBREAK, raw_rows
-from eventwide.plans.report import report_rows
-from eventwide.plans.tables import TableStore, create_table, open_files
+from eventwide.plans.raw import build_raw_table, raw_rows
+from eventwide.plans.report import build_report, build_report_from_raw, report_rows
+from eventwide.plans.tables import TableStore, open_files
 from eventwide.sources.event_log import read_event_log
-from eventwide.spec import REPORT_CLUSTER, LoaderSpec
+from eventwide.spec import LoaderSpec
 
 
 def stage_by_event(
@@ -35,7 +35,7 @@ def stage_by_event(
     """
     path = f"{store.location}/{name}"
     with open_files(log.sparkSession, len(events)):
-        log.where(F.col("event_name").isin(list(events))).write.mode("errorifexists").partitionBy("event_name").parquet(path)
+        log.where(F.col("event_name").isin(list(events))).write.mode("errorifexists").partitionBy("event_name").parquet(path, compression="zstd")
     return read_event_log(log.sparkSession, path)
 
 
@@ -69,24 +69,22 @@ def fan_out_events(
     events = sorted(manifest)
     check_plans(log, spec, manifest)
     staged = log if staged else stage_by_event(store, log, events)
-    work: list[tuple[str, str, DataFrame, Sequence[str], Sequence[str]]] = []
-    for event in events:
-        cols = manifest[event]
-        if event not in spec.excluded_events:
-            work.append(("raw", event, raw_rows(staged, event, spec, cols), RAW_CLUSTER, RAW_TIEBREAK))
-        if spec.report(event) is not None:
-            work.append(("report", event, report_rows(staged, event, spec, cols), REPORT_CLUSTER, ()))
-
     drift.write.mode("errorifexists").saveAsTable(store.name("audit", "drift"))
 
-    def write(item: tuple[str, str, DataFrame, Sequence[str], Sequence[str]]) -> tuple[str, str, int]:
-        layer, event, rows, cluster, tiebreak = item
-        table = store.name(layer, event)
-        create_table(rows, table, cluster, tiebreak)
-        return event, layer, store.read(table).count()
+    def write(event: str) -> list[tuple[str, str, int]]:
+        cols, tables = manifest[event], []
+        in_raw = event not in spec.excluded_events
+        if in_raw:
+            tables.append(("raw", build_raw_table(store, staged, event, spec, cols)))
+        if spec.report(event) is not None:
+            # A raw table is flat already, so each row's parameters are taken out of the bag once only.
+            tables.append(
+                ("report", build_report_from_raw(store, event, spec, cols) if in_raw else build_report(store, staged, event, spec, cols))
+            )
+        return [(event, layer, store.read(table).count()) for layer, table in tables]
 
-    # Tables are independent: their jobs run concurrently, so small events do not leave the
+    # Events are independent: their jobs run concurrently, so small events do not leave the
     # cluster idle while one large table is written.
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        written = list(pool.map(write, work))
+        written = [row for rows in pool.map(write, events) for row in rows]
     return log.sparkSession.createDataFrame(written, "event_name string, layer string, rows bigint")

@@ -1,5 +1,6 @@
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -246,3 +247,13 @@ def test_small_files_of_a_date_are_merged_in_clustering_order(spark, cols):
         users = [u for file in sorted(found.values(), key=lambda f: (f[0], f[-1])) for u in file]
         assert users == sorted(users)
     assert compact_table(store, table, ("user_pseudo_id",), ("event_timestamp",), 40) == []
+
+
+def test_staged_logs_and_new_tables_are_compressed_well(spark, cols):
+    store = TableStore.fresh(spark)
+    staged = stage_by_event(store, log(spark, [event("e", minute=i) for i in range(3)]), ["e"])
+    table = build_raw_table(store, staged, "e", SPEC, cols)
+    append_by_name(raw_rows(log(spark, [event("e", day=2)]), "e", SPEC, cols), table)
+    files = [*staged.inputFiles(), *store.read(table).inputFiles()]
+    codecs = {pq.ParquetFile(f.removeprefix("file://")).metadata.row_group(0).column(0).compression for f in files}
+    assert len(files) > 2 and codecs == {"ZSTD"}
